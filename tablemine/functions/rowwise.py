@@ -39,6 +39,11 @@ def log1p_safe(c) -> Column:
 
 
 def round_half_up(c, digits: int = 2) -> Column:
-    """Round half away from zero, as Spark's round does."""
+    """Round the stored double half away from zero: round(x * 10^d) / 10^d.
+
+    Scaling first makes the tie decision on the binary value actually stored
+    (0.575 is stored just below 0.575 and rounds to 0.57).
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.round(col, digits)
+    m = float(10 ** digits)
+    return F.round(col.cast("double") * F.lit(m), 0) / F.lit(m)

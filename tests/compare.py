@@ -13,7 +13,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
@@ -23,12 +23,16 @@ def _norm(v, digits):
     return v
 
 
+def _key(r):
+    return tuple((x is None, str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r)
+
+
 def rows_of(pdf: pd.DataFrame, digits: int):
     out = []
     for rec in pdf.itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "tolist")
                                         and pd.isna(v)) else v, digits) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=_key)
 
 
 def assert_same(spark_df, duck_con, sql: str, digits: int = 6, rel: float = 1e-9):
