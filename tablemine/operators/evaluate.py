@@ -67,15 +67,15 @@ def residual_at_median(scored: DataFrame, features, col: str = "residual") -> Da
     deviation on the rows whose value equals that median (n = 0 and NULLs when empty)."""
     long = unpivot_values(scored.where(F.col(col).isNotNull()), features, "feature", "value", keep=[col])
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    meds = interpolated_quantiles(long, "value", [0.5], ["feature"], ["median"]).select("feature", "median")
+    meds = interpolated_quantiles(long, "value", [0.5], ["feature"], ["median"]).select(
+        F.col("feature").alias("__f"), "median")
     # One median per feature: a table bounded by the number of features.
-    at = long.join(F.broadcast(meds), (long["feature"] == meds["feature"]) & (long["value"] == meds["median"]),
-                   "inner").select(long["feature"], F.col(col))
+    at = long.join(F.broadcast(meds), (F.col("feature") == F.col("__f")) & (F.col("value") == F.col("median")),
+                   "inner").select("feature", F.col(col))
     stats = at.groupBy("feature").agg(F.count(F.lit(1)).alias("n"), F.avg(col).alias("mean_error"),
                                       F.stddev_pop(col).alias("std_error"))
-    names = F.array(*[F.lit(f) for f in features])
-    every = meds.select("feature", "median").unionByName(
-        scored.limit(1).select(F.explode(names).alias("feature"), F.lit(None).cast("double").alias("median"))
-    ).groupBy("feature").agg(F.max("median").alias("median"))
-    return every.join(stats, "feature", "left").select(
-        "feature", "median", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "mean_error", "std_error")
+    every = scored.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    return (every.join(F.broadcast(meds), F.col("feature") == F.col("__f"), "left")
+            .join(stats, "feature", "left")
+            .select("feature", "median", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+                    "mean_error", "std_error"))

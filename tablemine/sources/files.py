@@ -23,9 +23,15 @@ def stage_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ove
     return df.sparkSession.read.schema(schema).format(fmt).load(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """A CSV folder with a header row; NULL is written as an empty field."""
-    df.write.mode(mode).option("header", True).option("emptyValue", '""').csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", line_sep: str = "\n") -> None:
+    """A CSV folder with a header row per part file.
+
+    NULL is written as an empty field and the empty string as ``""``; fields
+    holding the delimiter or a quote are quoted, quotes doubled; white space is
+    kept as it is.
+    """
+    (df.write.mode(mode).option("header", True).option("escape", '"').option("lineSep", line_sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
@@ -36,9 +42,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     ``schema`` declares the columns by their header names; ``header_names``
     maps header names to the names the caller wants (e.g. safe identifiers).
     A declared column absent from the header is an error.  ``null_token``
-    (e.g. '..') reads as NULL, so such columns can be declared numeric.
+    (e.g. '..') reads as NULL in columns declared non-text, so such columns can
+    be declared numeric; text columns keep their values as written.
     """
-    reader = spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8")
+    reader = (spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8")
+              .option("escape", '"'))
     if schema is not None:
         header = spark.read.option("header", True).option("multiLine", True).csv(path).columns
         missing = [f.name for f in schema.fields if f.name not in header]
@@ -46,13 +54,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
             raise ValueError(f"declared columns are absent from the header: {missing}")
         # Read every header field as text in file order, then convert by name, so a
         # declared schema never depends on the column order of the file.
-        text = reader.schema(T.StructType([T.StructField(h, T.StringType()) for h in header])).csv(path)
+        # An unquoted empty field is NULL and a quoted one ("") the empty string.
+        text = (reader.option("nullValue", "\u0000")
+                .schema(T.StructType([T.StructField(h, T.StringType()) for h in header])).csv(path))
         cols = []
         for f in schema.fields:
             c = F.col("`" + f.name + "`")
-            if null_token is not None:
-                c = F.when(c != F.lit(null_token), c)
             if not isinstance(f.dataType, T.StringType):
+                if null_token is not None:
+                    c = F.when(c != F.lit(null_token), c)
                 c = c.try_cast(f.dataType)
             cols.append(c.alias(header_names.get(f.name, f.name) if header_names else f.name))
         return text.select(*cols)
