@@ -29,3 +29,8 @@ YEARS = list(range(2010, 2022))
 INCOME_YEARS = [f"income_ineq_{y}" for y in YEARS]
 GENDER_TEXT = ["gii", "maternal_mortality", "adolescent_birth_rate", "parliament_share",
                "sec_edu_female", "sec_edu_male", "labour_female", "labour_male"]
+
+
+def hash_unit(key: str, prefix: str) -> str:
+    """First 8 hex digits of md5(prefix || key) as an unsigned integer over 2^32."""
+    return f"(('0x' || substr(md5('{prefix}' || {key}), 1, 8))::BIGINT / 4294967296.0)"
