@@ -20,14 +20,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablemine import session
-from tablemine.plans import sqltext as sq
 from tablemine.functions.rowwise import product, strict_mean
-from tablemine.operators.clean import cast_numeric, drop_missing, fill_constant, impute_median
+from tablemine.operators.clean import cast_numeric, drop_missing, fill_constant, impute_median, select_columns
 from tablemine.operators.merge import outer_merge
+from tablemine.plans import sqltext as sq
 from tablemine.sources import tables as tb
-from tablemine.sources.files import stage_table
+from tablemine.sources.files import read_csv, stage_table, write_csv
 
 POVERTY_EXTRACT = ("area", *tb.DEPRIVATIONS, *tb.POVERTY_MEASURES)
 
@@ -133,3 +134,52 @@ SELECT area, gii_rank, gii, maternal_mortality, adolescent_birth_rate, parliamen
        ({' + '.join(sq.INCOME_YEARS)}) / 12.0 AS average_income_inequality
 FROM mg WHERE below_national_line IS NOT NULL OR below_1_25_per_day IS NOT NULL
 """
+
+
+def merged_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer merge of the gender, income and poverty tables on the exact area text."""
+    return outer_merge([tb.load(spark, data_dir, tb.GENDER), tb.load(spark, data_dir, tb.INCOME),
+                        tb.load(spark, data_dir, tb.POVERTY)], "area")
+
+
+OUTER_MERGE_SQL = """
+WITH gi AS (SELECT coalesce(g.area, i.area) AS area, g.* EXCLUDE (area), i.* EXCLUDE (area)
+            FROM gender_inequality g FULL OUTER JOIN income_inequality i ON g.area = i.area)
+SELECT coalesce(gi.area, p.area) AS area, gi.* EXCLUDE (area), p.* EXCLUDE (area)
+FROM gi FULL OUTER JOIN poverty_index p ON gi.area = p.area
+"""
+
+# The study's three column extracts.
+EXTRACTS = {
+    "poverty": (tb.POVERTY, ["area", *tb.DEPRIVATIONS, *tb.POVERTY_MEASURES]),
+    "income": (tb.INCOME, ["area", "hdi_group", *tb.INCOME_YEARS]),
+    "gender": (tb.GENDER, ["area", "gii_rank", "gii", "sec_edu_female", "sec_edu_male"]),
+}
+
+
+def write_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write each extract as a CSV folder with headers (replacing earlier output) and report
+    ``(extract, n_rows, n_columns)`` as read back from the written folders."""
+    parts = []
+    for name, (table, cols) in EXTRACTS.items():
+        path = f"{out_dir}/{name}"
+        write_csv(select_columns(tb.load(spark, data_dir, table), cols), path, mode="overwrite")
+        back = read_csv(spark, path, schema=T.StructType([T.StructField(c, T.StringType()) for c in cols]))
+        parts.append(back.agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(name).alias("extract"), "n_rows", F.lit(len(back.columns)).alias("n_columns")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def indicator_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's poverty, income and gender column extracts written under the shared folder."""
+    return write_extracts(spark, data_dir, session.output_path(spark, "write_indicator_extracts"))
+
+
+WRITE_INDICATOR_EXTRACTS_SQL = """
+SELECT 'poverty' AS extract, count(*) AS n_rows, CAST(6 AS INTEGER) AS n_columns FROM poverty_index
+UNION ALL SELECT 'income', count(*), CAST(14 AS INTEGER) FROM income_inequality
+UNION ALL SELECT 'gender', count(*), CAST(5 AS INTEGER) FROM gender_inequality
+"""
