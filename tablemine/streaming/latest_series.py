@@ -28,7 +28,8 @@ def run_latest_series_stream(spark: SparkSession, source_path: str, store: str,
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source_path)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    watched = source_path if fs.getFileStatus(path).isDirectory() else source_path.rstrip("/") + "*"
+    is_glob = any(ch in source_path for ch in "*?[{")
+    watched = source_path if is_glob or fs.getFileStatus(path).isDirectory() else source_path.rstrip("/") + "*"
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
               .parquet(watched))
 
