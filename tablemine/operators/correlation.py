@@ -1,11 +1,14 @@
-"""Pearson correlation matrices in one aggregate.
+"""Pearson correlation matrices in one pass.
 
-Every unordered pair of columns contributes three co-moment aggregates
-(``regr_sxx``, ``regr_syy``, ``regr_sxy``), which Spark merges with a
-numerically stable update and computes only over rows where both values are
-present.  One scan yields the whole matrix, however many pairs; the reference
-study issued one job per matrix cell.  ``try_divide`` turns a constant column
-into NULL instead of an error.
+Every row emits one small row per unordered column pair ``(pair, a, b)`` and a
+grouped aggregate keeps three co-moments per pair (``regr_sxx``, ``regr_syy``,
+``regr_sxy``), which Spark merges with a numerically stable update over rows
+where both values exist.  Partial aggregation leaves one row per pair per
+task, so the shuffle is k(k+1)/2 rows per task whatever the data size; the
+study issued one job per matrix cell.  A narrow grouped aggregate also keeps
+the generated code small, where one aggregate with hundreds of buffers would
+not be compiled.  ``try_divide`` turns a constant column into NULL instead of
+an error.
 """
 
 from __future__ import annotations
@@ -14,31 +17,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemine.operators.clean import q
+from tablemine.session import spread
 
 
-def _pair_aggs(cols):
-    aggs = []
-    for i, a in enumerate(cols):
-        for j in range(i, len(cols)):
-            b = cols[j]
-            x, y = F.col(f"__c{i}"), F.col(f"__c{j}")
-            aggs += [F.regr_count(x, y).alias(f"__n_{i}_{j}"), F.regr_sxy(x, y).alias(f"__sxy_{i}_{j}"),
-                     F.regr_sxx(x, y).alias(f"__sxx_{i}_{j}"), F.regr_syy(x, y).alias(f"__syy_{i}_{j}")]
-    return aggs
-
-
-def _r(i: int, j: int):
-    i, j = min(i, j), max(i, j)
-    return F.try_divide(F.col(f"__sxy_{i}_{j}"), F.sqrt(F.col(f"__sxx_{i}_{j}") * F.col(f"__syy_{i}_{j}")))
-
-
-def _prepared(df: DataFrame, cols, zero_fill: bool) -> DataFrame:
-    exprs = []
+def _pair_moments(df: DataFrame, cols, zero_fill: bool) -> DataFrame:
+    vals = []
     for i, c in enumerate(cols):
         v = q(c).cast("double")
         v = F.when(~F.isnan(v), v)
-        exprs.append((F.coalesce(v, F.lit(0.0)) if zero_fill else v).alias(f"__c{i}"))
-    return df.select(*exprs)
+        vals.append((F.coalesce(v, F.lit(0.0)) if zero_fill else v).alias(f"__c{i}"))
+    x = spread(df.select(*vals))
+    pairs = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"__c{i}").alias("a"), F.col(f"__c{j}").alias("b"))
+             for i in range(len(cols)) for j in range(i, len(cols))]
+    long = x.select(F.inline(F.array(*pairs)))
+    return long.groupBy("i", "j").agg(
+        F.regr_count("a", "b").alias("n"), F.regr_sxy("a", "b").alias("sxy"),
+        F.regr_sxx("a", "b").alias("sxx"), F.regr_syy("a", "b").alias("syy"))
+
+
+def _ordered(moments: DataFrame, cols) -> DataFrame:
+    """Both orders of every pair, with r = sxy / sqrt(sxx * syy) (NULL when a side is constant)."""
+    r = F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy")))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = moments.select(F.explode(F.array(
+        F.struct(F.col("i").alias("x"), F.col("j").alias("y"), F.col("n"), r.alias("r")),
+        F.struct(F.col("j").alias("x"), F.col("i").alias("y"), F.col("n"), r.alias("r")))).alias("s"))
+    both = both.select("s.*").dropDuplicates(["x", "y"])
+    return both.select(F.element_at(names, F.col("x") + 1).alias("col_a"),
+                       F.element_at(names, F.col("y") + 1).alias("col_b"),
+                       F.col("n").cast("long").alias("n"), "r", "x", "y")
 
 
 def corr_pairs(df: DataFrame, cols, zero_fill: bool = False) -> DataFrame:
@@ -49,20 +56,14 @@ def corr_pairs(df: DataFrame, cols, zero_fill: bool = False) -> DataFrame:
     when fewer than two rows take part or a side is constant there.
     """
     cols = list(cols)
-    agg = _prepared(df, cols, zero_fill).agg(*_pair_aggs(cols))
-    structs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            structs.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    F.col(f"__n_{lo}_{hi}").cast("long").alias("n"), _r(i, j).alias("r")))
-    return agg.select(F.inline(F.array(*structs)))
+    return _ordered(_pair_moments(df, cols, zero_fill), cols).select("col_a", "col_b", "n", "r")
 
 
 def corr_square(df: DataFrame, cols, name_col: str = "row_name") -> DataFrame:
     """The pairwise-complete matrix as one row per column with one value per column."""
     cols = list(cols)
-    agg = _prepared(df, cols, False).agg(*_pair_aggs(cols))
-    structs = [F.struct(F.lit(a).alias(name_col), *[_r(i, j).alias(b) for j, b in enumerate(cols)])
-               for i, a in enumerate(cols)]
-    return agg.select(F.inline(F.array(*structs)))
+    long = _ordered(_pair_moments(df, cols, False), cols)
+    wide = long.groupBy("x").pivot("y", list(range(len(cols)))).agg(F.first("r"))
+    names = F.array(*[F.lit(c) for c in cols])
+    return wide.select(F.element_at(names, F.col("x") + 1).alias(name_col),
+                       *[F.col(str(j)).alias(c) for j, c in enumerate(cols)])

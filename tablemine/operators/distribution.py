@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tablemine.operators.clean import q
 from tablemine.operators.quantile import interpolated_quantiles
+from tablemine.session import spread
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -115,7 +116,7 @@ def kde_on_grid(points_df: DataFrame, group_cols, schema_fields) -> DataFrame:
     """Sum kernels per group.  ``points_df`` holds per distinct value: groups, ``__v``,
     ``__c`` (multiplicity), ``__g0``/``__step``/``__p`` (grid) and ``__h`` (bandwidth)."""
     out_schema = T.StructType([*schema_fields, T.StructField("__dens", T.ArrayType(T.DoubleType()))])
-    partial = points_df.mapInPandas(_kde_partials(list(group_cols)), out_schema)
+    partial = spread(points_df).mapInPandas(_kde_partials(list(group_cols)), out_schema)
     summed = partial.groupBy(*group_cols).agg(
         Summarizer.sum(array_to_vector(F.col("__dens"))).alias("__sum"))
     return summed.select(*group_cols, vector_to_array("__sum").alias("__dens"))

@@ -6,8 +6,9 @@ one-sided outer joins, but not of full outer joins, so keys that hold very many
 rows are handled here:
 
 * Key counts of each input come from a column-pruned aggregate; the counts of
-  a join result follow from its inputs' counts (max(1, a) x max(1, b)), so a
-  fold never recomputes an intermediate join to find its hot keys.
+  a join result follow from its inputs' counts (max(1, a) x max(1, b)), so the
+  hot keys of every step of a fold are found in one small job and no
+  intermediate join is computed to find them.
 * Rows of hot keys (a bounded list, at most ``max_hot`` keys) take a separate
   path: exact copies are collapsed to one row with a multiplicity, the left
   rows are spread over ``salts`` buckets by a content hash, the right rows are
@@ -18,6 +19,8 @@ rows are handled here:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,45 +40,34 @@ def key_counts(df: DataFrame, on: str) -> DataFrame:
     return df.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("__cnt"))
 
 
-def _joined_counts(ca: DataFrame, cb: DataFrame, on: str) -> DataFrame:
-    j = ca.withColumnRenamed("__cnt", "__a").join(cb.withColumnRenamed("__cnt", "__b"), on, "full_outer")
-    return j.select(on, (F.greatest(F.coalesce("__a", F.lit(1)), F.lit(1)) *
-                         F.greatest(F.coalesce("__b", F.lit(1)), F.lit(1))).alias("__cnt"))
-
-
 def _collapse(df: DataFrame) -> DataFrame:
     """Exact copies become one row with a multiplicity ``__m``."""
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
 
 
-def full_outer_join(a: DataFrame, b: DataFrame, on: str, a_counts: DataFrame | None = None,
-                    b_counts: DataFrame | None = None, hot_rows: int = HOT_ROWS,
-                    max_hot: int = MAX_HOT, salts: int = SALTS) -> tuple[DataFrame, DataFrame]:
-    """Full outer equi-join with one coalesced key first; returns the join and its key counts."""
+def full_outer_join(a: DataFrame, b: DataFrame, on: str, hot: dict | None = None,
+                    salts: int = SALTS) -> DataFrame:
+    """Full outer equi-join with one coalesced key first.
+
+    ``hot`` maps each hot key to ``(rows in a, rows in b)``; when omitted it is
+    found from the inputs' key counts (one small job).
+    """
     _check_names(a, b, on)
-    a_counts = key_counts(a, on) if a_counts is None else a_counts
-    b_counts = key_counts(b, on) if b_counts is None else b_counts
-    out_counts = _joined_counts(a_counts, b_counts, on)
+    if hot is None:
+        hot = hot_keys([key_counts(a, on), key_counts(b, on)], on)[0]
     a_rest = [c for c in a.columns if c != on]
     b_rest = [c for c in b.columns if c != on]
     cols = [F.coalesce(F.col("__ka"), F.col("__kb")).alias(on)] + [F.col(c) for c in a_rest + b_rest]
-
-    hot = (a_counts.where(F.col("__cnt") > hot_rows).select(on)
-           .unionByName(b_counts.where(F.col("__cnt") > hot_rows).select(on))
-           .distinct().limit(max_hot).collect())
-    hot_keys = [r[on] for r in hot]
-
     la = a.withColumnRenamed(on, "__ka")
     lb = b.withColumnRenamed(on, "__kb")
-    if not hot_keys:
-        joined = la.join(lb, F.col("__ka") == F.col("__kb"), "full_outer").select(*cols)
-        return joined, out_counts
-
-    in_a = set(r[on] for r in a_counts.where(F.col(on).isin(hot_keys)).select(on).collect())
-    in_b = set(r[on] for r in b_counts.where(F.col(on).isin(hot_keys)).select(on).collect())
+    if not hot:
+        return la.join(lb, F.col("__ka") == F.col("__kb"), "full_outer").select(*cols)
+    keys = sorted(hot)
+    in_a = {k for k, (ca, _) in hot.items() if ca > 0}
+    in_b = {k for k, (_, cb) in hot.items() if cb > 0}
     both = sorted(in_a & in_b)
-    cold = la.where(~F.col("__ka").isin(hot_keys)).join(
-        lb.where(~F.col("__kb").isin(hot_keys)), F.col("__ka") == F.col("__kb"), "full_outer")
+    cold = la.where(~F.col("__ka").isin(keys)).join(
+        lb.where(~F.col("__kb").isin(keys)), F.col("__ka") == F.col("__kb"), "full_outer")
     parts = [cold.select(*cols)]
     # Hot keys present on one side only keep their rows with NULLs for the other side.
     a_only = sorted(in_a - in_b)
@@ -101,7 +93,42 @@ def full_outer_join(a: DataFrame, b: DataFrame, on: str, a_counts: DataFrame | N
     joined = parts[0]
     for p in parts[1:]:
         joined = joined.unionByName(p)
-    return joined, out_counts
+    return joined
+
+
+def hot_keys(counts, on: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> list[dict]:
+    """Hot keys of each step of a left-to-right fold of full outer joins, in one job.
+
+    ``counts`` holds each input's key counts.  The rows of a key after step s
+    are the product of max(1, count) over the inputs so far, so step s joins
+    ``prefix`` rows with ``counts[s]`` rows; a key is hot at that step when
+    either side exceeds ``hot_rows``.  Returns, per step, ``{key: (left rows,
+    right rows)}`` for at most ``max_hot`` keys (the largest).
+    """
+    table = counts[0].withColumnRenamed("__cnt", "__c0")
+    for i, c in enumerate(counts[1:], start=1):
+        table = table.join(c.withColumnRenamed("__cnt", f"__c{i}"), on, "full_outer")
+    n = len(counts)
+    prefix = [F.coalesce(F.col("__c0"), F.lit(0))]
+    for i in range(1, n):
+        prev = prefix[-1]
+        prefix.append(F.greatest(prev, F.lit(1)) * F.greatest(F.coalesce(F.col(f"__c{i}"), F.lit(0)), F.lit(1))
+                      * F.when(prev + F.coalesce(F.col(f"__c{i}"), F.lit(0)) > 0, 1).otherwise(0))
+    steps = []
+    for s in range(1, n):
+        left, right = prefix[s - 1], F.coalesce(F.col(f"__c{s}"), F.lit(0))
+        steps.append(F.struct((left > hot_rows) | (right > hot_rows), left.cast("long"), right.cast("long")))
+    any_hot = reduce(lambda x, y: x | y, [st.getField("col1") for st in steps])
+    biggest = reduce(lambda x, y: F.greatest(x, y), prefix)
+    rows = (table.select(on, *[st.alias(f"__s{i}") for i, st in enumerate(steps)], biggest.alias("__big"))
+            .where(any_hot).orderBy(F.col("__big").desc()).limit(max_hot).collect())
+    out = [dict() for _ in steps]
+    for r in rows:
+        for i in range(len(steps)):
+            flag, left, right = r[f"__s{i}"]
+            if flag:
+                out[i][r[on]] = (int(left), int(right))
+    return out
 
 
 def outer_merge(dfs, on: str, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -109,12 +136,14 @@ def outer_merge(dfs, on: str, hot_rows: int = HOT_ROWS) -> DataFrame:
 
     The key is the first non-NULL of the inputs' keys; non-key names must not
     clash.  A key repeated in several inputs yields every combination; a key in
-    one input keeps its row with NULLs elsewhere.
+    one input keeps its row with NULLs elsewhere.  Hot keys of every step are
+    found together, from the inputs' key counts, in one small job.
     """
     dfs = list(dfs)
-    out, counts = dfs[0], None
-    for nxt in dfs[1:]:
-        out, counts = full_outer_join(out, nxt, on, a_counts=counts, hot_rows=hot_rows)
+    hot = hot_keys([key_counts(d, on) for d in dfs], on, hot_rows)
+    out = dfs[0]
+    for step, nxt in enumerate(dfs[1:]):
+        out = full_outer_join(out, nxt, on, hot=hot[step])
     return out
 
 

@@ -208,10 +208,11 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
             F.col(f"__nn{i}").alias("non_null"), F.col(f"__m{i}").alias("missing"),
             mean.alias("mean"), sd.alias("stddev"), lo.alias("min"), hi.alias("max"),
             lt.alias("min_text"), ht.alias("max_text")))
-    n_dup = duplicate_count(df, name).first()["n_duplicates"]
-    return df.agg(*aggs).select(
+    stats = df.agg(*aggs).select(
         F.lit(name).alias("table_name"), F.col("__rows").alias("n_rows"),
-        F.lit(len(df.columns)).alias("n_columns"), F.lit(n_dup).cast("long").alias("dup_rows"),
-        F.inline(F.array(*structs))).select(
+        F.lit(len(df.columns)).alias("n_columns"), F.inline(F.array(*structs)))
+    # One row per table, joined on the table name (no action, no product of frames).
+    dups = duplicate_count(df, name).select("table_name", F.col("n_duplicates").alias("dup_rows"))
+    return stats.join(F.broadcast(dups), "table_name", "left").select(
         "table_name", "column_name", "data_type", "n_rows", "n_columns", "dup_rows", "non_null",
         "missing", "mean", "stddev", "min", "max", "min_text", "max_text")

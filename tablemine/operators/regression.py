@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemine.operators.features import monomial_column, monomials
+from tablemine.session import spread
 
 TREE_FAN_IN = 64
 
@@ -130,7 +131,7 @@ def compute_factors(df: DataFrame, features: str, n_features: int, degree: int,
     shift = np.asarray(st["m"].toArray(), dtype=float) if st["m"] is not None else np.zeros(p)
     yshift = float(st["my"]) if st["my"] is not None else 0.0
     q = p + 2
-    level0 = rows.mapInPandas(_partition_factors(shift.tolist(), yshift), _FACTOR_SCHEMA)
+    level0 = spread(rows).mapInPandas(_partition_factors(shift.tolist(), yshift), _FACTOR_SCHEMA)
     level1 = (level0.withColumn("__part", F.pmod(F.col("__part"), F.lit(fan_in)))
               .groupBy("__key", "__part").applyInPandas(_merge_factors(q), _FACTOR_SCHEMA))
     level2 = (level1.withColumn("__part", F.lit(0))

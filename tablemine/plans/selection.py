@@ -16,6 +16,7 @@ from tablemine.operators.features import f_scores, indicator_columns, polynomial
 from tablemine.plans import sqltext as sq
 from tablemine.plans.cleaning import POVERTY_COLS, POVERTY_DOUBLES
 from tablemine.plans.preparation import prepared_dataset
+from tablemine.session import cut_lineage
 from tablemine.sources import tables as tb
 from tablemine.sources.files import stage_table
 
@@ -93,7 +94,7 @@ DROPPED_INDICATORS = ["hdi_group_High", "hdi_group_Low"]
 
 def reduced_feature_scores(prepared: DataFrame, k: int = 10) -> tuple[DataFrame, DataFrame]:
     """Scores of every candidate and the encoded rows they were computed on."""
-    enc = cast_numeric(prepared, tb.GENDER_TEXT)
+    enc = cut_lineage(cast_numeric(prepared, tb.GENDER_TEXT))
     enc, indicators = indicator_columns(enc, CATEGORIES)
     candidates = PREPARED_NUMERIC + list(tb.GENDER_TEXT) + indicators
     scores = f_scores(enc, candidates, tb.TARGET)

@@ -106,9 +106,9 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     candidate, the winner, test metrics and the residual summary.
     """
     prepared = prepared_dataset(spark, data_dir)
-    enc = cast_numeric(prepared, tb.GENDER_TEXT)
+    enc = cut_lineage(train_test_split(cast_numeric(prepared, tb.GENDER_TEXT).where(F.col(tb.TARGET).isNotNull()),
+                                       "area"))
     enc, indicators = indicator_columns(enc, CATEGORIES)
-    enc = cut_lineage(train_test_split(enc.where(F.col(tb.TARGET).isNotNull()), "area"))
     train = enc.where(~F.col("is_test"))
     candidates = PREPARED_NUMERIC + list(tb.GENDER_TEXT) + indicators
     scores = f_scores(train, candidates, tb.TARGET).collect()

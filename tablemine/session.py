@@ -40,3 +40,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably (survives executor loss) and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over every core before CPU-heavy per-row work, but only when the
+    input has fewer partitions than the cluster's default parallelism (for example
+    one large Parquet row group).  Large inputs already have enough splits, so
+    nothing is shuffled for them."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
