@@ -45,18 +45,22 @@ def indexed_series(df: DataFrame, order_cols, series) -> DataFrame:
         F.struct(F.lit(s).alias("series"), F.col(s).cast("double").alias("value")) for s in series])))
 
 
-def latest_version(df: DataFrame, key: str, order_struct_fields, count_name: str = "n_versions") -> DataFrame:
+def latest_version(df: DataFrame, key: str, order_struct_fields, count_name: str | None = "n_versions") -> DataFrame:
     """One row per key: the row with the greatest ordering tuple, plus the number of distinct rows.
 
     ``order_struct_fields`` are Columns compared left to right (NULLs lowest);
     the remaining columns break any tie deterministically.  Both the winner and
     the version count are partial (map-side) aggregates, so a key holding many
-    rows never gathers them in one task.
+    rows never gathers them in one task.  ``count_name=None`` skips the count
+    (and the de-duplication it needs).
     """
     cols = [c for c in df.columns]
     rest = [F.col(c) for c in cols if c != key]
     ordering = F.struct(*[c.alias(f"__o{i}") for i, c in enumerate(order_struct_fields)],
                         F.struct(*rest).alias("__row"))
+    if count_name is None:
+        best = df.groupBy(key).agg(F.max(ordering).alias("__best"))
+        return best.select(key, *[F.col(f"__best.__row.{c}").alias(c) for c in cols if c != key])
     distinct = df.dropDuplicates()
     best = distinct.groupBy(key).agg(F.max(ordering).alias("__best"), F.count(F.lit(1)).alias(count_name))
     return best.select(key, *[F.col(f"__best.__row.{c}").alias(c) for c in cols if c != key], count_name)

@@ -1,19 +1,24 @@
 """The income series read as a stream of publications, kept current per area code.
 
 A file-source stream feeds ``foreachBatch``; each micro-batch is merged into
-the keyed version store with the batch id as snapshot id, so a batch replayed
+the keyed current table with the batch id as snapshot id, so a batch replayed
 after a failure rewrites the same snapshot instead of adding a second one.  The
 stream's checkpoint holds the source offsets, so a restart after a stop neither
-loses nor repeats a publication.  Rows arriving after later-published ones are
-handled because the current row is recomputed from all versions seen.
+loses nor repeats a publication.
+
+The current row per key is the maximum of an ordering tuple (publication time,
+non-NULL years, last year, then the row itself), and a maximum can be updated
+incrementally: the new current table is the latest of (previous current rows,
+batch rows).  The store therefore holds one row per key, however many versions
+arrive, and rows arriving after later-published ones simply lose the comparison.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemine.plans.series_jobs import (LATEST_SERIES_VERSION_SQL, _snapshots, current_income_series,
-                                         store_for, upsert_versions)
+from tablemine.operators.series import latest_version
+from tablemine.plans.series_jobs import LATEST_SERIES_VERSION_SQL, _snapshots, revision_order, store_for
 from tablemine.sources import tables as tb
 
 OUTPUT_COLS = ["area_code", "published_at", "area", "iso3", *tb.INCOME_YEARS]
@@ -34,19 +39,28 @@ def run_latest_series_stream(spark: SparkSession, source_path: str, store: str,
               .parquet(watched))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_versions(batch.sparkSession, store, batch, snapshot_id=batch_id)
+        upsert_current(batch.sparkSession, store, batch, batch_id)
 
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def upsert_current(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
+    """Replace a key's row only by a later publication; write snapshot ``batch_id``."""
+    prior = [i for i in _snapshots(spark, store) if i < batch_id]
+    rows = batch
+    if prior:
+        rows = spark.read.schema(batch.schema).parquet(f"{store}/snapshot_{prior[-1]}").unionByName(batch)
+    current = latest_version(rows, "area_code", revision_order(rows), count_name=None)
+    current.select(*batch.columns).write.mode("overwrite").parquet(f"{store}/snapshot_{batch_id}")
+
+
 def current_from_store(spark: SparkSession, store: str, schema) -> DataFrame:
     ids = _snapshots(spark, store)
     if not ids:
         return spark.createDataFrame([], schema).select(*OUTPUT_COLS)
-    stored = spark.read.schema(schema).parquet(f"{store}/snapshot_{ids[-1]}")
-    return current_income_series(stored).select(*OUTPUT_COLS)
+    return spark.read.schema(schema).parquet(f"{store}/snapshot_{ids[-1]}").select(*OUTPUT_COLS)
 
 
 def streamed_latest_series(spark: SparkSession, data_dir: str) -> DataFrame:
