@@ -4,8 +4,7 @@ Every row emits one small row per unordered column pair ``(pair, a, b)`` and a
 grouped aggregate keeps three co-moments per pair (``regr_sxx``, ``regr_syy``,
 ``regr_sxy``), which Spark merges with a numerically stable update over rows
 where both values exist.  Partial aggregation leaves one row per pair per
-task, so the shuffle is k(k+1)/2 rows per task whatever the data size; the
-study issued one job per matrix cell.  A narrow grouped aggregate also keeps
+task, so the shuffle is k(k+1)/2 rows per task whatever the data size.  A narrow grouped aggregate also keeps
 the generated code small, where one aggregate with hundreds of buffers would
 not be compiled.  ``try_divide`` turns a constant column into NULL instead of
 an error.

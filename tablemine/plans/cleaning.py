@@ -23,7 +23,7 @@ POVERTY_DOUBLES = ["mpi_hdro", "mpi_hdro_percent", "mpi_2010", "mpi_2010_percent
                    "intensity_of_deprivation", "education_deprivation", "health_deprivation",
                    "living_standards"]
 
-# The study's safe identifiers for the poverty table's columns.
+# Safe identifiers for the poverty table's columns.
 POVERTY_SAFE_NAMES = {
     "area": "Country",
     "year_and_survey": "Year_and_Survey",
@@ -126,7 +126,7 @@ DROP_MISSING_SQL = (f"SELECT * FROM ({_poverty_with_measures_sql()}) WHERE NOT "
 
 
 def income_group_filled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A missing development group set to the study's default 'Medium'."""
+    """A missing development group set to the default 'Medium'."""
     inc = tb.load(spark, data_dir, tb.INCOME).select(
         "area_code", "area", "iso3", "hdi_group", "hdi_rank", "published_at")
     return clean.fill_constant(inc, {"hdi_group": "Medium"})
@@ -164,7 +164,7 @@ FILTER_AT_MEDIAN_SQL = ("SELECT * FROM human_development WHERE hdi = "
 
 
 def poverty_safe_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The poverty table under the study's safe identifiers."""
+    """The poverty table under safe identifiers."""
     return clean.rename_columns(tb.load(spark, data_dir, tb.POVERTY), POVERTY_SAFE_NAMES)
 
 

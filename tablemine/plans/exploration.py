@@ -1,4 +1,4 @@
-"""Distribution jobs: the tables behind the study's histograms, densities, box,
+"""Distribution jobs: the tables behind histograms, densities, box,
 violin, ridgeline, scatter and pair plots.
 
 Each job is a function of ``(spark, data_dir)``; the ``*_SQL`` constants state

@@ -21,26 +21,26 @@ from tablemine.plans import sqltext as sq
 from tablemine.plans.preparation import prepared_dataset
 from tablemine.session import cut_lineage
 
-# The study's seven predictors, in order, and its target.
-STUDY_FEATURES = ["gii_rank", "gii", "sec_edu_female", "health_deprivation", "living_standards",
+# The seven model predictors, in order, and the target.
+MODEL_FEATURES = ["gii_rank", "gii", "sec_edu_female", "health_deprivation", "living_standards",
                   "below_1_25_per_day", "average_income_inequality"]
 LABEL = "below_national_line"
-# The penalty the study chose for its degree-2 ridge model.
+# The penalty of the chosen degree-2 ridge model: the second of twenty log-spaced values from 0.01 to 10.
 CHOSEN_ALPHA = 0.01438449888287663
 TEST_KEY = -1
 
 
 def model_set_from(prepared: DataFrame) -> DataFrame:
-    """``(area, features, label)``: the seven study features and the target per prepared
+    """``(area, features, label)``: the seven model features and the target per prepared
     row; rows missing the label or any feature are left out.  The target's logarithm
     or any other label-derived column never enters ``features``."""
     feats = []
-    for c in STUDY_FEATURES:
+    for c in MODEL_FEATURES:
         col = F.col(c)
         feats.append((parse_decimal(col) if dict(prepared.dtypes)[c] == "string" else col).cast("double"))
     out = prepared.select("area", F.array(*feats).alias("features"), F.col(LABEL).cast("double").alias("label"))
     complete = F.col("label").isNotNull()
-    for i in range(len(STUDY_FEATURES)):
+    for i in range(len(MODEL_FEATURES)):
         complete = complete & F.col("features").getItem(i).isNotNull()
     return out.where(complete)
 
@@ -92,11 +92,11 @@ def _split_factors(ms: DataFrame, degree: int) -> rg.Factors:
     """Factors keyed 0 (training rows) and -1 (test rows)."""
     split = train_test_split(ms, "area")
     key = F.when(F.col("is_test"), F.lit(TEST_KEY)).otherwise(F.lit(0))
-    return rg.compute_factors(split, "features", len(STUDY_FEATURES), degree, "label", key)
+    return rg.compute_factors(split, "features", len(MODEL_FEATURES), degree, "label", key)
 
 
 def _coefficients(spark: SparkSession, fit: rg.LinearFit) -> DataFrame:
-    rows = [("intercept", float(fit.intercept))] + [(n, float(w)) for n, w in zip(STUDY_FEATURES, fit.weights)]
+    rows = [("intercept", float(fit.intercept))] + [(n, float(w)) for n, w in zip(MODEL_FEATURES, fit.weights)]
     return spark.createDataFrame(rows, "term string, value double")
 
 
@@ -125,7 +125,7 @@ def _test_predictions(ms: DataFrame, f: rg.Factors, fit: rg.LinearFit, degree: i
 
 
 def poly_ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's chosen model (degree 2, alpha 0.0143...) fitted on training rows; test predictions."""
+    """The chosen model (degree 2, alpha 0.0143...) fitted on training rows; test predictions."""
     ms = model_set(spark, data_dir)
     f = _split_factors(ms, 2)
     fit = rg.fit_ridge(f, [0], rg.degree_subset(f.terms, 2), CHOSEN_ALPHA)
@@ -175,7 +175,7 @@ def holdout_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold RMSE of the chosen degree-2 ridge over the whole model set."""
     ms = assign_folds(model_set(spark, data_dir), "area", 5)
-    f = rg.compute_factors(ms, "features", len(STUDY_FEATURES), 2, "label", F.col("fold"))
+    f = rg.compute_factors(ms, "features", len(MODEL_FEATURES), 2, "label", F.col("fold"))
     subset = rg.degree_subset(f.terms, 2)
     rows = []
     for k in range(5):
@@ -209,7 +209,7 @@ def _tuned(spark: SparkSession, data_dir: str, degrees, alphas, folds: int, with
     ms = train_test_split(model_set(spark, data_dir), "area")
     fold = F.floor(F.lit(float(folds)) * hash_unit("area", "fold42:")).cast("int")
     key = F.when(F.col("is_test"), F.lit(TEST_KEY)).otherwise(fold)
-    f = rg.compute_factors(ms, "features", len(STUDY_FEATURES), max(degrees), "label", key)
+    f = rg.compute_factors(ms, "features", len(MODEL_FEATURES), max(degrees), "label", key)
     grid = _grid(f, folds, degrees, alphas)
     order = sorted(range(len(grid)), key=lambda i: (grid[i][2] is None, grid[i][2] or 0.0, grid[i][0], grid[i][1]))
     rank = {i: r + 1 for r, i in enumerate(order)}

@@ -1,6 +1,6 @@
-"""Preparation of the merged poverty dataset (the study's flagship job).
+"""Preparation of the merged poverty dataset (the flagship job).
 
-Two versions are kept, as in the study:
+Two versions are kept:
 
 * ``prepare_merged``: parse and median-impute the two poverty measures, merge
   gender, income and poverty rows by area, keep rows with a poverty measure,
@@ -149,7 +149,7 @@ SELECT coalesce(gi.area, p.area) AS area, gi.* EXCLUDE (area), p.* EXCLUDE (area
 FROM gi FULL OUTER JOIN poverty_index p ON gi.area = p.area
 """
 
-# The study's three column extracts.
+# The three column extracts of the poverty, income and gender tables.
 EXTRACTS = {
     "poverty": (tb.POVERTY, ["area", *tb.DEPRIVATIONS, *tb.POVERTY_MEASURES]),
     "income": (tb.INCOME, ["area", "hdi_group", *tb.INCOME_YEARS]),
@@ -174,7 +174,7 @@ def write_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 
 
 def indicator_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's poverty, income and gender column extracts written under the shared folder."""
+    """The poverty, income and gender column extracts, written under the shared folder."""
     return write_extracts(spark, data_dir, session.output_path(spark, "write_indicator_extracts"))
 
 

@@ -204,7 +204,7 @@ QUANTILES_EXACT_SQL = " UNION ALL ".join(
 
 
 def income_year_medians_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate medians of the income years within the study's rank tolerance."""
+    """Approximate medians of the income years within a rank tolerance of a quarter of the values."""
     return approx_quantiles(tb.load(spark, data_dir, tb.INCOME), list(tb.INCOME_YEARS), 0.5, 0.25)
 
 
@@ -287,7 +287,7 @@ AUDIT_GENDER = {"gii_rank": "gii_rank::DOUBLE", **{c: sq.parse_decimal(c) for c
 
 
 def indicator_correlation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The study's three zero-filled correlation matrices (poverty, income, gender)."""
+    """Three zero-filled correlation matrices (poverty, income, gender)."""
     from tablemine.operators.clean import cast_numeric
     pov = cast_numeric(tb.load(spark, data_dir, tb.POVERTY), tb.POVERTY_MEASURES)
     gen = cast_numeric(tb.load(spark, data_dir, tb.GENDER), tb.GENDER_TEXT)

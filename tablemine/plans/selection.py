@@ -88,7 +88,7 @@ SELECT_K_BEST_SQL = (
 PREPARED_NUMERIC = ["gii_rank", "hdi_rank", "education_deprivation", "health_deprivation", "living_standards",
                     "below_1_25_per_day", "poverty_severity", "average_income_inequality"]
 CATEGORIES = ["hdi_group", "continent", "hemisphere", "dev_region"]
-# Two group indicators the study drops after selection.
+# Two group indicators left out after selection.
 DROPPED_INDICATORS = ["hdi_group_High", "hdi_group_Low"]
 
 

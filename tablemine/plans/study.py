@@ -21,19 +21,19 @@ from tablemine.operators.features import f_scores, indicator_columns
 from tablemine.operators.nonlinear import fit_forest, fit_mlp, fit_svr, forest_predict
 from tablemine.operators.quantile import column_lower_medians
 from tablemine.operators.split import assign_folds, train_test_split
-from tablemine.plans.modeling import CHOSEN_ALPHA, STUDY_FEATURES, TEST_KEY, model_set
+from tablemine.plans.modeling import CHOSEN_ALPHA, MODEL_FEATURES, TEST_KEY, model_set
 from tablemine.plans.preparation import prepared_dataset
 from tablemine.plans.selection import CATEGORIES, DROPPED_INDICATORS, PREPARED_NUMERIC
 from tablemine.session import cut_lineage
 from tablemine.sources import tables as tb
 from tablemine.sources.files import write_text_report
 
-# The four predictors of the study's forest.
+# The four predictors of the random-forest baseline.
 FOREST_FEATURES = ["living_standards", "health_deprivation", "average_income_inequality", "gii"]
 
 
 def _sub_features(ms: DataFrame, names) -> DataFrame:
-    idx = [STUDY_FEATURES.index(n) for n in names]
+    idx = [MODEL_FEATURES.index(n) for n in names]
     return ms.withColumn("features", F.array(*[F.col("features").getItem(i) for i in idx]))
 
 
@@ -43,7 +43,7 @@ def _split(ms: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Random forest (100 trees, all features per split, deep trees) on four study features;
+    """Random forest (100 trees, all features per split, deep trees) on four model features;
     hold-out predictions."""
     train, test = _split(_sub_features(model_set(spark, data_dir), FOREST_FEATURES))
     model = fit_forest(train, "features", "label")
@@ -60,14 +60,14 @@ def forest_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 def svr_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Radial-kernel support-vector regression (C 1, epsilon 0.1, gamma 1/(p Var X)); hold-out predictions."""
     train, test = _split(model_set(spark, data_dir))
-    model = fit_svr(train, "features", "label", len(STUDY_FEATURES))
+    model = fit_svr(train, "features", "label", len(MODEL_FEATURES))
     return model.predict(test.select("area", "label", "features"), "features").select("area", "label", "prediction")
 
 
 def mlp_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One hidden layer of 100 ReLU units, up to 500 iterations; hold-out predictions."""
     train, test = _split(model_set(spark, data_dir))
-    model = fit_mlp(train, "features", "label", len(STUDY_FEATURES))
+    model = fit_mlp(train, "features", "label", len(MODEL_FEATURES))
     return model.predict(test.select("area", "label", "features"), "features").select("area", "label", "prediction")
 
 
@@ -75,7 +75,7 @@ def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of least squares, kernel SVR and the neural network on one 80/20 split."""
     ms = model_set(spark, data_dir)
     train, test = _split(ms)
-    p = len(STUDY_FEATURES)
+    p = len(MODEL_FEATURES)
     f = rg.compute_factors(train_test_split(ms, "area"), "features", p, 1, "label",
                            F.when(F.col("is_test"), F.lit(TEST_KEY)).otherwise(F.lit(0)))
     lin = rg.fit_ridge(f, [0], rg.degree_subset(f.terms, 1), 0.0)
@@ -90,8 +90,8 @@ def regressor_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the model study
 
-STUDY_DEGREES = (1, 2, 3)
-STUDY_ALPHAS = (0.1, 1.0, 10.0)
+GRID_DEGREES = (1, 2, 3)
+GRID_ALPHAS = (0.1, 1.0, 10.0)
 
 
 def _long(section: str, rows) -> list[tuple]:
@@ -123,11 +123,11 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
         complete = complete & F.col("features").getItem(i).isNotNull()
     rows = rows.where(complete)
     key = F.when(F.col("is_test"), F.lit(TEST_KEY)).otherwise(F.col("fold"))
-    f = rg.compute_factors(rows, "features", len(chosen), max(STUDY_DEGREES), "label", key)
+    f = rg.compute_factors(rows, "features", len(chosen), max(GRID_DEGREES), "label", key)
     grid = []
-    for d in STUDY_DEGREES:
+    for d in GRID_DEGREES:
         subset = rg.degree_subset(f.terms, d)
-        for a in STUDY_ALPHAS:
+        for a in GRID_ALPHAS:
             mses = [rg.sse(f, [k], rg.fit_ridge(f, [j for j in range(5) if j != k], subset, a)) / f.count([k])
                     for k in range(5) if f.count([k])]
             grid.append((d, a, float(np.mean(mses)) if mses else float("inf")))
@@ -156,14 +156,14 @@ def tuned_test_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows of the chosen degree-2 ridge with their predictions, residuals and diagnosed features."""
     ms = model_set(spark, data_dir)
     split = train_test_split(ms, "area")
-    f = rg.compute_factors(split, "features", len(STUDY_FEATURES), 2, "label",
+    f = rg.compute_factors(split, "features", len(MODEL_FEATURES), 2, "label",
                            F.when(F.col("is_test"), F.lit(TEST_KEY)).otherwise(F.lit(0)))
     subset = rg.degree_subset(f.terms, 2)
     fit = rg.fit_ridge(f, [0], subset, CHOSEN_ALPHA)
     test = split.where("is_test").withColumn("prediction", rg.prediction_column("features", f.terms, fit, subset))
     test = ev.residuals(test)
     return test.select("area", "label", "prediction", "residual",
-                       *[F.col("features").getItem(STUDY_FEATURES.index(c)).alias(c) for c in DIAGNOSED])
+                       *[F.col("features").getItem(MODEL_FEATURES.index(c)).alias(c) for c in DIAGNOSED])
 
 
 def residual_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
