@@ -183,3 +183,42 @@ SELECT 'poverty' AS extract, count(*) AS n_rows, CAST(6 AS INTEGER) AS n_columns
 UNION ALL SELECT 'income', count(*), CAST(14 AS INTEGER) FROM income_inequality
 UNION ALL SELECT 'gender', count(*), CAST(5 AS INTEGER) FROM gender_inequality
 """
+
+
+def _v1_sql() -> str:
+    pov_cols = [c for c, _ in sq.TABLE_COLUMNS["poverty_index"]]
+    pov_num = [c for c in pov_cols if c not in V1_POVERTY_TEXT]
+    pov_types = dict(sq.TABLE_COLUMNS["poverty_index"])
+    gen_cols = [c for c, _ in sq.TABLE_COLUMNS["gender_inequality"]]
+    gen_num = [c for c in gen_cols if c != "area"]
+    gen_types = dict(sq.TABLE_COLUMNS["gender_inequality"])
+
+    def as_num(c, ty):
+        return sq.parse_decimal(c) if ty == "string" else f"{c}::DOUBLE"
+
+    pov_p = ", ".join(c if c in V1_POVERTY_TEXT else f"{as_num(c, pov_types[c])} AS {c}" for c in pov_cols)
+    gen_p = ", ".join(c if c == "area" else f"{as_num(c, gen_types[c])} AS {c}" for c in gen_cols)
+    pm = ", ".join(f"quantile_disc(CASE WHEN NOT isnan({c}) THEN {c} END, 0.5) AS m_{c}" for c in pov_num)
+    gm = ", ".join(f"quantile_disc(CASE WHEN NOT isnan({c}) THEN {c} END, 0.5) AS m_{c}" for c in gen_num)
+    pf = ", ".join(c if c in V1_POVERTY_TEXT else f"CASE WHEN {c} IS NULL OR isnan({c}) THEN m_{c} ELSE {c} END AS {c}"
+                   for c in pov_cols)
+    gf = ", ".join(c if c == "area" else f"CASE WHEN {c} IS NULL OR isnan({c}) THEN m_{c} ELSE {c} END AS {c}"
+                   for c in gen_cols)
+    return f"""
+WITH pp AS (SELECT {pov_p} FROM poverty_index), pmed AS (SELECT {pm} FROM pp),
+pov AS (SELECT {pf} FROM pp, pmed),
+gp AS (SELECT {gen_p} FROM gender_inequality), gmed AS (SELECT {gm} FROM gp),
+gen AS (SELECT {gf} FROM gp, gmed),
+gi AS (SELECT coalesce(g.area, i.area) AS area, g.* EXCLUDE (area), i.* EXCLUDE (area)
+       FROM gen g FULL OUTER JOIN income_inequality i ON g.area = i.area),
+mg AS (SELECT coalesce(gi.area, pov.area) AS area, gi.* EXCLUDE (area), pov.* EXCLUDE (area)
+       FROM gi FULL OUTER JOIN pov ON gi.area = pov.area)
+SELECT area, {", ".join(gen_num)}, area_code, iso3, continent, hemisphere, coalesce(hdi_group, 'Medium') AS hdi_group,
+       dev_region, hdi_rank, published_at, {", ".join(c for c in pov_cols if c != "area")},
+       education_deprivation * health_deprivation * living_standards AS poverty_severity,
+       ({' + '.join(sq.INCOME_YEARS)}) / 12.0 AS average_income_inequality
+FROM mg WHERE below_national_line IS NOT NULL OR below_1_25_per_day IS NOT NULL
+"""
+
+
+PREPARED_DATASET_V1_SQL = _v1_sql()

@@ -142,6 +142,18 @@ def indicator_missing_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union([pr.missing_total(tb.load(spark, data_dir, n), n) for n in tb.INDICATOR_TABLES])
 
 
+def _missing_total_sql() -> str:
+    parts = []
+    for t, cols in sq.TABLE_COLUMNS.items():
+        total = " + ".join(f"CAST({sq.missing(c, ty)} AS BIGINT)" for c, ty in cols)
+        parts.append(f"SELECT '{t}' AS table_name, CAST(coalesce(sum({total}), 0) AS BIGINT) AS n_missing, "
+                     f"CAST(count(*) * {len(cols)} AS BIGINT) AS n_cells FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+MISSING_TOTAL_SQL = _missing_total_sql()
+
+
 def indicator_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, distinct rows and surplus repeats of each indicator table."""
     return _union([pr.duplicate_count(tb.load(spark, data_dir, n), n) for n in tb.INDICATOR_TABLES])
@@ -322,3 +334,26 @@ def heatmap_sql(prepared_sql: str) -> str:
             f"sqrt(regr_sxx(c{i}, c{j}) * regr_syy(c{i}, c{j})) END AS {b}" for j, b in enumerate(HEATMAP_COLS))
         rows.append(f"SELECT '{a}' AS row_name, {cells} FROM src")
     return f"WITH src AS ({src}) " + " UNION ALL ".join(rows)
+
+
+
+def _profile_sql() -> str:
+    parts = []
+    for t, cols in sq.TABLE_COLUMNS.items():
+        dup = f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t}))"
+        for c, ty in cols:
+            v = f"CASE WHEN NOT isnan({c}) THEN {c} END" if ty == "double" else f"{c}::DOUBLE"
+            if ty in ("double", "int"):
+                stats = f"avg({v}) AS mean, stddev_samp({v}) AS stddev, min({v}) AS min, max({v}) AS max"
+            else:
+                stats = "NULL::DOUBLE AS mean, NULL::DOUBLE AS stddev, NULL::DOUBLE AS min, NULL::DOUBLE AS max"
+            text = (f"min({c}) AS min_text, max({c}) AS max_text" if ty == "string"
+                    else "NULL::VARCHAR AS min_text, NULL::VARCHAR AS max_text")
+            parts.append(
+                f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type, count(*) AS n_rows, "
+                f"CAST({len(cols)} AS INTEGER) AS n_columns, {dup} AS dup_rows, count({c}) AS non_null, "
+                f"count(*) FILTER (WHERE {sq.missing(c, ty)}) AS missing, {stats}, {text} FROM {t}")
+    return " UNION ALL ".join(parts)
+
+
+PROFILE_SQL = _profile_sql()

@@ -14,6 +14,9 @@ PREP = P.PREPARED_DATASET_SQL
 CASES = [
     (P.prepared_dataset, PREP),
     (P.merged_indicators, P.OUTER_MERGE_SQL),
+    (P.prepare_merged_dataset_v1, P.PREPARED_DATASET_V1_SQL),
+    (PR.indicator_missing_totals, PR.MISSING_TOTAL_SQL),
+    (PR.indicator_profiles, PR.PROFILE_SQL),
     (C.human_development_numeric, C.SELECT_NUMERIC_SQL),
     (C.gender_as_numbers, C.CAST_NUMERIC_SQL),
     (C.grouped_counts_parsed, C.PARSE_THOUSANDS_SQL),
