@@ -14,13 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemine.session import cut_lineage
+from tablemine.session import cut_lineage, target_partitions
 
 
 def with_positions(df: DataFrame, order_cols, pos: str = "pos", partitions: int | None = None) -> DataFrame:
     """Add a 0-based position in the given order (Columns or names, NULLs first for names)."""
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or target_partitions(df)
     cols = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_cols]
     ranked = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("__pid", F.spark_partition_id())

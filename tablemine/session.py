@@ -51,3 +51,18 @@ def spread(df: DataFrame) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
+
+
+PARTITION_BYTES = 128 * 1024 * 1024
+
+
+def target_partitions(df: DataFrame, bytes_per_partition: int = PARTITION_BYTES) -> int:
+    """Partitions for an explicit repartition: the session's shuffle partitions, or more when the
+    optimizer's size estimate of ``df`` would make them larger than ``bytes_per_partition``."""
+    spark = df.sparkSession
+    base = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return base
+    return max(base, -(-size // bytes_per_partition))
