@@ -172,7 +172,7 @@ def residual_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     errors = cut_lineage(tuned_test_errors(spark, data_dir))
     stats = ev.error_statistics(errors)
     write_text_report(stats, session.output_path(spark, "residual_diagnostics", "report"),
-                      "Residual Error Report", order=ev.REPORT_ORDER)
+                      "Residual Error Report", mode="overwrite", order=ev.REPORT_ORDER)
     parts = [stats.select(F.lit("summary").alias("section"), F.lit(None).cast("string").alias("feature"),
                           F.col("statistic").alias("key"), F.col("value"))]
     hist = ev.error_histogram(errors, "residual", 50)

@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def stage_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> DataFrame:
+def stage_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "error") -> DataFrame:
     """Write ``df`` as a stage and read it back with the same schema, without an index column.
 
-    ``mode='error'`` refuses to replace an existing stage.
+    By default an existing stage is never replaced; ``mode='overwrite'`` replaces it.
     """
     schema = df.schema
     df.write.mode(mode).format(fmt).save(path)
     return df.sparkSession.read.schema(schema).format(fmt).load(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", line_sep: str = "\n") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "error", line_sep: str = "\n") -> None:
     """A CSV folder with a header row per part file.
 
     NULL is written as an empty field and the empty string as ``""``; fields
@@ -75,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 
 def write_text_report(df: DataFrame, path: str, title: str, label_col: str = "statistic",
-                      value_col: str = "value", mode: str = "overwrite", order=None) -> None:
+                      value_col: str = "value", mode: str = "error", order=None) -> None:
     """A text report: a title line, a rule line, then one 'label: value' line per row.
 
     The report body comes from a small result (one row per statistic).
