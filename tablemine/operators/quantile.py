@@ -17,6 +17,11 @@ Here the work is split in three steps:
 The lower quantile at p is the smallest observed v with at least p of the
 values <= v; the interpolated quantile at p is linear interpolation between the
 order statistics around the 0-based position p (n - 1).
+
+Size-checked fast path: when the optimizer's size estimate of the input is at
+most ``SMALL_INPUT_BYTES``, Spark's exact ``percentile_disc`` / ``percentile``
+aggregates are used instead (one shuffle); their buffers are bounded by the
+input, which is small by that check.  Larger inputs always take the path above.
 """
 
 from __future__ import annotations
@@ -28,6 +33,8 @@ from pyspark.sql import functions as F
 
 # Distinct values one task sorts for one group before the group is split.
 RANGE_ROWS = 1_000_000
+# Inputs estimated at most this large use Spark's exact percentile aggregates.
+SMALL_INPUT_BYTES = 256 * 1024 * 1024
 
 _G = "__grp"
 _V = "__v"
@@ -80,19 +87,36 @@ def cumulative_counts(df: DataFrame, value, group_cols=(), range_rows: int = RAN
     return x.select(*gcols, _V, _C, "__cum", "__n")
 
 
+def _is_small(df: DataFrame, limit: int) -> bool:
+    if limit <= 0:
+        return False
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return False
+    return size <= limit
+
+
 def _value_at_rank(rank: Column) -> Column:
     """Smallest value whose running count reaches the 1-based rank."""
     return F.min(F.when(F.col("__cum") >= rank, F.col(_V)))
 
 
 def lower_quantiles(df: DataFrame, value, probs, group_cols=(), names=None,
-                    range_rows: int = RANGE_ROWS) -> DataFrame:
+                    range_rows: int = RANGE_ROWS, small_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Per group: ``n`` and, for each p, the smallest observed v with at least p·n values <= v.
 
     ``names`` gives the output column per probability (default ``q_<p>``).
     Groups with no non-NULL value are absent; callers left-join when needed.
     """
     names = names or [f"q_{p}" for p in probs]
+    if _is_small(df, small_bytes):
+        base, gcols = _with_group(df, value, group_cols)
+        out = base.groupBy(*gcols).agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.expr(f"percentile_disc({float(p)}) WITHIN GROUP (ORDER BY {_V})").alias(name)
+              for p, name in zip(probs, names)])
+        return out.drop(_G) if not group_cols else out
     cum = cumulative_counts(df, value, group_cols, range_rows)
     gcols = list(group_cols) or [_G]
     aggs = [F.max("__n").alias("n")]
@@ -105,9 +129,15 @@ def lower_quantiles(df: DataFrame, value, probs, group_cols=(), names=None,
 
 
 def interpolated_quantiles(df: DataFrame, value, probs, group_cols=(), names=None,
-                           range_rows: int = RANGE_ROWS) -> DataFrame:
+                           range_rows: int = RANGE_ROWS, small_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
     """Per group: ``n`` and, for each p, linear interpolation at 0-based position p·(n-1)."""
     names = names or [f"q_{p}" for p in probs]
+    if _is_small(df, small_bytes):
+        base, gcols = _with_group(df, value, group_cols)
+        out = base.groupBy(*gcols).agg(
+            F.count(F.lit(1)).alias("n"),
+            *[F.percentile(F.col(_V), F.lit(float(p))).alias(name) for p, name in zip(probs, names)])
+        return out.drop(_G) if not group_cols else out
     cum = cumulative_counts(df, value, group_cols, range_rows)
     gcols = list(group_cols) or [_G]
     aggs = [F.max("__n").alias("n")]
@@ -133,10 +163,11 @@ def unpivot_values(df: DataFrame, cols, name_col: str = "column_name",
     return df.select(*keep, F.inline(F.array(*pairs)))
 
 
-def column_lower_medians(df: DataFrame, cols, range_rows: int = RANGE_ROWS) -> dict[str, float | None]:
+def column_lower_medians(df: DataFrame, cols, range_rows: int = RANGE_ROWS,
+                         small_bytes: int = SMALL_INPUT_BYTES) -> dict[str, float | None]:
     """Lower median of each column (one small result row per column, collected)."""
     long = unpivot_values(df, cols)
-    med = lower_quantiles(long, "value", [0.5], ["column_name"], ["median"], range_rows)
+    med = lower_quantiles(long, "value", [0.5], ["column_name"], ["median"], range_rows, small_bytes)
     found = {r["column_name"]: r["median"] for r in med.collect()}
     return {c: found.get(c) for c in cols}
 

@@ -36,11 +36,12 @@ def test_quantiles_match_numpy_on_both_paths(spark):
     for g, v in rows:
         if v is not None and not math.isnan(v):
             by.setdefault(g, []).append(v)
-    for range_rows in (1_000_000, 3):
+    # Built-in aggregates for small inputs, value counts with windows, and hot groups split into ranges.
+    for range_rows, small_bytes in ((1_000_000, 1 << 30), (1_000_000, 0), (3, 0)):
         low = {r.g: r for r in lower_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"], ["a", "b", "c"],
-                                               range_rows=range_rows).collect()}
+                                               range_rows=range_rows, small_bytes=small_bytes).collect()}
         mid = {r.g: r for r in interpolated_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"], ["a", "b", "c"],
-                                                      range_rows=range_rows).collect()}
+                                                      range_rows=range_rows, small_bytes=small_bytes).collect()}
         for g, vals in by.items():
             assert low[g].n == len(vals)
             assert [low[g].a, low[g].b, low[g].c] == [_lower(vals, p) for p in (0.25, 0.5, 0.75)]
@@ -50,8 +51,9 @@ def test_quantiles_match_numpy_on_both_paths(spark):
 
 def test_global_quantiles_small_cases(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
-    assert lower_quantiles(df, "x", [0.5]).first()["q_0.5"] == 2.0
-    assert interpolated_quantiles(df, "x", [0.5]).first()["q_0.5"] == 2.5
+    for small in (1 << 30, 0):
+        assert lower_quantiles(df, "x", [0.5], small_bytes=small).first()["q_0.5"] == 2.0
+        assert interpolated_quantiles(df, "x", [0.5], small_bytes=small).first()["q_0.5"] == 2.5
 
 
 def _merge_rows(spark):
@@ -84,3 +86,23 @@ def test_outer_merge_counts_and_hot_key_path_agree(spark):
     b = sorted(tuple(r) for r in salted.select(*key).collect())
     assert a == b
     assert plain.where(F.col("area") == "b ").count() == 1
+
+
+def test_both_quantile_paths_agree_on_stored_tables(spark, sf_dir, duck):
+    from tablemine.operators.quantile import column_lower_medians
+    from tablemine.sources import tables as tb
+    inc = spark.read.parquet(tb.table_path(sf_dir, tb.INCOME))
+    cols = list(tb.INCOME_YEARS[:4])
+    fast = column_lower_medians(inc, cols)
+    wide = column_lower_medians(inc, cols, small_bytes=0)
+    split = column_lower_medians(inc, cols, range_rows=50, small_bytes=0)
+    want = duck.execute("SELECT " + ", ".join(f"quantile_disc({c}, 0.5)" for c in cols) +
+                        " FROM income_inequality").fetchall()[0]
+    assert [fast[c] for c in cols] == [wide[c] for c in cols] == [split[c] for c in cols] == list(want)
+    by_country = {r.iso3: (r.n, r.m) for r in interpolated_quantiles(
+        inc, "income_ineq_2021", [0.5], ["iso3"], ["m"], range_rows=20, small_bytes=0).collect()}
+    rows = duck.execute("SELECT iso3, count(income_ineq_2021), quantile_cont(income_ineq_2021, 0.5) FROM "
+                        "income_inequality WHERE income_ineq_2021 IS NOT NULL GROUP BY iso3").fetchall()
+    assert len(rows) == len(by_country)
+    for iso3, n, m in rows:
+        assert by_country[iso3][0] == n and math.isclose(by_country[iso3][1], m, rel_tol=1e-12)
