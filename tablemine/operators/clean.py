@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemine.functions.parse import is_missing, parse_decimal, parse_grouped
-from tablemine.operators.quantile import column_lower_medians, interpolated_quantiles
+from tablemine.functions.rowwise import log1p_safe, product, skip_mean, strict_mean
+from tablemine.operators.quantile import approx_quantiles, column_lower_medians, interpolated_quantiles
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
             T.DoubleType, T.DecimalType)
@@ -95,9 +96,17 @@ def drop_missing(df: DataFrame, subset, how: str = "all") -> DataFrame:
     return df.where(~cond)
 
 
-def fill_constant(df: DataFrame, values: dict) -> DataFrame:
-    """Fill NULLs from a per-column map; integer columns are widened for fractional fills."""
+def fill_constant(df: DataFrame, values) -> DataFrame:
+    """Fill NULLs from a per-column map, or one scalar for every column of a matching kind
+    (numbers fill numeric columns, text fills text columns); integer columns are widened
+    for fractional fills."""
     types = dict(df.dtypes)
+    if not isinstance(values, dict):
+        numeric = set(numeric_columns(df))
+        if isinstance(values, str):
+            values = {c: values for c, t in types.items() if t == "string"}
+        else:
+            values = {c: values for c in types if c in numeric}
     out = {}
     for c, v in values.items():
         col = q(c)
@@ -107,15 +116,19 @@ def fill_constant(df: DataFrame, values: dict) -> DataFrame:
     return df.withColumns(out)
 
 
-def impute_median(df: DataFrame, cols, medians: dict | None = None) -> DataFrame:
+def impute_median(df: DataFrame, cols, medians: dict | None = None, rel_error: float = 0.0) -> DataFrame:
     """Fill NULL and NaN cells of each column with that column's lower median.
 
     The medians are computed in one distributed pass (one small row per column
     reaches the driver).  An all-NULL column stays NULL.  Pass ``medians`` to
-    apply medians fitted elsewhere, e.g. on training rows only.
+    apply medians fitted elsewhere, e.g. on training rows only.  ``rel_error``
+    above 0 accepts any observed value within that share of the ranks of the
+    median (a mergeable sketch, for very large data).
     """
     cols = list(cols)
-    if medians is None:
+    if medians is None and rel_error > 0:
+        medians = {r["column_name"]: r["value"] for r in approx_quantiles(df, cols, 0.5, rel_error).collect()}
+    elif medians is None:
         medians = column_lower_medians(df, cols)
     types = dict(df.dtypes)
     filled = {}
@@ -146,3 +159,18 @@ def parse_thousands_union(parts) -> DataFrame:
     for p in parts:
         out = p if out is None else out.unionByName(p)
     return out.withColumn("parsed", parse_grouped("raw"))
+
+
+def row_product(df: DataFrame, cols, out: str) -> DataFrame:
+    """Add the product of the columns (NULL if any is NULL)."""
+    return df.withColumn(out, product(cols))
+
+
+def row_mean(df: DataFrame, cols, out: str, skip_nulls: bool = False) -> DataFrame:
+    """Add the mean of the columns: sum / count (NULL if any is NULL), or the mean of the present ones."""
+    return df.withColumn(out, skip_mean(cols) if skip_nulls else strict_mean(cols))
+
+
+def log_transform(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ln(x + 1); NULL for NULL or x <= -1."""
+    return df.withColumn(out, log1p_safe(col))

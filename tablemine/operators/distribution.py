@@ -309,3 +309,19 @@ def pair_grid(df: DataFrame, cols, bins: int = 20) -> DataFrame:
                 F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), idx[a].alias("bin_a"), idx[b].alias("bin_b"))))
     long = df.select(F.explode(F.array_compact(F.array(*structs))).alias("s")).select("s.*")
     return long.groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("count"))
+
+
+def violin_stats(df: DataFrame, col: str, by: str, points: int = 100) -> DataFrame:
+    """Per distinct value of ``by``: a density of ``col`` on ``points`` reaching two bandwidths
+    past the data, with the group's interpolated quartiles."""
+    rows = df.where(_valid(q(by).cast("double")) if dict(df.dtypes)[by] in ("double", "float") else q(by).isNotNull())
+    curves = grouped_density(rows, col, [by], points, 2.0, "y_at")
+    qs = interpolated_quantiles(rows, col, [0.25, 0.5, 0.75], [by], ["q1", "median", "q3"]).drop("n")
+    return curves.join(qs, by, "left").select(by, "point", "y_at", "density", "q1", "median", "q3")
+
+
+def facet_density(df: DataFrame, col: str, by: str, points: int = 200) -> DataFrame:
+    """Ridgeline: a unit-area density of ``col`` per distinct value of ``by``, reaching three
+    bandwidths past the data."""
+    rows = df.where(_valid(q(by).cast("double")) if dict(df.dtypes)[by] in ("double", "float") else q(by).isNotNull())
+    return grouped_density(rows, col, [by], points, 3.0, "x_at")

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from tablemine.operators.distribution import box_stats, histogram
 from tablemine.operators.quantile import interpolated_quantiles, unpivot_values
+from tablemine.operators.series import with_positions
+from tablemine.sources.files import write_text_report
 
 
 def residuals(scored: DataFrame, label: str = "label", prediction: str = "prediction",
@@ -55,10 +57,21 @@ def error_histogram(errors: DataFrame, col: str = "residual", bins: int = 50) ->
     return histogram(errors, col, bins)
 
 
-def errors_by_feature_value(scored: DataFrame, features, col: str = "residual") -> DataFrame:
-    """Box statistics of the errors for each distinct value of each feature."""
+def errors_by_feature_value(scored: DataFrame, features, col: str = "residual", bins: int | None = None) -> DataFrame:
+    """Box statistics of the errors for each distinct value of each feature.
+
+    With ``bins``, a continuous feature is first cut into that many equal-width
+    bins over its range and ``value`` is the bin's lower edge, so the output is
+    bounded by features x bins instead of by distinct values.
+    """
     long = unpivot_values(scored.where(F.col(col).isNotNull()), features, "feature", "value", keep=[col])
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    if bins:
+        rng = long.groupBy("feature").agg(F.min("value").alias("__lo"), F.max("value").alias("__hi"))
+        long = long.join(F.broadcast(rng), "feature")
+        width = F.when(F.col("__hi") > F.col("__lo"), (F.col("__hi") - F.col("__lo")) / F.lit(float(bins))).otherwise(1.0)
+        b = F.least(F.floor((F.col("value") - F.col("__lo")) / width), F.lit(bins - 1))
+        long = long.withColumn("value", F.col("__lo") + b * width).drop("__lo", "__hi")
     return box_stats(long, col, ["feature", "value"])
 
 
@@ -79,3 +92,18 @@ def residual_at_median(scored: DataFrame, features, col: str = "residual") -> Da
             .join(stats, "feature", "left")
             .select("feature", "median", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
                     "mean_error", "std_error"))
+
+
+def error_report(errors: DataFrame, path: str, col: str = "residual", title: str = "Residual Error Report",
+                 mode: str = "error") -> DataFrame:
+    """Write the mean, median and population deviation of the errors as labelled text lines
+    (a title, a rule, then 'label: value') and return them as rows."""
+    stats = error_statistics(errors, col)
+    write_text_report(stats, path, title, mode=mode, order=REPORT_ORDER)
+    return stats
+
+
+def actual_vs_predicted(scored: DataFrame, order_by, label: str = "label", prediction: str = "prediction") -> DataFrame:
+    """``(pos, actual, predicted)`` on one shared 0-based position axis in an explicit order."""
+    ok = scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
+    return with_positions(ok, order_by).select("pos", F.col(label).alias("actual"), F.col(prediction).alias("predicted"))

@@ -11,6 +11,7 @@ import itertools
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablemine.operators.clean import q
 
@@ -100,3 +101,26 @@ def f_scores(df: DataFrame, candidates, label: str) -> DataFrame:
 def select_k_best(scores: DataFrame, k: int) -> DataFrame:
     """The ``k`` best-ranked candidates of ``f_scores``."""
     return scores.where(F.col("rank") <= k)
+
+
+def assemble_features(df: DataFrame, label: str, features=None, exclude=(), out: str = "features",
+                      keep=()) -> DataFrame:
+    """``keep..., features (array<double>), label``: the listed predictors, or every numeric
+    column other than the label and ``exclude``, packed in column order."""
+    if features is None:
+        features = [f.name for f in df.schema.fields
+                    if isinstance(f.dataType, T.NumericType) and f.name != label and f.name not in exclude]
+    missing = [c for c in [*features, label] if c not in df.columns]
+    if missing:
+        raise ValueError(f"columns are absent: {missing}")
+    return df.select(*[q(k) for k in keep], F.array(*[q(c).cast("double") for c in features]).alias(out),
+                     q(label).cast("double").alias(label))
+
+
+def one_hot(df: DataFrame, cols=None, max_levels: int = MAX_LEVELS, keep=()) -> tuple[DataFrame, list[str]]:
+    """Replace each text column (or the listed ones, ``keep`` excepted) by 0/1 indicators named
+    ``<col>_<value>``; levels sorted, none dropped, NULL gives all zeros."""
+    if cols is None:
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType) and f.name not in keep]
+    out, names = indicator_columns(df, cols, max_levels)
+    return out.drop(*cols), names

@@ -185,3 +185,19 @@ def approx_quantiles(df: DataFrame, cols, p: float = 0.5, rel_error: float = 0.2
             .agg(F.count_if(valid).alias("n"),
                  F.percentile_approx(F.when(valid, F.col("value")), float(p), accuracy).alias("value"))
             .select("column_name", F.lit(float(p)).alias("p"), "n", "value"))
+
+
+def quantiles(df: DataFrame, cols, probs, rel_error: float = 0.0) -> DataFrame:
+    """``(column_name, p, value)``: exact lower quantiles, or with ``rel_error`` > 0 an observed
+    value within that share of the ranks (a mergeable sketch)."""
+    cols, probs = list(cols), [float(p) for p in probs]
+    if rel_error > 0:
+        parts = [approx_quantiles(df, cols, p, rel_error).select("column_name", "p", "value") for p in probs]
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+    names = [f"__q{i}" for i in range(len(probs))]
+    q = lower_quantiles(unpivot_values(df, cols), "value", probs, ["column_name"], names)
+    return q.select("column_name", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("p"), F.col(n).alias("value")) for p, n in zip(probs, names)])))

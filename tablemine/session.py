@@ -54,15 +54,20 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 PARTITION_BYTES = 128 * 1024 * 1024
+MAX_PARTITIONS = 200_000
 
 
 def target_partitions(df: DataFrame, bytes_per_partition: int = PARTITION_BYTES) -> int:
     """Partitions for an explicit repartition: the session's shuffle partitions, or more when the
-    optimizer's size estimate of ``df`` would make them larger than ``bytes_per_partition``."""
+    optimizer's size estimate of ``df`` would make them larger than ``bytes_per_partition``
+    (at most ``MAX_PARTITIONS``; the session's value when no estimate exists)."""
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return base
-    return max(base, -(-size // bytes_per_partition))
+    if size >= 1 << 62:
+        # The optimizer could not estimate the size.
+        return base
+    return int(min(MAX_PARTITIONS, max(base, -(-size // bytes_per_partition))))

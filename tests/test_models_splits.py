@@ -135,3 +135,34 @@ def test_nonlinear_models_beat_the_mean(spark):
         mse = float(np.mean([(r.y - r.prediction) ** 2 for r in got]))
         assert mse < 0.5 * base, (type(model).__name__, mse, base)
         assert len(pred) == 400
+
+
+def test_exact_split_and_contiguous_folds(spark):
+    df = spark.createDataFrame([(f"a{i}", float(i)) for i in range(103)], "area string, v double")
+    exact = train_test_split(df, "area", exact=True).collect()
+    assert sum(r.is_test for r in exact) == 21
+    folds = assign_folds(df, "area", 5, shuffle=False, order_by=["v"]).orderBy("v").collect()
+    seq = [r.fold for r in folds]
+    assert seq == sorted(seq) and set(seq) == {0, 1, 2, 3, 4}
+    sizes = [seq.count(k) for k in range(5)]
+    assert max(sizes) - min(sizes) <= 1
+
+
+def test_assemble_and_one_hot(spark):
+    from tablemine.operators.features import assemble_features, one_hot
+    df = spark.createDataFrame([("u", 1, 2.0, 3.0, "lo"), ("v", 2, None, 5.0, None)],
+                               "id string, n int, x double, y double, g string")
+    a = assemble_features(df, "y", exclude=("n",), keep=("id",)).collect()
+    assert a[0].features == [2.0] and a[1].features == [None] and a[0].y == 3.0
+    enc, names = one_hot(df, ["g"])
+    assert names == ["g_lo"] and "g" not in enc.columns
+    assert [r.g_lo for r in enc.collect()] == [1.0, 0.0]
+
+
+def test_quantiles_long_form(spark):
+    from tablemine.operators.quantile import quantiles
+    df = spark.createDataFrame([(float(i), float(-i)) for i in range(1, 11)], "a double, b double")
+    got = {(r.column_name, r.p): r.value for r in quantiles(df, ["a", "b"], [0.1, 0.5]).collect()}
+    assert got == {("a", 0.1): 1.0, ("a", 0.5): 5.0, ("b", 0.1): -10.0, ("b", 0.5): -6.0}
+    approx = quantiles(df, ["a"], [0.5], rel_error=0.25).collect()
+    assert 3.0 <= approx[0].value <= 8.0

@@ -81,3 +81,22 @@ def test_row_means_and_rounding(spark):
     # round(x * 100) / 100 on the stored doubles: 0.575 * 100 and -1.005 * 100 fall just
     # short of the tie, 2.675 * 100 and 1.125 * 100 land on it and round away from zero.
     assert got == [0.57, 2.68, -1.0, 1.13]
+
+
+def test_row_operators_and_scalar_fill(spark):
+    df = spark.createDataFrame([(2.0, 3.0, None, "x"), (1.0, None, 4.0, None)], "a double, b double, c double, t string")
+    out = clean.row_product(df, ["a", "b"], "p")
+    out = clean.row_mean(out, ["a", "b", "c"], "m", skip_nulls=True)
+    out = clean.log_transform(out, "a", "l").collect()
+    assert [r.p for r in out] == [6.0, None] and [r.m for r in out] == [2.5, 2.5]
+    assert abs(out[0].l - 1.0986122886681098) < 1e-12
+    filled = clean.fill_constant(df, 0.0).collect()
+    assert [r.b for r in filled] == [3.0, 0.0] and [r.t for r in filled] == ["x", None]
+    assert [r.t for r in clean.fill_constant(df, "Medium").collect()] == ["x", "Medium"]
+
+
+def test_impute_with_rank_tolerance(spark):
+    df = spark.createDataFrame([(float(i),) for i in range(1, 101)] + [(None,)], "x double")
+    vals = [r.x for r in clean.impute_median(df, ["x"], rel_error=0.25).collect()]
+    (fill,) = [v for v in set(vals) if vals.count(v) == 2]
+    assert len(vals) == 101 and 25 <= fill <= 75

@@ -95,3 +95,16 @@ def test_pair_grid_diagonal_counts_values(spark):
     diag = g.where((F.col("col_a") == "a") & (F.col("col_b") == "a")).agg(F.sum("count")).first()[0]
     off = g.where((F.col("col_a") == "a") & (F.col("col_b") == "b")).agg(F.sum("count")).first()[0]
     assert diag == 3 and off == 2
+
+
+def test_violin_facet_and_binned_error_boxes(spark):
+    from tablemine.operators.evaluate import errors_by_feature_value
+    rng = np.random.default_rng(2)
+    rows = [(float(g), float(v), float(e)) for g, v, e in zip(rng.integers(0, 3, 200), rng.normal(5, 2, 200),
+                                                            rng.normal(0, 1, 200))]
+    df = spark.createDataFrame(rows, "g double, v double, residual double")
+    vi = dist.violin_stats(df, "v", "g", 30).collect()
+    assert len(vi) == 90 and all(r.q1 <= r.median <= r.q3 for r in vi)
+    assert len(dist.facet_density(df, "v", "g", 40).collect()) == 120
+    boxes = errors_by_feature_value(df, ["v"], bins=4).collect()
+    assert len(boxes) == 4 and sum(r.n for r in boxes) == 200
