@@ -8,14 +8,12 @@ one pass that computes per-fold R factors (see ``operators.regression``).
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemine.functions.parse import parse_decimal
 from tablemine.operators import regression as rg
+from tablemine.operators import tuning as tn
 from tablemine.operators.split import assign_folds, hash_unit, train_test_split
 from tablemine.plans import sqltext as sq
 from tablemine.plans.preparation import prepared_dataset
@@ -27,7 +25,7 @@ MODEL_FEATURES = ["gii_rank", "gii", "sec_edu_female", "health_deprivation", "li
 LABEL = "below_national_line"
 # The penalty of the chosen degree-2 ridge model: the second of twenty log-spaced values from 0.01 to 10.
 CHOSEN_ALPHA = 0.01438449888287663
-TEST_KEY = -1
+TEST_KEY = tn.TEST_KEY
 
 
 def model_set_from(prepared: DataFrame) -> DataFrame:
@@ -140,34 +138,19 @@ def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(ms, f, fit, 1)
 
 
-def _rmse(f: rg.Factors, keys, fit) -> float | None:
-    n = f.count(keys)
-    return math.sqrt(rg.sse(f, keys, fit) / n) if n else None
-
-
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE of least squares, degree-2 ridge (alpha 1) and lasso (alpha 0.01) on one split."""
     f = _split_factors(model_set(spark, data_dir), 2)
-    d1, d2 = rg.degree_subset(f.terms, 1), rg.degree_subset(f.terms, 2)
-    fits = {"linear": rg.fit_ridge(f, [0], d1, 0.0), "poly_ridge": rg.fit_ridge(f, [0], d2, 1.0),
-            "lasso": rg.fit_lasso(f, [0], d1, 0.01)}
-    n_test = f.count([TEST_KEY])
-    rows = [(m, n_test, _rmse(f, [TEST_KEY], fit)) for m, fit in fits.items()]
-    return spark.createDataFrame(rows, "model string, n_test bigint, rmse double")
+    return tn.compare_models(spark, f, [0], [("linear", 1, 0.0, False), ("poly_ridge", 2, 1.0, False),
+                                             ("lasso", 1, 0.01, True)])
 
 
 def holdout_sweeps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test RMSE as the degree varies alone (alpha fixed) and as alpha varies alone (degree 2)."""
     f = _split_factors(model_set(spark, data_dir), 3)
-    rows = []
-    for d in (1, 2, 3):
-        fit = rg.fit_ridge(f, [0], rg.degree_subset(f.terms, d), CHOSEN_ALPHA)
-        rows.append(("degree", float(d), _rmse(f, [TEST_KEY], fit)))
-    for j in range(10):
-        a = 10 ** (-4 + 3 * j / 9)
-        fit = rg.fit_ridge(f, [0], rg.degree_subset(f.terms, 2), a)
-        rows.append(("alpha", float(a), _rmse(f, [TEST_KEY], fit)))
-    return spark.createDataFrame(rows, "sweep string, value double, rmse double")
+    sweeps = [("degree", d, d, CHOSEN_ALPHA) for d in (1, 2, 3)]
+    sweeps += [("alpha", 10 ** (-4 + 3 * j / 9), 2, 10 ** (-4 + 3 * j / 9)) for j in range(10)]
+    return tn.holdout_sweep(spark, f, [0], sweeps)
 
 
 # ---------------------------------------------------------------- cross-validation and tuning
@@ -176,73 +159,30 @@ def cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold RMSE of the chosen degree-2 ridge over the whole model set."""
     ms = assign_folds(model_set(spark, data_dir), "area", 5)
     f = rg.compute_factors(ms, "features", len(MODEL_FEATURES), 2, "label", F.col("fold"))
-    subset = rg.degree_subset(f.terms, 2)
-    rows = []
-    for k in range(5):
-        fit = rg.fit_ridge(f, [j for j in range(5) if j != k], subset, CHOSEN_ALPHA)
-        rows.append((k, f.count([k]), _rmse(f, [k], fit)))
-    scores = [r[2] for r in rows if r[2] is not None]
-    mean = float(np.mean(scores)) if scores else None
-    std = float(np.std(scores)) if scores else None
-    return spark.createDataFrame([(k, n, r, mean, std) for k, n, r in rows],
-                                 "fold int, n bigint, rmse double, mean_rmse double, std_rmse double")
-
-
-def _grid(f: rg.Factors, folds: int, degrees, alphas):
-    """cv_mse per (degree, alpha): mean over folds of each held-out fold's MSE."""
-    out = []
-    for d in degrees:
-        subset = rg.degree_subset(f.terms, d)
-        for a in alphas:
-            mses = []
-            for k in range(folds):
-                nk = f.count([k])
-                if not nk:
-                    continue
-                fit = rg.fit_ridge(f, [j for j in range(folds) if j != k], subset, a)
-                mses.append(rg.sse(f, [k], fit) / nk)
-            out.append((d, a, float(np.mean(mses)) if mses else None))
-    return out
-
-
-def _tuned(spark: SparkSession, data_dir: str, degrees, alphas, folds: int, with_test: bool):
+    return tn.cross_validate(spark, f, 5, 2, CHOSEN_ALPHA)
+
+
+def _tuning_factors(spark: SparkSession, data_dir: str, folds: int, degree: int) -> rg.Factors:
+    """Factors of the training rows by fold (floor(folds * v)) and of the test rows."""
     ms = train_test_split(model_set(spark, data_dir), "area")
     fold = F.floor(F.lit(float(folds)) * hash_unit("area", "fold42:")).cast("int")
-    key = F.when(F.col("is_test"), F.lit(TEST_KEY)).otherwise(fold)
-    f = rg.compute_factors(ms, "features", len(MODEL_FEATURES), max(degrees), "label", key)
-    grid = _grid(f, folds, degrees, alphas)
-    order = sorted(range(len(grid)), key=lambda i: (grid[i][2] is None, grid[i][2] or 0.0, grid[i][0], grid[i][1]))
-    rank = {i: r + 1 for r, i in enumerate(order)}
-    test_rmse = {}
-    if with_test and order:
-        d, a, _ = grid[order[0]]
-        fit = rg.fit_ridge(f, list(range(folds)), rg.degree_subset(f.terms, d), a)
-        test_rmse[order[0]] = _rmse(f, [TEST_KEY], fit)
-    return grid, rank, test_rmse
+    return rg.compute_factors(ms, "features", len(MODEL_FEATURES), degree, "label",
+                              tn.split_key(F.col("is_test"), fold))
 
 
 def ridge_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree 1-3 x alpha 0.1, 1, 10 by five-fold CV on training rows; winner refitted and tested."""
-    grid, rank, test = _tuned(spark, data_dir, (1, 2, 3), (0.1, 1.0, 10.0), 5, True)
-    rows = [(d, a, m, math.sqrt(m) if m is not None else None, rank[i], test.get(i))
-            for i, (d, a, m) in enumerate(grid)]
-    return spark.createDataFrame(rows, "degree int, alpha double, cv_mse double, cv_rmse double, rank int, "
-                                       "test_rmse double")
+    return tn.grid_search(spark, _tuning_factors(spark, data_dir, 5, 3), 5, (1, 2, 3), (0.1, 1.0, 10.0))
 
 
 def ridge_fine_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree-2 ridge over twenty log-spaced alphas (0.01 to 10) by ten-fold CV on training rows."""
     alphas = [10 ** (-2 + 3 * j / 19) for j in range(20)]
-    grid, rank, _ = _tuned(spark, data_dir, (2,), alphas, 10, False)
-    rows = [(a, m, math.sqrt(m) if m is not None else None, rank[i]) for i, (d, a, m) in enumerate(grid)]
-    return spark.createDataFrame(rows, "alpha double, cv_mse double, cv_rmse double, rank int")
+    grid = tn.grid_search(spark, _tuning_factors(spark, data_dir, 10, 2), 10, (2,), alphas, with_test=False)
+    return grid.select("alpha", "cv_mse", "cv_rmse", "rank")
 
 
 def ridge_final_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree 1-3 x ten log-spaced alphas (0.0001 to 0.1), five folds; winner refitted and tested."""
     alphas = [10 ** (-4 + j / 3) for j in range(10)]
-    grid, rank, test = _tuned(spark, data_dir, (1, 2, 3), alphas, 5, True)
-    rows = [(d, a, m, math.sqrt(m) if m is not None else None, rank[i], test.get(i))
-            for i, (d, a, m) in enumerate(grid)]
-    return spark.createDataFrame(rows, "degree int, alpha double, cv_mse double, cv_rmse double, rank int, "
-                                       "test_rmse double")
+    return tn.grid_search(spark, _tuning_factors(spark, data_dir, 5, 3), 5, (1, 2, 3), alphas)

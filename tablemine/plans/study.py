@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tablemine import session
 from tablemine.operators import evaluate as ev
 from tablemine.operators import regression as rg
+from tablemine.operators import tuning as tn
 from tablemine.operators.clean import cast_numeric, impute_median
 from tablemine.operators.features import f_scores, indicator_columns
 from tablemine.operators.nonlinear import fit_forest, fit_mlp, fit_svr, forest_predict
@@ -126,10 +127,8 @@ def model_study(spark: SparkSession, data_dir: str) -> DataFrame:
     f = rg.compute_factors(rows, "features", len(chosen), max(GRID_DEGREES), "label", key)
     grid = []
     for d in GRID_DEGREES:
-        subset = rg.degree_subset(f.terms, d)
         for a in GRID_ALPHAS:
-            mses = [rg.sse(f, [k], rg.fit_ridge(f, [j for j in range(5) if j != k], subset, a)) / f.count([k])
-                    for k in range(5) if f.count([k])]
+            mses = tn.fold_mse(f, 5, d, a)
             grid.append((d, a, float(np.mean(mses)) if mses else float("inf")))
     best = min(grid, key=lambda g: (g[2], g[0], g[1]))
     subset = rg.degree_subset(f.terms, best[0])

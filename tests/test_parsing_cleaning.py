@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tablemine.functions.parse import parse_decimal, parse_grouped
 from tablemine.functions.rowwise import round_half_up, skip_mean, strict_mean
