@@ -51,16 +51,26 @@ def feature_array(df: DataFrame, cols, out: str = "features") -> DataFrame:
 def indicator_columns(df: DataFrame, cols, max_levels: int = MAX_LEVELS) -> tuple[DataFrame, list[str]]:
     """One 0/1 indicator per distinct non-NULL value of each text column (``<col>_<value>``).
 
-    The levels come from one bounded aggregate (at most ``max_levels`` per
-    column, or an error); a NULL category gives 0 in every indicator.
+    The levels come from a distributed distinct; only their count per column is
+    looked at first, and the levels themselves are collected only when every
+    column has at most ``max_levels`` (otherwise an error).  A NULL category
+    gives 0 in every indicator.
     """
-    agg = df.agg(*[F.slice(F.array_sort(F.collect_set(q(c))), 1, max_levels + 1).alias(c) for c in cols]).first()
+    cols = list(cols)
+    if not cols:
+        return df, []
+    pairs = F.array(*[F.struct(F.lit(c).alias("column"), q(c).cast("string").alias("level")) for c in cols])
+    levels_df = df.select(F.inline(pairs)).where(F.col("level").isNotNull()).distinct()
+    counts = {r["column"]: r["n"] for r in levels_df.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    too_many = [c for c, n in counts.items() if n > max_levels]
+    if too_many:
+        raise ValueError(f"more than {max_levels} levels in {too_many}")
+    found: dict[str, list] = {c: [] for c in cols}
+    for r in levels_df.collect():
+        found[r["column"]].append(r["level"])
     new, names = {}, []
     for c in cols:
-        levels = agg[c] or []
-        if len(levels) > max_levels:
-            raise ValueError(f"{c} has more than {max_levels} levels")
-        for v in levels:
+        for v in sorted(found[c]):
             name = f"{c}_{v}"
             new[name] = F.when(q(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))
             names.append(name)
