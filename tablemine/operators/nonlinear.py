@@ -141,7 +141,7 @@ def _svr_partial(w_rff, b_rff, c, eps, delta):
 
 def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0, epsilon: float = 0.1,
             gamma: float | None = None, components: int = 256, seed: int = 42, max_iter: int = 200,
-            delta: float = 0.1) -> KernelSVR:
+            delta: float = 0.1, tol: float = 1e-6) -> KernelSVR:
     """RBF support-vector regression through random Fourier features.
 
     ``gamma`` defaults to 1 / (p Var(X)), the variance taken over every feature
@@ -164,7 +164,7 @@ def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0,
         g[:components] += w
         return f + 0.5 * float(w @ w), g
 
-    theta, _, _ = lbfgs(objective, np.zeros(components + 1), max_iter=max_iter)
+    theta, _, _ = lbfgs(objective, np.zeros(components + 1), max_iter=max_iter, tol=tol)
     rows.unpersist()
     return KernelSVR(w_rff=w_rff, b_rff=b_rff, coef=theta[:components], intercept=float(theta[components]))
 
@@ -232,7 +232,7 @@ def _mlp_partial(mean, sd, p, hidden):
 
 
 def fit_mlp(train: DataFrame, features: str, label: str, p: int, hidden: int = 100, alpha: float = 1e-4,
-            max_iter: int = 500, seed: int = 42, tol: float = 1e-6) -> ReluNetwork:
+            max_iter: int = 500, seed: int = 42, tol: float = 1e-5, gtol: float = 1e-4) -> ReluNetwork:
     """One ReLU layer of ``hidden`` units; minimises (1/2n) sum err^2 + (alpha / 2n) |W|^2."""
     mean, sd = _standardiser(train, features, p)
     rows = _materialise(train, features, label)
@@ -252,7 +252,7 @@ def fit_mlp(train: DataFrame, features: str, label: str, p: int, hidden: int = 1
         pen = weights * theta
         return (f + 0.5 * alpha * float(pen @ theta)) / max(n, 1), (g + alpha * pen) / max(n, 1)
 
-    theta, _, _ = lbfgs(objective, theta0, max_iter=max_iter, tol=tol)
+    theta, _, _ = lbfgs(objective, theta0, max_iter=max_iter, tol=tol, gtol=gtol)
     rows.unpersist()
     w1 = theta[:p * hidden].reshape(p, hidden)
     return ReluNetwork(mean=mean, sd=sd, w1=w1, b1=theta[p * hidden:p * hidden + hidden],
