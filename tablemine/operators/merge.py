@@ -66,8 +66,9 @@ def full_outer_join(a: DataFrame, b: DataFrame, on: str, hot: dict | None = None
     in_a = {k for k, (ca, _) in hot.items() if ca > 0}
     in_b = {k for k, (_, cb) in hot.items() if cb > 0}
     both = sorted(in_a & in_b)
-    cold = la.where(~F.col("__ka").isin(keys)).join(
-        lb.where(~F.col("__kb").isin(keys)), F.col("__ka") == F.col("__kb"), "full_outer")
+    # NULL keys never match and are never hot; they stay on the ordinary path.
+    cold = la.where(F.col("__ka").isNull() | ~F.col("__ka").isin(keys)).join(
+        lb.where(F.col("__kb").isNull() | ~F.col("__kb").isin(keys)), F.col("__ka") == F.col("__kb"), "full_outer")
     parts = [cold.select(*cols)]
     # Hot keys present on one side only keep their rows with NULLs for the other side.
     a_only = sorted(in_a - in_b)

@@ -58,15 +58,17 @@ def test_global_quantiles_small_cases(spark):
 
 def _merge_rows(spark):
     # Made-up area names, with a spelling variant, keys on one side only and repeats.
-    g = spark.createDataFrame([("A", 1), ("A", 1), ("B", 2), ("b ", 3), ("H", 4), ("H", 5)], "area string, gv int")
-    i = spark.createDataFrame([("A", 10.0), ("C", 20.0), ("H", 30.0), ("H", 31.0), ("H", 30.0)], "area string, iv double")
+    g = spark.createDataFrame([("A", 1), ("A", 1), ("B", 2), ("b ", 3), ("H", 4), ("H", 5), (None, 6)],
+                              "area string, gv int")
+    i = spark.createDataFrame([("A", 10.0), ("C", 20.0), ("H", 30.0), ("H", 31.0), ("H", 30.0), (None, 1.0)],
+                              "area string, iv double")
     p = spark.createDataFrame([("A", "x"), ("D", "y"), ("H", "z"), ("H", "z")], "area string, pv string")
     return g, i, p
 
 
 def _expected(g, i, p):
-    keys = set(r.area for df in (g, i, p) for r in df.collect())
-    count = 0
+    keys = set(r.area for df in (g, i, p) for r in df.collect()) - {None}
+    count = sum(1 for df in (g, i, p) for r in df.collect() if r.area is None)
     for k in keys:
         cg = sum(1 for r in g.collect() if r.area == k)
         ci = sum(1 for r in i.collect() if r.area == k)
