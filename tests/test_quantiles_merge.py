@@ -84,8 +84,9 @@ def test_outer_merge_counts_and_hot_key_path_agree(spark):
     assert plain.columns == ["area", "gv", "iv", "pv"] == salted.columns
     assert plain.count() == _expected(g, i, p) == salted.count()
     key = ["area", "gv", "iv", "pv"]
-    a = sorted(tuple(r) for r in plain.select(*key).collect())
-    b = sorted(tuple(r) for r in salted.select(*key).collect())
+    order = lambda t: tuple((x is None, str(x)) for x in t)
+    a = sorted((tuple(r) for r in plain.select(*key).collect()), key=order)
+    b = sorted((tuple(r) for r in salted.select(*key).collect()), key=order)
     assert a == b
     assert plain.where(F.col("area") == "b ").count() == 1
 
