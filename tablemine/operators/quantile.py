@@ -60,18 +60,21 @@ def cumulative_counts(df: DataFrame, value, group_cols=(), range_rows: int = RAN
     """
     base, gcols = _with_group(df, value, group_cols)
     vc = base.groupBy(*gcols, _V).agg(F.count(F.lit(1)).alias(_C))
+    finite = F.when(F.abs(F.col(_V)) != F.lit(float("inf")), F.col(_V))
     stats = vc.groupBy(*gcols).agg(
         F.sum(_C).alias("__n"), F.count(F.lit(1)).alias("__d"),
-        F.min(_V).alias("__lo"), F.max(_V).alias("__hi"))
+        F.min(finite).alias("__lo"), F.max(finite).alias("__hi"))
     # Number of value ranges per group: 1 unless the group has many distinct values.
     stats = stats.withColumn(
         "__b", F.greatest(F.lit(1), F.ceil(F.col("__d") / F.lit(float(range_rows)))).cast("int"))
     x = vc.join(stats, on=gcols, how="inner")
+    # Ranges are equal-width over the finite values; -inf and +inf take the outermost ranges.
     x = x.withColumn(
         "__sub",
-        F.when((F.col("__b") > 1) & (F.col("__hi") > F.col("__lo")),
-               F.width_bucket(F.col(_V), F.col("__lo"), F.col("__hi"), F.col("__b").cast("long")))
-        .otherwise(F.lit(0).cast("long")))
+        F.when((F.col("__b") <= 1) | ~(F.col("__hi") > F.col("__lo")), F.lit(0).cast("long"))
+        .when(F.col(_V) == F.lit(float("-inf")), F.lit(0).cast("long"))
+        .when(F.col(_V) == F.lit(float("inf")), (F.col("__b") + 2).cast("long"))
+        .otherwise(F.width_bucket(F.col(_V), F.col("__lo"), F.col("__hi"), F.col("__b").cast("long"))))
     # Offsets of each value range inside its group: a table of at most
     # (groups + ranges) rows.
     sub_tot = x.groupBy(*gcols, "__sub").agg(F.sum(_C).alias("__st"))

@@ -84,7 +84,8 @@ def test_outer_merge_counts_and_hot_key_path_agree(spark):
     assert plain.columns == ["area", "gv", "iv", "pv"] == salted.columns
     assert plain.count() == _expected(g, i, p) == salted.count()
     key = ["area", "gv", "iv", "pv"]
-    order = lambda t: tuple((x is None, str(x)) for x in t)
+    def order(t):
+        return tuple((x is None, str(x)) for x in t)
     a = sorted((tuple(r) for r in plain.select(*key).collect()), key=order)
     b = sorted((tuple(r) for r in salted.select(*key).collect()), key=order)
     assert a == b
@@ -109,3 +110,12 @@ def test_both_quantile_paths_agree_on_stored_tables(spark, sf_dir, duck):
     assert len(rows) == len(by_country)
     for iso3, n, m in rows:
         assert by_country[iso3][0] == n and math.isclose(by_country[iso3][1], m, rel_tol=1e-12)
+
+
+def test_infinite_values_keep_their_ranks(spark):
+    vals = [float("-inf"), 1.0, 2.0, 3.0, 4.0, 5.0, float("inf"), float("inf")]
+    df = spark.createDataFrame([(v,) for v in vals], "x double")
+    for small, rr in ((1 << 30, 1_000_000), (0, 2)):
+        got = lower_quantiles(df, "x", [0.125, 0.5, 1.0], names=["a", "b", "c"], range_rows=rr,
+                              small_bytes=small).first()
+        assert (got.n, got.a, got.b, got.c) == (8, float("-inf"), 3.0, float("inf"))
