@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemine.operators.clean import q
+from tablemine.session import spread
 
 MAX_LEVELS = 100
 
@@ -83,26 +84,27 @@ def f_scores(df: DataFrame, candidates, label: str) -> DataFrame:
     Per candidate, over rows where both are present: n, Pearson r and
     F = (n - 2) r^2 / (1 - r^2); F is 0 for a candidate constant there and NULL
     for a perfect fit or n < 3.  rank orders by r^2 descending, ties by name,
-    NULL r last.  The ranking window runs over one row per candidate.
+    NULL r last.  Every row emits one ``(candidate, x, y)`` row per candidate
+    into a narrow grouped aggregate of stable co-moments (one row per candidate
+    per task after partial aggregation, and small generated code however many
+    candidates there are).  The ranking window runs over one row per candidate.
     """
-    cols = [q(c).cast("double") for c in candidates]
+    candidates = list(candidates)
     y = q(label).cast("double")
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.regr_count(y, c).alias(f"n{i}"), F.regr_sxy(y, c).alias(f"sxy{i}"),
-                 F.regr_sxx(y, c).alias(f"sxx{i}"), F.regr_syy(y, c).alias(f"syy{i}")]
-    agg = df.agg(*aggs)
-    structs = []
-    for i, name in enumerate(candidates):
-        n, sxx, syy, sxy = F.col(f"n{i}"), F.col(f"sxx{i}"), F.col(f"syy{i}"), F.col(f"sxy{i}")
-        r = F.try_divide(sxy, F.sqrt(sxx * syy))
-        f = (F.when(n < 3, F.lit(None).cast("double"))
-             .when(sxx == 0, F.lit(0.0))
-             .when(F.abs(r) >= 1.0, F.lit(None).cast("double"))
-             .otherwise((n - 2) * r * r / (F.lit(1.0) - r * r)))
-        structs.append(F.struct(F.lit(name).alias("feature"), n.cast("long").alias("n"), r.alias("r"),
-                                f.alias("f_score")))
-    scores = agg.select(F.inline(F.array(*structs)))
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), q(c).cast("double").alias("x"), y.alias("y"))
+                      for i, c in enumerate(candidates)])
+    long = spread(df.select(F.inline(pairs)))
+    mom = long.groupBy("i").agg(F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
+                                F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
+    n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")
+    r = F.try_divide(sxy, F.sqrt(sxx * syy))
+    f = (F.when(n < 3, F.lit(None).cast("double"))
+         .when(sxx == 0, F.lit(0.0))
+         .when(F.abs(r) >= 1.0, F.lit(None).cast("double"))
+         .otherwise((n - 2) * r * r / (F.lit(1.0) - r * r)))
+    names = F.array(*[F.lit(c) for c in candidates])
+    scores = mom.select(F.element_at(names, F.col("i") + 1).alias("feature"), n.cast("long").alias("n"),
+                        r.alias("r"), f.alias("f_score"))
     w = Window.orderBy(F.when(F.col("r").isNull(), 1).otherwise(0), (F.col("r") * F.col("r")).desc(),
                        F.col("feature").asc())
     return scores.withColumn("rank", F.row_number().over(w))

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from tablemine.functions.parse import is_missing
 from tablemine.functions.rowwise import round_half_up
 from tablemine.operators.clean import numeric_columns, q
+from tablemine.session import spread
 
 _FLOATS = (T.FloatType, T.DoubleType)
 
@@ -186,31 +187,33 @@ def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
 
 
 def profile_table(df: DataFrame, name: str) -> DataFrame:
-    """Shape, type, non-NULL, missing and duplicate counts and statistics per column."""
+    """Shape, type, non-NULL, missing and duplicate counts and statistics per column.
+
+    Every row emits one small row per column ``(column, present, missing,
+    number, text)`` into a narrow grouped aggregate, so the generated code stays
+    small however wide the table is (a single aggregate with a buffer per
+    column and statistic stops being compiled beyond about a hundred fields).
+    """
     types = dict(df.dtypes)
-    aggs, structs = [F.count(F.lit(1)).alias("__rows")], []
-    for i, f in enumerate(df.schema.fields):
-        c = f.name
-        aggs += [F.count(q(c)).alias(f"__nn{i}"), F.count_if(is_missing(q(c), types[c])).alias(f"__m{i}")]
-        none_d, none_s = F.lit(None).cast("double"), F.lit(None).cast("string")
-        mean = sd = lo = hi = none_d
-        lt = ht = none_s
-        if isinstance(f.dataType, T.NumericType):
-            v = _clean_num(c, f.dataType)
-            aggs += [F.avg(v).alias(f"__a{i}"), F.stddev_samp(v).alias(f"__s{i}"),
-                     F.min(v).alias(f"__lo{i}"), F.max(v).alias(f"__hi{i}")]
-            mean, sd, lo, hi = (F.col(f"__a{i}"), F.col(f"__s{i}"), F.col(f"__lo{i}"), F.col(f"__hi{i}"))
-        elif isinstance(f.dataType, T.StringType):
-            aggs += [F.min(q(c)).alias(f"__lt{i}"), F.max(q(c)).alias(f"__ht{i}")]
-            lt, ht = F.col(f"__lt{i}"), F.col(f"__ht{i}")
-        structs.append(F.struct(
-            F.lit(c).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col(f"__nn{i}").alias("non_null"), F.col(f"__m{i}").alias("missing"),
-            mean.alias("mean"), sd.alias("stddev"), lo.alias("min"), hi.alias("max"),
-            lt.alias("min_text"), ht.alias("max_text")))
-    stats = df.agg(*aggs).select(
-        F.lit(name).alias("table_name"), F.col("__rows").alias("n_rows"),
-        F.lit(len(df.columns)).alias("n_columns"), F.inline(F.array(*structs)))
+    fields = df.schema.fields
+    cells = []
+    for i, f in enumerate(fields):
+        c = q(f.name)
+        num = _clean_num(f.name, f.dataType) if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("double")
+        text = c if isinstance(f.dataType, T.StringType) else F.lit(None).cast("string")
+        cells.append(F.struct(F.lit(i).alias("i"), c.isNotNull().alias("nn"),
+                              is_missing(c, types[f.name]).alias("miss"), num.alias("v"), text.alias("t")))
+    long = spread(df).select(F.inline(F.array(*cells)))
+    per = long.groupBy("i").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if("nn").alias("non_null"), F.count_if("miss").alias("missing"),
+        F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"),
+        F.max("v").alias("max"), F.min("t").alias("min_text"), F.max("t").alias("max_text"))
+    names = F.array(*[F.lit(f.name) for f in fields])
+    kinds = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
+    stats = per.select(F.lit(name).alias("table_name"), F.element_at(names, F.col("i") + 1).alias("column_name"),
+                       F.element_at(kinds, F.col("i") + 1).alias("data_type"), "n_rows",
+                       F.lit(len(fields)).alias("n_columns"), "non_null", "missing", "mean", "stddev", "min",
+                       "max", "min_text", "max_text")
     # One row per table, joined on the table name (no action, no product of frames).
     dups = duplicate_count(df, name).select("table_name", F.col("n_duplicates").alias("dup_rows"))
     return stats.join(F.broadcast(dups), "table_name", "left").select(
