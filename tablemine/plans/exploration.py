@@ -18,6 +18,7 @@ from tablemine.operators.profile import value_counts
 from tablemine.operators.quantile import interpolated_quantiles
 from tablemine.plans import sqltext as sq
 from tablemine.plans.preparation import prepared_dataset
+from tablemine.session import cut_lineage
 from tablemine.sources import tables as tb
 
 
@@ -194,7 +195,8 @@ PAIR_COLS = ["below_national_line", "living_standards", "health_deprivation", "a
 
 def prepared_pair_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair-plot counts for five modelling columns of the prepared rows."""
-    prepared = cast_numeric(prepared_dataset(spark, data_dir), ["gii"])
+    # Two passes (column ranges, then the grid): materialise the merged rows once.
+    prepared = cut_lineage(cast_numeric(prepared_dataset(spark, data_dir), ["gii"]).select(*PAIR_COLS))
     return dist.pair_grid(prepared, PAIR_COLS, 20)
 
 
