@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from tablemine.functions.parse import is_missing
 from tablemine.functions.rowwise import round_half_up
 from tablemine.operators.clean import numeric_columns, q
-from tablemine.session import spread
+from tablemine.operators.series import with_positions
+from tablemine.session import cut_lineage, spread
 
 _FLOATS = (T.FloatType, T.DoubleType)
 
@@ -149,14 +150,22 @@ def duplicate_count(df: DataFrame, name: str) -> DataFrame:
         (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).cast("long").alias("n_duplicates"))
 
 
+# Levels ranked by one window task at most; more levels are ranked by range partitioning.
+WINDOW_LEVELS = 1_000_000
+
+
 def value_counts(df: DataFrame, col: str, name: str = "n") -> DataFrame:
     """Frequency of each non-NULL value with its 1-based position (count desc, value asc).
 
-    The ranking window runs over the aggregated values only, one row per level.
+    The counts are materialised once; up to ``WINDOW_LEVELS`` levels are ranked
+    by a single window over the aggregated levels, more are ranked with
+    range-partitioned positions so no task holds them all.
     """
-    vc = df.where(q(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
-    w = Window.orderBy(F.col(name).desc(), F.col(col).asc())
-    return vc.withColumn("position", F.row_number().over(w))
+    vc = cut_lineage(df.where(q(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name)))
+    order = [F.col(name).desc(), F.col(col).asc()]
+    if vc.count() <= WINDOW_LEVELS:
+        return vc.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+    return with_positions(vc, order, "__pos").withColumn("position", (F.col("__pos") + 1).cast("int")).drop("__pos")
 
 
 def column_variance(df: DataFrame, cols) -> DataFrame:

@@ -90,7 +90,7 @@ def prepared_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_merged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship job: writes the poverty extract, the merge, the filtered and the prepared
     tables under the shared folder (replacing earlier output) and returns the prepared table."""
-    out = session.output_path(spark, "prepare_merged_dataset")
+    out = session.job_path(spark, "prepare_merged_dataset", data_dir)
     return prepare_merged(tb.load(spark, data_dir, tb.GENDER), tb.load(spark, data_dir, tb.INCOME),
                           tb.load(spark, data_dir, tb.POVERTY), out_dir=out, mode="overwrite")
 
@@ -105,7 +105,7 @@ def prepare_merged_dataset_v1(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the prepared dataset as a columnar stage and reload it with its schema."""
-    path = session.output_path(spark, "stage_prepared_table")
+    path = session.job_path(spark, "stage_prepared_table", data_dir)
     return stage_table(prepared_dataset(spark, data_dir), path, mode="overwrite")
 
 
@@ -175,7 +175,7 @@ def write_extracts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFram
 
 def indicator_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The poverty, income and gender column extracts, written under the shared folder."""
-    return write_extracts(spark, data_dir, session.output_path(spark, "write_indicator_extracts"))
+    return write_extracts(spark, data_dir, session.job_path(spark, "write_indicator_extracts", data_dir))
 
 
 WRITE_INDICATOR_EXTRACTS_SQL = """

@@ -109,7 +109,7 @@ def reduce_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = scores.select("feature", "n", "r", "f_score", "rank", "selected")
     chosen = [r["feature"] for r in scores.where("selected").orderBy("rank").collect()]
     reduced = enc.select(*[F.col(c) for c in chosen], tb.TARGET, "hdi_group")
-    out = session.output_path(spark, "reduce_features")
+    out = session.job_path(spark, "reduce_features", data_dir)
     stage_table(reduced, f"{out}/reduced", mode="overwrite")
     stage_table(reduced.withColumn("log_" + tb.TARGET, log1p_safe(tb.TARGET)), f"{out}/transformed", mode="overwrite")
     return scores
@@ -120,4 +120,4 @@ def reduced_table(spark: SparkSession, data_dir: str) -> DataFrame:
     scores, enc = reduced_feature_scores(prepared_dataset(spark, data_dir))
     chosen = [r["feature"] for r in scores.where("selected").orderBy("rank").collect()]
     reduced = enc.select("area", *[F.col(c) for c in chosen], tb.TARGET, "hdi_group")
-    return stage_table(reduced, session.output_path(spark, "reduce_table"), mode="overwrite")
+    return stage_table(reduced, session.job_path(spark, "reduce_table", data_dir), mode="overwrite")

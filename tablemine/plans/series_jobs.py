@@ -9,8 +9,6 @@ same input yields the same rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,8 +77,7 @@ def upsert_versions(spark: SparkSession, root: str, updates: DataFrame, snapshot
 
 
 def store_for(spark: SparkSession, name: str, data_dir: str) -> str:
-    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return session.output_path(spark, name, tag)
+    return session.job_path(spark, name, data_dir)
 
 
 def latest_income_series(spark: SparkSession, data_dir: str) -> DataFrame:

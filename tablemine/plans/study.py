@@ -170,7 +170,7 @@ def residual_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     feature's median, as ``(section, feature, key, value)`` rows; also writes the text report."""
     errors = cut_lineage(tuned_test_errors(spark, data_dir))
     stats = ev.error_statistics(errors)
-    write_text_report(stats, session.output_path(spark, "residual_diagnostics", "report"),
+    write_text_report(stats, session.job_path(spark, "residual_diagnostics", data_dir) + "/report",
                       "Residual Error Report", mode="overwrite", order=ev.REPORT_ORDER)
     parts = [stats.select(F.lit("summary").alias("section"), F.lit(None).cast("string").alias("feature"),
                           F.col("statistic").alias("key"), F.col("value"))]

@@ -2,27 +2,31 @@
 
 Jobs that write tables or cut lineage put their files under the folder the
 cluster names in ``spark.checkpoint.dir``.  The folder is read from the
-session; nothing here sets it.
+session; only when none is set is a folder under the session's warehouse
+directory (shared storage on a cluster) taken instead.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, or an error when unset."""
+    """The shared checkpoint folder of the session.
+
+    ``spark.checkpoint.dir`` when set; otherwise a folder under
+    ``spark.sql.warehouse.dir``, registered as the checkpoint folder.
+    """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not root:
+            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tablemine_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
@@ -31,6 +35,13 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "tablemine", *parts])
 
 
+def job_path(spark: SparkSession, job: str, data_dir: str) -> str:
+    """The output folder of a job over one input folder; a rerun over the same input
+    replaces it, and runs over other inputs never touch it."""
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return output_path(spark, job, tag)
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder that no earlier run has used."""
     return output_path(spark, *parts, uuid.uuid4().hex)

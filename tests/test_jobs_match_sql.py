@@ -83,6 +83,6 @@ def test_flagship_writes_every_stage_and_reruns(spark, sf_dir, duck):
     assert_same(first, duck, PREP)
     again = P.prepare_merged_dataset(spark, sf_dir)
     assert_same(again, duck, PREP)
-    root = session.output_path(spark, "prepare_merged_dataset")
+    root = session.job_path(spark, "prepare_merged_dataset", sf_dir)
     for stage in ("poverty_extract", "merged", "filtered", "prepared"):
         assert spark.read.parquet(f"{root}/{stage}").count() > 0
