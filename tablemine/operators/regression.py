@@ -39,6 +39,7 @@ from tablemine.operators.features import monomial_column, monomials
 from tablemine.session import spread
 
 TREE_FAN_IN = 64
+SHIFT_SAMPLE_ROWS = 10_000
 
 
 def _partition_factors(shift, yshift):
@@ -122,12 +123,15 @@ def term_frame(df: DataFrame, features: str, n_features: int, degree: int, label
 
 def compute_factors(df: DataFrame, features: str, n_features: int, degree: int, label: str,
                     key: F.Column, fan_in: int = TREE_FAN_IN) -> Factors:
-    """One pass (plus a small shift aggregate) giving the R factor of every key."""
+    """One pass (plus a small leading sample for the shift) giving the R factor of every key."""
     rows = term_frame(df, features, n_features, degree, label, key)
     terms = monomials(n_features, degree)
     p = len(terms)
-    # Shift: column means of all rows (one aggregate; only p + 1 numbers come back).
-    st = rows.agg(Summarizer.mean(array_to_vector("__t")).alias("m"), F.avg("__y").alias("my")).first()
+    # Shift: any constant shift is exact (it only moves the intercept); it only has to
+    # be near the data to keep the factors well conditioned, so the means of a small
+    # leading sample do, without a pass over all rows.
+    sample = rows.limit(SHIFT_SAMPLE_ROWS)
+    st = sample.agg(Summarizer.mean(array_to_vector("__t")).alias("m"), F.avg("__y").alias("my")).first()
     shift = np.asarray(st["m"].toArray(), dtype=float) if st["m"] is not None else np.zeros(p)
     yshift = float(st["my"]) if st["my"] is not None else 0.0
     q = p + 2
