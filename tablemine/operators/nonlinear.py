@@ -34,7 +34,7 @@ from tablemine.session import cut_lineage
 # ---------------------------------------------------------------- random forest
 
 def fit_forest(train: DataFrame, features: str, label: str, trees: int = 100, seed: int = 42,
-               max_depth: int = 30, max_bins: int = 256):
+               max_depth: int = 30, max_bins: int = 64):
     """Bootstrapped regression trees, every feature tried at each split, grown to MLlib's depth limit."""
     data = train.select(array_to_vector(F.col(features)).alias("__f"), F.col(label).cast("double").alias("__y"))
     rf = RandomForestRegressor(featuresCol="__f", labelCol="__y", numTrees=trees, featureSubsetStrategy="all",
