@@ -22,10 +22,6 @@ from tablemine.session import cut_lineage, spread
 _FLOATS = (T.FloatType, T.DoubleType)
 
 
-def _union(frames) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def _rows(df: DataFrame, structs) -> DataFrame:
     """One-row aggregate result reshaped to one row per struct."""
     return df.select(F.inline(F.array(*structs)))
