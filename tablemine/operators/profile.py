@@ -219,8 +219,11 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
                        F.element_at(kinds, F.col("i") + 1).alias("data_type"), "n_rows",
                        F.lit(len(fields)).alias("n_columns"), "non_null", "missing", "mean", "stddev", "min",
                        "max", "min_text", "max_text")
-    # One row per table, joined on the table name (no action, no product of frames).
+    # The duplicate count is one more row; a window over the table's few result rows
+    # copies it onto every column row (no action, no join).
+    cols = ["table_name", "column_name", "data_type", "n_rows", "n_columns", "dup_rows", "non_null",
+            "missing", "mean", "stddev", "min", "max", "min_text", "max_text"]
     dups = duplicate_count(df, name).select("table_name", F.col("n_duplicates").alias("dup_rows"))
-    return stats.join(F.broadcast(dups), "table_name", "left").select(
-        "table_name", "column_name", "data_type", "n_rows", "n_columns", "dup_rows", "non_null",
-        "missing", "mean", "stddev", "min", "max", "min_text", "max_text")
+    both = stats.withColumn("dup_rows", F.lit(None).cast("long")).unionByName(dups, allowMissingColumns=True)
+    both = both.withColumn("dup_rows", F.max("dup_rows").over(Window.partitionBy("table_name")))
+    return both.where(F.col("column_name").isNotNull()).select(*cols)

@@ -86,3 +86,13 @@ def test_flagship_writes_every_stage_and_reruns(spark, sf_dir, duck):
     root = session.job_path(spark, "prepare_merged_dataset", sf_dir)
     for stage in ("poverty_extract", "merged", "filtered", "prepared"):
         assert spark.read.parquet(f"{root}/{stage}").count() > 0
+
+
+FORBIDDEN = ("BatchEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
+
+
+@pytest.mark.parametrize("job", [c[0] for c in CASES if c[0] not in (L.streamed_latest_series,)],
+                         ids=[c[0].__name__ for c in CASES if c[0] not in (L.streamed_latest_series,)])
+def test_plans_avoid_row_udfs_and_products(spark, small_dir, job):
+    plan = job(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert not [f for f in FORBIDDEN if f in plan], plan[:2000]
