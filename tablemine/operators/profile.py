@@ -49,31 +49,8 @@ def _clean_num(c: str, dtype) -> F.Column:
 
 def describe(df: DataFrame, cols=None) -> DataFrame:
     """Count, mean, sample deviation, min, max per column; text min/max for strings."""
-    fields = [f for f in df.schema.fields if cols is None or f.name in cols]
-    aggs, structs = [], []
-    for i, f in enumerate(fields):
-        numeric = isinstance(f.dataType, T.NumericType)
-        aggs.append(F.count(q(f.name)).alias(f"__n{i}"))
-        if numeric:
-            v = _clean_num(f.name, f.dataType)
-            aggs += [F.avg(v).alias(f"__a{i}"), F.stddev_samp(v).alias(f"__s{i}"),
-                     F.min(v).alias(f"__lo{i}"), F.max(v).alias(f"__hi{i}")]
-            structs.append(F.struct(
-                F.lit(f.name).alias("column_name"), F.col(f"__n{i}").alias("n"),
-                F.col(f"__a{i}").alias("mean"), F.col(f"__s{i}").alias("stddev"),
-                F.col(f"__lo{i}").alias("min"), F.col(f"__hi{i}").alias("max"),
-                F.lit(None).cast("string").alias("min_text"), F.lit(None).cast("string").alias("max_text")))
-        else:
-            text = isinstance(f.dataType, T.StringType)
-            if text:
-                aggs += [F.min(q(f.name)).alias(f"__lt{i}"), F.max(q(f.name)).alias(f"__ht{i}")]
-            none = F.lit(None).cast("double")
-            structs.append(F.struct(
-                F.lit(f.name).alias("column_name"), F.col(f"__n{i}").alias("n"),
-                none.alias("mean"), none.alias("stddev"), none.alias("min"), none.alias("max"),
-                (F.col(f"__lt{i}") if text else F.lit(None).cast("string")).alias("min_text"),
-                (F.col(f"__ht{i}") if text else F.lit(None).cast("string")).alias("max_text")))
-    return _rows(df.agg(*aggs), structs)
+    return column_stats(df, cols).select(F.col("column_name"), F.col("non_null").alias("n"), "mean", "stddev",
+                                         "min", "max", "min_text", "max_text")
 
 
 def describe_rounded(df: DataFrame, digits: int = 2, cols=None) -> DataFrame:
@@ -191,16 +168,17 @@ def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def profile_table(df: DataFrame, name: str) -> DataFrame:
-    """Shape, type, non-NULL, missing and duplicate counts and statistics per column.
+def column_stats(df: DataFrame, cols=None) -> DataFrame:
+    """Per column: ``column_name, data_type, n_rows, non_null, missing, mean, stddev, min, max,
+    min_text, max_text`` (numbers ignore NaN; text min/max in code point order).
 
-    Every row emits one small row per column ``(column, present, missing,
-    number, text)`` into a narrow grouped aggregate, so the generated code stays
-    small however wide the table is (a single aggregate with a buffer per
-    column and statistic stops being compiled beyond about a hundred fields).
+    Every row emits one small row per column into a narrow grouped aggregate,
+    so the generated code stays small however wide the table is (a single
+    aggregate with a buffer per column and statistic stops being compiled
+    beyond about a hundred fields).
     """
     types = dict(df.dtypes)
-    fields = df.schema.fields
+    fields = [f for f in df.schema.fields if cols is None or f.name in cols]
     cells = []
     for i, f in enumerate(fields):
         c = q(f.name)
@@ -215,10 +193,17 @@ def profile_table(df: DataFrame, name: str) -> DataFrame:
         F.max("v").alias("max"), F.min("t").alias("min_text"), F.max("t").alias("max_text"))
     names = F.array(*[F.lit(f.name) for f in fields])
     kinds = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
-    stats = per.select(F.lit(name).alias("table_name"), F.element_at(names, F.col("i") + 1).alias("column_name"),
-                       F.element_at(kinds, F.col("i") + 1).alias("data_type"), "n_rows",
-                       F.lit(len(fields)).alias("n_columns"), "non_null", "missing", "mean", "stddev", "min",
-                       "max", "min_text", "max_text")
+    return per.select(F.element_at(names, F.col("i") + 1).alias("column_name"),
+                      F.element_at(kinds, F.col("i") + 1).alias("data_type"), "n_rows", "non_null", "missing",
+                      "mean", "stddev", "min", "max", "min_text", "max_text")
+
+
+def profile_table(df: DataFrame, name: str) -> DataFrame:
+    """Shape, type, non-NULL, missing and duplicate counts and statistics per column (see
+    ``column_stats``), plus the table's row, column and surplus-duplicate counts."""
+    stats = column_stats(df).select(F.lit(name).alias("table_name"), "column_name", "data_type", "n_rows",
+                                    F.lit(len(df.columns)).alias("n_columns"), "non_null", "missing", "mean",
+                                    "stddev", "min", "max", "min_text", "max_text")
     # The duplicate count is one more row; a window over the table's few result rows
     # copies it onto every column row (no action, no join).
     cols = ["table_name", "column_name", "data_type", "n_rows", "n_columns", "dup_rows", "non_null",
