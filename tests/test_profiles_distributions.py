@@ -108,3 +108,20 @@ def test_violin_facet_and_binned_error_boxes(spark):
     assert len(dist.facet_density(df, "v", "g", 40).collect()) == 120
     boxes = errors_by_feature_value(df, ["v"], bins=4).collect()
     assert len(boxes) == 4 and sum(r.n for r in boxes) == 200
+
+
+def test_wide_table_profile_matches_pandas(spark):
+    rng = np.random.default_rng(9)
+    n, k = 300, 30
+    data = rng.normal(size=(n, k))
+    data[rng.random((n, k)) < 0.1] = np.nan
+    rows = [tuple(None if np.isnan(v) else float(v) for v in r) for r in data]
+    df = spark.createDataFrame(rows, ", ".join(f"c{j} double" for j in range(k)))
+    prof = {r.column_name: r for r in pr.profile_table(df, "wide").collect()}
+    desc = {r.column_name: r for r in pr.describe(df).collect()}
+    for j in range(k):
+        col = data[:, j][~np.isnan(data[:, j])]
+        p, d = prof[f"c{j}"], desc[f"c{j}"]
+        assert p.n_rows == n and p.n_columns == k and p.dup_rows == 0 and p.non_null == len(col) == d.n
+        assert math.isclose(p.mean, col.mean(), rel_tol=1e-9) and math.isclose(d.stddev, col.std(ddof=1), rel_tol=1e-9)
+        assert p.min == col.min() and d.max == col.max()
