@@ -316,6 +316,20 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return found.select("id", "text", "spans").mapInPandas(remove, schema).withColumnRenamed("id", id_col)
 
 
+def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
+    """``docs`` without repeated passages, and without the rows of which nothing but white space is left.
+
+    A character that is cut through at the edge of a passage goes with it.  Ids are expected to be unique.
+    """
+    @F.pandas_udf("string")
+    def decode(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda text: text.decode("utf-8", "ignore"))
+
+    left = remove_repeats(docs, id_col, text_col, length).select(F.col(id_col).alias("__id"), decode("kept").alias("__text"))
+    others = [F.col("__text").alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    return (docs.drop(text_col).join(left.where(F.trim("__text") != ""), F.col(id_col) == F.col("__id")).select(*others))
+
+
 def without(text: bytes, spans) -> tuple[bytes, int]:
     """The bytes of ``text`` outside the spans, and the number of maximal removed runs."""
     kept, position, runs = [], 0, 0
