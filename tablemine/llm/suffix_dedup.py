@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemine.llm.simhash import whole_sets
+from tablemine.llm.stored import stored
 from tablemine.sources.tables import load
 
 MATCH_BYTES = 400
@@ -229,7 +230,7 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
 
     ``docs`` has the columns ``id``, ``digest`` (a hash of the text) and ``text`` (binary, not null).
     """
-    pieces = stretches(docs, length)
+    pieces = stored(stretches(docs, length), "stretches")
     kinds = pieces.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "digest", "start", "n")).alias("one"))
     equal = (pieces.join(kinds.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
              .select("id", "digest", "start", (F.col("start") + F.col("n") + (length - 1)).alias("stop")))
