@@ -46,6 +46,7 @@ LABELLED_BLOCKS = np.array([
     (1, 0, 25, 0.2, 80, 0.0, 0, 0.0, 0), (1, 0, 4, 0.0, 3, 1.0, 5, 0.0, 0), (0, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 0, 2, 1.0, 0, 0.0, 2, 1.0, 0),
     (0, 0, 3, 1.0, 2, 1.0, 40, 0.0, 0), (0, 0, 8, 0.9, 30, 0.0, 6, 1.0, 0), (0, 0, 5, 0.6, 45, 0.0, 0, 0.0, 0),
     (0, 0, 12, 1.0, 10, 1.0, 14, 1.0, 0), (0, 0, 9, 0.8, 60, 0.0, 70, 0.0, 0), (0, 0, 15, 0.9, 3, 1.0, 80, 0.0, 0), (0, 0, 20, 1.0, 50, 0.0, 60, 0.0, 0),
+    (0, 0, 2, 1.0, 72, 0.0, 2, 1.0, 0), (0, 0, 3, 1.0, 90, 0.0, 1, 1.0, 0), (0, 0, 1, 1.0, 2, 1.0, 75, 0.0, 0), (0, 0, 2, 1.0, 55, 0.0, 64, 0.0, 0),
     # adverts, notices, forms and reader comments
     (1, 0, 10, 0.0, 1, 1.0, 9, 0.0, 0), (1, 0, 35, 0.0, 2, 1.0, 50, 0.0, 0), (1, 1, 12, 0.0, 70, 0.0, 65, 0.0, 0), (1, 1, 3, 1.0, 55, 0.0, 4, 1.0, 0),
     (1, 1, 60, 0.0, 5, 0.0, 48, 0.0, 0), (1, 0, 70, 0.0, 6, 0.0, 52, 0.0, 0), (1, 1, 1, 0.0, 20, 0.0, 2, 0.0, 0), (1, 0, 120, 0.1, 90, 0.0, 75, 0.0, 0),
