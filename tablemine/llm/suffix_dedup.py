@@ -196,7 +196,7 @@ class Shard:
         """Mark the strings that both shards hold, by binary search among the sorted strings of ``other``."""
         width = f"S{self.length}"
         mine, theirs = (np.lib.stride_tricks.sliding_window_view(s.text, s.length) for s in (self, other))
-        step = max(1, (32 << 20) // self.length)
+        step = max(1, (8 << 20) // self.length)
         for k in range(0, len(self.heads), step):
             heads = self.heads[k:k + step]
             wanted = np.ascontiguousarray(mine[self.order[heads]])
@@ -293,9 +293,12 @@ def shard_frames(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
             yield part
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES,
+                   as_text: bool = False) -> DataFrame:
     """``(id_col, kept, n_bytes, n_removed, n_spans)`` per row of ``docs``; ``kept`` are the bytes that stay.
 
+    With ``as_text`` they are a string, and a character that is cut through at the edge of a passage goes with it.
+
     Texts are taken as UTF-8 bytes, null as empty; matches never cross documents.  Every copy of a repeated
     string is removed, the first included.  Rows that repeat an id are documents of their own.  Other columns
     are not read.  An empty table gives an empty result.
@@ -311,22 +314,19 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             cut = [without(text, spans) for text, spans in zip(frame["text"], frame["spans"])]
             kept, n_spans = [c[0] for c in cut], [c[1] for c in cut]
             size, left = frame["text"].str.len(), np.array([len(k) for k in kept], dtype=np.int64)
+            kept = [k.decode("utf-8", "ignore") for k in kept] if as_text else kept
             yield pd.DataFrame({"id": frame["id"], "kept": kept, "n_bytes": size, "n_removed": size - left, "n_spans": n_spans})
 
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
+    schema = f"id {rows.schema['id'].dataType.simpleString()}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
     return found.select("id", "text", "spans").mapInPandas(remove, schema).withColumnRenamed("id", id_col)
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
     """``docs`` without repeated passages, and without the rows of which nothing but white space is left.
 
-    A character that is cut through at the edge of a passage goes with it.  Ids are expected to be unique.
+    Ids are expected to be unique.
     """
-    @F.pandas_udf("string")
-    def decode(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda text: text.decode("utf-8", "ignore"))
-
-    left = remove_repeats(docs, id_col, text_col, length).select(F.col(id_col).alias("__id"), decode("kept").alias("__text"))
+    left = remove_repeats(docs, id_col, text_col, length, as_text=True).select(F.col(id_col).alias("__id"), F.col("kept").alias("__text"))
     others = [F.col("__text").alias(c) if c == text_col else F.col(c) for c in docs.columns]
     return (docs.drop(text_col).join(left.where(F.trim("__text") != ""), F.col(id_col) == F.col("__id")).select(*others))
 
