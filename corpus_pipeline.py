@@ -6,6 +6,8 @@ folder and read back as the next stage's documents, so a lost executor or a stop
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,27 +15,45 @@ from tablemine.llm import mixing, packing, quality_rules, simhash, suffix_dedup
 from tablemine.session import fresh_path
 from tablemine.sources.tables import load
 
+# Documents that Spark hands to a Python worker at a time; the default of 10,000 whole texts takes much memory.
+DOCUMENTS_PER_BATCH = 1000
+
+
+def small_batches(stage):
+    """Run a stage with few documents in memory at a time.  The setting stays with the session."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+        return stage(spark, docs, data_dir)
+
+    return run_stage
+
 
+@small_batches
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject short, repetitive and depleted documents; drop boilerplate lines from the others."""
     return _measured(quality_rules.keep_good_documents(docs))
 
 
+@small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of every near-duplicate group."""
     return simhash.drop_near_duplicates(docs)
 
 
+@small_batches
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out of the documents that occur elsewhere too; documents without any text left go."""
     return _measured(suffix_dedup.drop_repeats(docs))
 
 
+@small_batches
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out the sources until they have their target weights."""
     return _measured(mixing.take_mix(docs))
 
 
+@small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and give every piece its place in a training sequence."""
     return packing.pack_documents(docs, packing.default_tokenizer())
