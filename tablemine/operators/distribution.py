@@ -46,8 +46,13 @@ def _range(lo, hi, widen: float = 0.5):
 
 
 def bin_index(v: F.Column, lo: float, width: float, bins: int) -> F.Column:
-    """1-based equal-width bin; the maximum falls in the last bin."""
-    return F.least(F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(bins))
+    """1-based equal-width bin; the maximum falls in the last bin.
+
+    The division can round a value across an edge, so the bin is checked against its edges as reported.
+    """
+    b = F.floor((v - F.lit(lo)) / F.lit(width)).cast("int") + 1
+    b = b - (v < F.lit(lo) + (b - 1) * F.lit(width)).cast("int") + (v >= F.lit(lo) + b * F.lit(width)).cast("int")
+    return F.greatest(F.lit(1), F.least(b, F.lit(bins)))
 
 
 def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
@@ -307,6 +312,8 @@ def pair_grid(df: DataFrame, cols, bins: int = 20) -> DataFrame:
         for b in idx:
             structs.append(F.when(idx[a].isNotNull() & idx[b].isNotNull(), F.struct(
                 F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), idx[a].alias("bin_a"), idx[b].alias("bin_b"))))
+    if not structs:
+        return df.sparkSession.createDataFrame([], "col_a string, col_b string, bin_a int, bin_b int, count bigint")
     long = df.select(F.explode(F.array_compact(F.array(*structs))).alias("s")).select("s.*")
     return long.groupBy("col_a", "col_b", "bin_a", "bin_b").agg(F.count(F.lit(1)).alias("count"))
 

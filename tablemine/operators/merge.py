@@ -9,11 +9,12 @@ rows are handled here:
   a join result follow from its inputs' counts (max(1, a) x max(1, b)), so the
   hot keys of every step of a fold are found in one small job and no
   intermediate join is computed to find them.
-* Rows of hot keys (a bounded list, at most ``max_hot`` keys) take a separate
-  path: exact copies are collapsed to one row with a multiplicity, the left
-  rows are spread over ``salts`` buckets by a content hash, the right rows are
-  repeated once per bucket, and the multiplicities are expanded after the
-  inner join.  Every pair of rows is produced exactly once, in parallel.
+* Rows of hot keys (never more keys than rows / ``hot_rows``) take a separate
+  path: exact copies are collapsed to one row with a multiplicity, the rows of
+  the key's larger side are spread over ``salts`` buckets by a content hash,
+  those of its smaller side are repeated once per bucket, and the multiplicities
+  are expanded after the inner join.  Every pair of rows is produced exactly
+  once, in parallel.
 * All other keys go through an ordinary full outer join.
 """
 
@@ -25,7 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 2_000_000
-MAX_HOT = 1000
+# Copies of a row that one array element stands for while they are expanded.
+COPY_BLOCK = 100_000
 SALTS = 64
 
 
@@ -45,6 +47,24 @@ def _collapse(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
 
 
+def _salted(df: DataFrame, key: str, listed: list, spread_listed: bool, salts: int) -> DataFrame:
+    """Spread the rows of some keys over ``salts`` buckets and repeat those of the others in every bucket.
+
+    The ``listed`` keys are the spread ones if ``spread_listed``, else the repeated ones.
+    """
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)).cast("int")
+    chosen = F.col(key).isin(listed) if spread_listed else ~F.col(key).isin(listed)
+    buckets = F.when(chosen, F.array(own)).otherwise(F.sequence(F.lit(0), F.lit(salts - 1)))
+    return df.withColumn("__salt", F.explode(buckets))
+
+
+def _repeated(df: DataFrame, times) -> DataFrame:
+    """Each row ``times`` times, in blocks, so no array grows with the number of copies."""
+    block = F.lit(COPY_BLOCK).cast("long")
+    blocks = df.withColumn("__left", times).withColumn("__at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__left") - 1, block)))
+    return blocks.withColumn("__rep", F.explode(F.sequence(F.lit(1).cast("long"), F.least(block, F.col("__left") - F.col("__at")))))
+
+
 def full_outer_join(a: DataFrame, b: DataFrame, on: str, hot: dict | None = None,
                     salts: int = SALTS) -> DataFrame:
     """Full outer equi-join with one coalesced key first.
@@ -84,27 +104,26 @@ def full_outer_join(a: DataFrame, b: DataFrame, on: str, hot: dict | None = None
             pb = pb.withColumn(c, F.lit(None).cast(a.schema[c].dataType))
         parts.append(pb.select(*cols))
     if both:
-        ha = _collapse(la.where(F.col("__ka").isin(both))).withColumnRenamed("__m", "__ma")
-        ha = ha.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in ha.columns]), F.lit(salts)))
-        hb = _collapse(lb.where(F.col("__kb").isin(both))).withColumnRenamed("__m", "__mb")
-        hb = hb.withColumn("__salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
-        pairs = ha.join(hb, (F.col("__ka") == F.col("__kb")) & (ha["__salt"] == hb["__salt"]), "inner")
-        pairs = pairs.withColumn("__rep", F.explode(F.sequence(F.lit(1).cast("long"), F.col("__ma") * F.col("__mb"))))
-        parts.append(pairs.select(*cols))
+        left_larger = [k for k in both if hot[k][0] >= hot[k][1]]
+        ha = _salted(_collapse(la.where(F.col("__ka").isin(both))), "__ka", left_larger, True, salts)
+        hb = _salted(_collapse(lb.where(F.col("__kb").isin(both))), "__kb", left_larger, False, salts)
+        pairs = ha.withColumnRenamed("__m", "__ma").join(
+            hb.withColumnRenamed("__m", "__mb"), (F.col("__ka") == F.col("__kb")) & (ha["__salt"] == hb["__salt"]), "inner")
+        parts.append(_repeated(pairs, F.col("__ma") * F.col("__mb")).select(*cols))
     joined = parts[0]
     for p in parts[1:]:
         joined = joined.unionByName(p)
     return joined
 
 
-def hot_keys(counts, on: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT) -> list[dict]:
+def hot_keys(counts, on: str, hot_rows: int = HOT_ROWS) -> list[dict]:
     """Hot keys of each step of a left-to-right fold of full outer joins, in one job.
 
     ``counts`` holds each input's key counts.  The rows of a key after step s
     are the product of max(1, count) over the inputs so far, so step s joins
     ``prefix`` rows with ``counts[s]`` rows; a key is hot at that step when
     either side exceeds ``hot_rows``.  Returns, per step, ``{key: (left rows,
-    right rows)}`` for at most ``max_hot`` keys (the largest).
+    right rows)}``.
     """
     table = counts[0].withColumnRenamed("__cnt", "__c0")
     for i, c in enumerate(counts[1:], start=1):
@@ -120,9 +139,7 @@ def hot_keys(counts, on: str, hot_rows: int = HOT_ROWS, max_hot: int = MAX_HOT)
         left, right = prefix[s - 1], F.coalesce(F.col(f"__c{s}"), F.lit(0))
         steps.append(F.struct((left > hot_rows) | (right > hot_rows), left.cast("long"), right.cast("long")))
     any_hot = reduce(lambda x, y: x | y, [st.getField("col1") for st in steps])
-    biggest = reduce(lambda x, y: F.greatest(x, y), prefix)
-    rows = (table.select(on, *[st.alias(f"__s{i}") for i, st in enumerate(steps)], biggest.alias("__big"))
-            .where(any_hot).orderBy(F.col("__big").desc()).limit(max_hot).collect())
+    rows = table.where(any_hot).select(on, *[st.alias(f"__s{i}") for i, st in enumerate(steps)]).collect()
     out = [dict() for _ in steps]
     for r in rows:
         for i in range(len(steps)):

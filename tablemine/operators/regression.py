@@ -4,10 +4,10 @@ per-fold R factors (tall-skinny QR).
 One pass over the rows computes, for every key (a cross-validation fold, the
 training rows or the test rows), the R factor of ``A = [1, T - c, y - c_y]``
 where ``T`` holds the model terms (e.g. all monomials up to degree 3) and
-``c`` is a fixed shift close to the column means.  Each partition factors its
-own rows with NumPy; the factors are merged in a two-level tree (groups of
-partitions, then keys), so no task ever holds more than a bounded stack of
-small matrices, and only one (q x q) factor per key reaches the driver.
+``c`` are the column means.  Each partition factors its own rows with NumPy,
+shifted by means of its own; the factors are merged in a tree of bounded fan-in,
+so no task ever holds more than a bounded stack of small matrices, and only one
+(q x q) factor per key reaches the driver.
 
 From those factors, exactly and without another pass:
 
@@ -29,47 +29,51 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemine.operators.features import monomial_column, monomials
-from tablemine.session import spread
+from tablemine.session import cut_lineage, spread
 
 TREE_FAN_IN = 64
-SHIFT_SAMPLE_ROWS = 10_000
 
 
-def _partition_factors(shift, yshift):
-    """mapInPandas body: per key, the R factor of this partition's rows (self-contained)."""
-    shift = list(shift)
+def _reshift(r: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The R factor of ``[1, X - new]`` from that of ``[1, X - old]``."""
+    move = np.eye(len(old) + 1)
+    move[0, 1:] = old - new
+    return r @ move
+
+
+def _stack_factors(blocks: list[tuple[int, np.ndarray, np.ndarray]]) -> tuple[int, np.ndarray, np.ndarray]:
+    """Merge ``(rows, R factor, shift)`` blocks into one whose shift is the mean of all their rows."""
+    n = sum(rows for rows, _, _ in blocks)
+    # The first row of a factor holds the column sums, divided by the root of the row count.
+    shift = sum(rows / n * (c + r[0, 1:] / r[0, 0]) for rows, r, c in blocks)
+    return n, np.linalg.qr(np.vstack([_reshift(r, c, shift) for _, r, c in blocks]), mode="r"), shift
+
 
+def _partition_factors():
+    """mapInPandas body: per key, the R factor of this partition's rows (self-contained)."""
     def run(batches):
         import numpy as np
         import pandas as pd
         from pyspark import TaskContext
 
         pid = TaskContext.get().partitionId()
-        c = np.asarray(shift, dtype=float)
         acc = {}
         for pdf in batches:
             if pdf.empty:
                 continue
             for key, part in pdf.groupby("__key", sort=False):
-                x = np.vstack(part["__t"].to_numpy()).astype(float) - c
-                y = part["__y"].to_numpy(float) - yshift
-                a = np.column_stack([np.ones(len(part)), x, y])
-                if key in acc:
-                    r0, n0 = acc[key]
-                    a = np.vstack([r0, a])
-                    n = n0 + len(part)
-                else:
-                    n = len(part)
-                acc[key] = (np.linalg.qr(a, mode="r"), n)
-        rows = [(int(k), int(pid), int(n), int(r.shape[0]), r.ravel().tolist()) for k, (r, n) in acc.items()]
-        yield pd.DataFrame(rows, columns=["__key", "__part", "__n", "__rows", "__r"])
+                x = np.column_stack([np.vstack(part["__t"].to_numpy()).astype(float), part["__y"].to_numpy(float)])
+                # Any constant shift is exact; it only has to be near the data, and merging moves it to the mean.
+                r0, n0, c = acc.get(key) or (np.zeros((0, x.shape[1] + 1)), 0, x.mean(axis=0))
+                a = np.vstack([r0, np.column_stack([np.ones(len(part)), x - c])])
+                acc[key] = (np.linalg.qr(a, mode="r"), n0 + len(part), c)
+        rows = [(int(k), int(pid), int(n), int(r.shape[0]), r.ravel().tolist(), c.tolist()) for k, (r, n, c) in acc.items()]
+        yield pd.DataFrame(rows, columns=["__key", "__part", "__n", "__rows", "__r", "__c"])
     return run
 
 
@@ -78,18 +82,17 @@ def _merge_factors(q: int):
     def run(pdf):
         import numpy as np
         import pandas as pd
-        blocks = [np.asarray(r, dtype=float).reshape(int(m), q) for r, m in zip(pdf["__r"], pdf["__rows"])]
-        r = np.linalg.qr(np.vstack(blocks), mode="r")
-        return pd.DataFrame([(int(pdf["__key"].iloc[0]), int(pdf["__part"].iloc[0]), int(pdf["__n"].sum()),
-                              int(r.shape[0]), r.ravel().tolist())],
-                            columns=["__key", "__part", "__n", "__rows", "__r"])
+        n, r, c = _stack_factors([(int(n), np.asarray(r, dtype=float).reshape(int(m), q), np.asarray(c, dtype=float))
+                         for n, m, r, c in zip(pdf["__n"], pdf["__rows"], pdf["__r"], pdf["__c"])])
+        return pd.DataFrame([(int(pdf["__key"].iloc[0]), int(pdf["__part"].iloc[0]), n, int(r.shape[0]), r.ravel().tolist(), c.tolist())],
+                            columns=["__key", "__part", "__n", "__rows", "__r", "__c"])
     return run
 
 
 _FACTOR_SCHEMA = T.StructType([
     T.StructField("__key", T.IntegerType()), T.StructField("__part", T.IntegerType()),
     T.StructField("__n", T.LongType()), T.StructField("__rows", T.IntegerType()),
-    T.StructField("__r", T.ArrayType(T.DoubleType()))])
+    T.StructField("__r", T.ArrayType(T.DoubleType())), T.StructField("__c", T.ArrayType(T.DoubleType()))])
 
 
 @dataclass
@@ -123,28 +126,25 @@ def term_frame(df: DataFrame, features: str, n_features: int, degree: int, label
 
 def compute_factors(df: DataFrame, features: str, n_features: int, degree: int, label: str,
                     key: F.Column, fan_in: int = TREE_FAN_IN) -> Factors:
-    """One pass (plus a small leading sample for the shift) giving the R factor of every key."""
+    """One pass over the rows giving the R factor of every key, shifted by the means of all rows.
+
+    The factors of at most ``fan_in`` partitions merge in one task; levels of merging are added until one factor
+    per key is left.
+    """
     rows = term_frame(df, features, n_features, degree, label, key)
     terms = monomials(n_features, degree)
-    p = len(terms)
-    # Shift: any constant shift is exact (it only moves the intercept); it only has to
-    # be near the data to keep the factors well conditioned, so the means of a small
-    # leading sample do, without a pass over all rows.
-    sample = rows.limit(SHIFT_SAMPLE_ROWS)
-    st = sample.agg(Summarizer.mean(array_to_vector("__t")).alias("m"), F.avg("__y").alias("my")).first()
-    shift = np.asarray(st["m"].toArray(), dtype=float) if st["m"] is not None else np.zeros(p)
-    yshift = float(st["my"]) if st["my"] is not None else 0.0
-    q = p + 2
-    level0 = spread(rows).mapInPandas(_partition_factors(shift.tolist(), yshift), _FACTOR_SCHEMA)
-    level1 = (level0.withColumn("__part", F.pmod(F.col("__part"), F.lit(fan_in)))
-              .groupBy("__key", "__part").applyInPandas(_merge_factors(q), _FACTOR_SCHEMA))
-    level2 = (level1.withColumn("__part", F.lit(0))
-              .groupBy("__key").applyInPandas(_merge_factors(q), _FACTOR_SCHEMA))
-    r, n = {}, {}
-    for row in level2.collect():
-        r[row["__key"]] = np.asarray(row["__r"], dtype=float).reshape(row["__rows"], q)
-        n[row["__key"]] = row["__n"]
-    return Factors(r=r, n=n, shift=shift, yshift=yshift, terms=terms)
+    q = len(terms) + 2
+    level = cut_lineage(spread(rows).mapInPandas(_partition_factors(), _FACTOR_SCHEMA))
+    last = level.agg(F.max("__part")).first()[0] or 0
+    while last >= fan_in:
+        level = (level.withColumn("__part", F.floor(F.col("__part") / fan_in).cast("int"))
+                 .groupBy("__key", "__part").applyInPandas(_merge_factors(q), _FACTOR_SCHEMA))
+        last //= fan_in
+    merged = {row["__key"]: (row["__n"], np.asarray(row["__r"], dtype=float).reshape(row["__rows"], q), np.asarray(row["__c"], dtype=float))
+              for row in level.groupBy("__key").applyInPandas(_merge_factors(q), _FACTOR_SCHEMA).collect()}
+    shift = _stack_factors(list(merged.values()))[2] if merged else np.zeros(q - 1)
+    return Factors(r={k: _reshift(r, c, shift) for k, (_, r, c) in merged.items()}, n={k: n for k, (n, _, _) in merged.items()},
+                   shift=shift[:-1], yshift=float(shift[-1]), terms=terms)
 
 
 @dataclass

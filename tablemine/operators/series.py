@@ -5,13 +5,13 @@ the whole table would run in one task; instead the rows are range-partitioned
 on the sort key, each partition is sorted and numbered locally, the sorted
 partitions are checkpointed to the shared folder (so the numbering and the
 partition counts come from one materialisation and survive executor loss), and
-each partition's offset is the sum of the counts before it.  Only one count per
-partition reaches the driver.
+each partition's offset is the sum of the counts before it, joined as a small
+table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablemine.session import cut_lineage, target_partitions
@@ -26,15 +26,11 @@ def with_positions(df: DataFrame, order_cols, pos: str = "pos", partitions: int
               .withColumn("__local", F.monotonically_increasing_id() -
                           F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     ranked = cut_lineage(ranked)
-    counts = {r["__pid"]: r["c"] for r in ranked.groupBy("__pid").agg(F.count(F.lit(1)).alias("c")).collect()}
-    offsets, run = [], 0
-    for p in range(max(counts) + 1 if counts else 0):
-        offsets.append(run)
-        run += counts.get(p, 0)
-    if not offsets:
-        return ranked.withColumn(pos, F.lit(0).cast("long")).drop("__pid", "__local")
-    table = F.array(*[F.lit(o).cast("long") for o in offsets])
-    return ranked.withColumn(pos, F.element_at(table, F.col("__pid") + 1) + F.col("__local")).drop("__pid", "__local")
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ranked.groupBy("__pid").agg(F.count(F.lit(1)).alias("__rows"))
+               .select("__pid", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset")))
+    return (ranked.join(offsets, "__pid").withColumn(pos, F.col("__offset") + F.col("__local"))
+            .drop("__pid", "__local", "__offset"))
 
 
 def indexed_series(df: DataFrame, order_cols, series) -> DataFrame:

@@ -20,14 +20,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     ``spark.checkpoint.dir`` when set; otherwise a folder under
     ``spark.sql.warehouse.dir``, registered as the checkpoint folder.
     """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root:
-            root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tablemine_checkpoints"
+        root = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tablemine_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
-    return root.rstrip("/")
+    # Spark keeps an application's checkpoints in a subfolder with a random name; outputs and stream progress go
+    # under the configured folder itself, where the next application finds them.
+    return (configured or root).rstrip("/")
 
 
 def output_path(spark: SparkSession, *parts: str) -> str:
@@ -59,19 +60,21 @@ def spread(df: DataFrame) -> DataFrame:
     one large Parquet row group).  Large inputs already have enough splits, so
     nothing is shuffled for them."""
     target = df.sparkSession.sparkContext.defaultParallelism
+    # Counting the partitions of a plan with a shuffle would run it, and a shuffle spreads rows already.
+    if "Exchange" in df._jdf.queryExecution().executedPlan().toString():
+        return df
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df
 
 
 PARTITION_BYTES = 128 * 1024 * 1024
-MAX_PARTITIONS = 200_000
 
 
 def target_partitions(df: DataFrame, bytes_per_partition: int = PARTITION_BYTES) -> int:
     """Partitions for an explicit repartition: the session's shuffle partitions, or more when the
     optimizer's size estimate of ``df`` would make them larger than ``bytes_per_partition``
-    (at most ``MAX_PARTITIONS``; the session's value when no estimate exists)."""
+    (the session's value when no estimate exists)."""
     spark = df.sparkSession
     base = int(spark.conf.get("spark.sql.shuffle.partitions"))
     try:
@@ -81,4 +84,4 @@ def target_partitions(df: DataFrame, bytes_per_partition: int = PARTITION_BYTES)
     if size >= 1 << 62:
         # The optimizer could not estimate the size.
         return base
-    return int(min(MAX_PARTITIONS, max(base, -(-size // bytes_per_partition))))
+    return max(base, -(-size // bytes_per_partition))

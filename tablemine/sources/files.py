@@ -36,19 +36,21 @@ def write_csv(df: DataFrame, path: str, mode: str = "error", line_sep: str = "\n
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              null_token: str | None = None, header_names: dict[str, str] | None = None,
-             infer: bool = False) -> DataFrame:
+             infer: bool = False, multi_line: bool = False) -> DataFrame:
     """Read a CSV file or folder with a header row.
 
     ``schema`` declares the columns by their header names; ``header_names``
     maps header names to the names the caller wants (e.g. safe identifiers).
     A declared column absent from the header is an error.  ``null_token``
     (e.g. '..') reads as NULL in columns declared non-text, so such columns can
-    be declared numeric; text columns keep their values as written.
+    be declared numeric; text columns keep their values as written.  Large files
+    are read by several tasks unless ``multi_line`` is set, which quoted fields with
+    line breaks need.
     """
-    reader = (spark.read.option("header", True).option("multiLine", True).option("encoding", "UTF-8")
+    reader = (spark.read.option("header", True).option("multiLine", multi_line).option("encoding", "UTF-8")
               .option("escape", '"'))
     if schema is not None:
-        header = spark.read.option("header", True).option("multiLine", True).csv(path).columns
+        header = spark.read.option("header", True).option("multiLine", multi_line).csv(path).columns
         missing = [f.name for f in schema.fields if f.name not in header]
         if missing:
             raise ValueError(f"declared columns are absent from the header: {missing}")

@@ -36,12 +36,12 @@ def test_quantiles_match_numpy_on_both_paths(spark):
     for g, v in rows:
         if v is not None and not math.isnan(v):
             by.setdefault(g, []).append(v)
-    # Built-in aggregates for small inputs, value counts with windows, and hot groups split into ranges.
-    for range_rows, small_bytes in ((1_000_000, 1 << 30), (1_000_000, 0), (3, 0)):
+    # Whole groups, and groups split into ranges.
+    for range_rows in (1_000_000, 3):
         low = {r.g: r for r in lower_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"], ["a", "b", "c"],
-                                               range_rows=range_rows, small_bytes=small_bytes).collect()}
+                                               range_rows=range_rows).collect()}
         mid = {r.g: r for r in interpolated_quantiles(df, "v", [0.25, 0.5, 0.75], ["g"], ["a", "b", "c"],
-                                                      range_rows=range_rows, small_bytes=small_bytes).collect()}
+                                                      range_rows=range_rows).collect()}
         for g, vals in by.items():
             assert low[g].n == len(vals)
             assert [low[g].a, low[g].b, low[g].c] == [_lower(vals, p) for p in (0.25, 0.5, 0.75)]
@@ -51,9 +51,8 @@ def test_quantiles_match_numpy_on_both_paths(spark):
 
 def test_global_quantiles_small_cases(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "x double")
-    for small in (1 << 30, 0):
-        assert lower_quantiles(df, "x", [0.5], small_bytes=small).first()["q_0.5"] == 2.0
-        assert interpolated_quantiles(df, "x", [0.5], small_bytes=small).first()["q_0.5"] == 2.5
+    assert lower_quantiles(df, "x", [0.5]).first()["q_0.5"] == 2.0
+    assert interpolated_quantiles(df, "x", [0.5]).first()["q_0.5"] == 2.5
 
 
 def _merge_rows(spark):
@@ -97,14 +96,13 @@ def test_both_quantile_paths_agree_on_stored_tables(spark, sf_dir, duck):
     from tablemine.sources import tables as tb
     inc = spark.read.parquet(tb.table_path(sf_dir, tb.INCOME))
     cols = list(tb.INCOME_YEARS[:4])
-    fast = column_lower_medians(inc, cols)
-    wide = column_lower_medians(inc, cols, small_bytes=0)
-    split = column_lower_medians(inc, cols, range_rows=50, small_bytes=0)
+    wide = column_lower_medians(inc, cols)
+    split = column_lower_medians(inc, cols, range_rows=50)
     want = duck.execute("SELECT " + ", ".join(f"quantile_disc({c}, 0.5)" for c in cols) +
                         " FROM income_inequality").fetchall()[0]
-    assert [fast[c] for c in cols] == [wide[c] for c in cols] == [split[c] for c in cols] == list(want)
+    assert [wide[c] for c in cols] == [split[c] for c in cols] == list(want)
     by_country = {r.iso3: (r.n, r.m) for r in interpolated_quantiles(
-        inc, "income_ineq_2021", [0.5], ["iso3"], ["m"], range_rows=20, small_bytes=0).collect()}
+        inc, "income_ineq_2021", [0.5], ["iso3"], ["m"], range_rows=20).collect()}
     rows = duck.execute("SELECT iso3, count(income_ineq_2021), quantile_cont(income_ineq_2021, 0.5) FROM "
                         "income_inequality WHERE income_ineq_2021 IS NOT NULL GROUP BY iso3").fetchall()
     assert len(rows) == len(by_country)
@@ -115,7 +113,15 @@ def test_both_quantile_paths_agree_on_stored_tables(spark, sf_dir, duck):
 def test_infinite_values_keep_their_ranks(spark):
     vals = [float("-inf"), 1.0, 2.0, 3.0, 4.0, 5.0, float("inf"), float("inf")]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
-    for small, rr in ((1 << 30, 1_000_000), (0, 2)):
-        got = lower_quantiles(df, "x", [0.125, 0.5, 1.0], names=["a", "b", "c"], range_rows=rr,
-                              small_bytes=small).first()
+    for rr in (1_000_000, 2):
+        got = lower_quantiles(df, "x", [0.125, 0.5, 1.0], names=["a", "b", "c"], range_rows=rr).first()
         assert (got.n, got.a, got.b, got.c) == (8, float("-inf"), 3.0, float("inf"))
+
+
+def test_merge_of_keys_hot_on_either_side(spark):
+    # Made-up keys: many different rows left, many right, and many exact copies on both sides.
+    left = spark.createDataFrame([("L", i) for i in range(300)] + [("R", 1)] + [("C", 7)] * 90 + [("x", 0)], "k string, a int")
+    right = spark.createDataFrame([("R", i) for i in range(200)] + [("L", 1)] * 2 + [("C", 8)] * 70 + [("y", 0)], "k string, b int")
+    got = {r.k: (r.n, r.d) for r in outer_merge([left, right], "k", hot_rows=50).groupBy("k").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct("a", "b")).alias("d")).collect()}
+    assert got == {"L": (600, 300), "R": (200, 200), "C": (6300, 1), "x": (1, 1), "y": (1, 1)}
