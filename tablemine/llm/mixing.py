@@ -79,8 +79,9 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
     ends = (sources.join(slices, F.col("source").eqNullSafe(F.col("s")))
             .where((F.col("before") < F.col("extra")) & (F.col("before") + F.col("words") >= F.col("extra")))
             .select(F.col("s"), F.col("k").alias("last"), "before"))
-    plan = sources.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").select(
-        F.col("source").alias("s"), "source_size", "target", "passes", "extra", F.coalesce("last", F.lit(-1)).alias("last"), "before")
+    # Stored, the plan is dealt anew for the join with the documents, and Spark can split the rows of a large source.
+    plan = cut_lineage(sources.join(ends, F.col("source").eqNullSafe(F.col("s")), "left").select(
+        F.col("source").alias("s"), "source_size", "target", "passes", "extra", F.coalesce("last", F.lit(-1)).alias("last"), "before"))
     mixed = rows.join(plan, F.col("source").eqNullSafe(F.col("s")))
     inner = mixed.where("slice != last").withColumn("more", F.when(F.col("slice") < F.col("last"), F.col("size")).otherwise(0))
     order = Window.partitionBy("source").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, -1)

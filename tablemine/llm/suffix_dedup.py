@@ -232,7 +232,9 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     """
     pieces = stored(stretches(docs, length), "stretches")
     kinds = pieces.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "digest", "start", "n")).alias("one"))
-    equal = (pieces.join(kinds.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+    # ``n`` follows from the content; as a further join key it makes Spark deal the grouped side anew, and only then
+    # does it split the rows of a very frequent stretch over several tasks.
+    equal = (pieces.join(kinds.where("copies > 1").select("anchor", "content", "one.n"), ["anchor", "content", "n"])
              .select("id", "digest", "start", (F.col("start") + F.col("n") + (length - 1)).alias("stop")))
 
     # Different stretches with one anchor: fetch their texts and compare them in shards.
