@@ -39,11 +39,9 @@ def log1p_safe(c) -> Column:
 
 
 def round_half_up(c, digits: int = 2) -> Column:
-    """Round the stored double half away from zero: round(x * 10^d) / 10^d.
+    """Round half away from zero, from the shortest decimal that reads back as the double.
 
-    Scaling first makes the tie decision on the binary value actually stored
-    (0.575 is stored just below 0.575 and rounds to 0.57).
+    So 1.005 gives 1.01, though the stored double is slightly less.
     """
     col = F.col(c) if isinstance(c, str) else c
-    m = float(10 ** digits)
-    return F.round(col.cast("double") * F.lit(m), 0) / F.lit(m)
+    return F.round(col.cast("double"), digits)

@@ -177,10 +177,13 @@ def development_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
     return round_columns(tb.load(spark, data_dir, tb.HUMAN_DEVELOPMENT), 2)
 
 
+# The text of a double is its shortest decimal.
 ROUND_COLUMNS_SQL = """
-SELECT hdi_rank, area, round(hdi, 2) AS hdi, round(life_expectancy, 2) AS life_expectancy,
-       round(expected_years_education, 2) AS expected_years_education,
-       round(mean_years_education, 2) AS mean_years_education, gni_per_capita, gni_rank_minus_hdi_rank
+SELECT hdi_rank, area, round(hdi::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS hdi,
+       round(life_expectancy::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS life_expectancy,
+       round(expected_years_education::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS expected_years_education,
+       round(mean_years_education::VARCHAR::DECIMAL(38, 18), 2)::DOUBLE AS mean_years_education,
+       gni_per_capita, gni_rank_minus_hdi_rank
 FROM human_development
 """
 

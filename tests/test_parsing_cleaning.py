@@ -75,11 +75,10 @@ def test_row_means_and_rounding(spark):
     df = spark.createDataFrame([(1.0, 2.0, None), (1.0, 2.0, 3.0)], "a double, b double, c double")
     out = df.select(strict_mean(["a", "b", "c"]).alias("s"), skip_mean(["a", "b", "c"]).alias("k")).collect()
     assert out[0].s is None and out[0].k == 1.5 and out[1].s == 2.0 and out[1].k == 2.0
-    vals = spark.createDataFrame([(0.575,), (2.675,), (-1.005,), (1.125,)], "x double")
+    vals = spark.createDataFrame([(0.575,), (2.675,), (-1.005,), (1.125,), (0.285,), (1.004,)], "x double")
     got = [r[0] for r in vals.select(round_half_up("x", 2)).collect()]
-    # round(x * 100) / 100 on the stored doubles: 0.575 * 100 and -1.005 * 100 fall just
-    # short of the tie, 2.675 * 100 and 1.125 * 100 land on it and round away from zero.
-    assert got == [0.57, 2.68, -1.0, 1.13]
+    # Ties are those of the shortest decimal, whatever the stored double's exact value.
+    assert got == [0.58, 2.68, -1.01, 1.13, 0.29, 1.0]
 
 
 def test_row_operators_and_scalar_fill(spark):
