@@ -192,9 +192,11 @@ def density(df: DataFrame, col: str, points: int = 1000, reach_range: float = 0.
         (F.col("__d") / F.lit(n * h * SQRT_2PI)).alias("density"))
 
 
-def histogram_density(df: DataFrame, col: str) -> DataFrame:
+def histogram_density(df: DataFrame, col: str, widen: float = 0.0) -> DataFrame:
     """Histogram with the smaller of the Sturges and Freedman-Diaconis widths, plus the
-    KDE scaled to counts (n x width x density) at each bin centre."""
+    KDE scaled to counts (n x width x density) at each bin centre.
+
+    The one bin of a constant column reaches ``widen`` to each side."""
     base, stats = _group_stats(df, col, [])
     st = stats.first()
     n, s, lo, hi = st["__n"], st["__s"], st["__lo"], st["__hi"]
@@ -208,10 +210,11 @@ def histogram_density(df: DataFrame, col: str) -> DataFrame:
     fd = 2 * iqr * n ** (-1.0 / 3.0)
     width = sturges if iqr == 0 else min(sturges, fd)
     k = max(1, math.ceil((hi - lo) / width)) if width > 0 else 1
-    w = (hi - lo) / k if hi > lo else 0.0
-    counts = base.groupBy(
-        (F.least(F.floor((F.col("__v") - F.lit(lo)) / F.lit(w)).cast("int") + 1, F.lit(k)) if w > 0
-         else F.lit(1)).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
+    if widen:
+        lo, hi = _range(lo, hi, widen)
+    w = (hi - lo) / k
+    place = bin_index(F.col("__v"), lo, w, k) if w > 0 else F.lit(1)
+    counts = base.groupBy(place.alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     bins = spark.range(1, k + 1).select(F.col("id").cast("int").alias("bin"))
     hist = bins.join(counts, "bin", "left").select(
         "bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(w)).alias("lower"),
@@ -332,3 +335,42 @@ def facet_density(df: DataFrame, col: str, by: str, points: int = 200) -> DataFr
     bandwidths past the data."""
     rows = df.where(_valid(q(by).cast("double")) if dict(df.dtypes)[by] in ("double", "float") else q(by).isNotNull())
     return grouped_density(rows, col, [by], points, 3.0, "x_at")
+
+
+def binned_density(df: DataFrame, col: str, by: str, points: int, reach_bandwidths: float, bins: int = 10,
+                   x_name: str = "x_at") -> DataFrame:
+    """A density of ``col`` for each of ``bins`` equal ranges of ``by``, for grouping columns with many values.
+
+    Returns ``bin, point, lower, upper, n, <x_name>, density`` over rows with both values; a bin holds the values
+    of ``[lower, upper)``, the last one its upper end too.  A bin with fewer than two values or without spread
+    has only point 0, with a NULL density.  A constant ``by`` is widened by 0.5 on each side; without any rows
+    the edges are NULL as well.
+    """
+    rows, edges = binned_rows(df, col, by, bins)
+    curves = grouped_density(rows, col, ["bin"], points, reach_bandwidths, x_name)
+    sizes = rows.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
+    return edges.join(sizes, "bin", "left").join(curves, "bin", "left").select(
+        "bin", F.coalesce("point", F.lit(0)).alias("point"), "lower", "upper", F.coalesce("n", F.lit(0)).cast("long").alias("n"),
+        x_name, "density")
+
+
+def binned_rows(df: DataFrame, col: str, by: str, bins: int) -> tuple[DataFrame, DataFrame]:
+    """``(bin, col)`` for rows with both values, and the table ``(bin, lower, upper)`` of all bins."""
+    rows = df.select(q(col).cast("double").alias(col), q(by).cast("double").alias("__by")).where(_valid(F.col(col)) & _valid(F.col("__by")))
+    ends = rows.agg(F.min("__by"), F.max("__by")).first()
+    lo, hi = _range(*ends)
+    every = df.sparkSession.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    if lo is None:
+        nothing = F.lit(None).cast("double")
+        return rows.select(F.lit(1).alias("bin"), col), every.select("bin", nothing.alias("lower"), nothing.alias("upper"))
+    width = (hi - lo) / bins
+    return (rows.select(bin_index(F.col("__by"), lo, width, bins).alias("bin"), col),
+            every.select("bin", (F.lit(lo) + (F.col("bin") - 1) * F.lit(width)).alias("lower"),
+                         (F.lit(lo) + F.col("bin") * F.lit(width)).alias("upper")))
+
+
+def binned_violins(df: DataFrame, col: str, by: str, bins: int = 10, points: int = 100) -> DataFrame:
+    """``binned_density`` reaching two bandwidths past the data, with each bin's interpolated quartiles."""
+    rows, _ = binned_rows(df, col, by, bins)
+    quartiles = interpolated_quantiles(rows, col, [0.25, 0.5, 0.75], ["bin"], ["q1", "median", "q3"]).drop("n")
+    return binned_density(df, col, by, points, 2.0, bins, "y_at").join(quartiles, "bin", "left")

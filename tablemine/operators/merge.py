@@ -58,7 +58,7 @@ def _salted(df: DataFrame, key: str, listed: list, spread_listed: bool, salts: i
     return df.withColumn("__salt", F.explode(buckets))
 
 
-def _repeated(df: DataFrame, times) -> DataFrame:
+def repeat_rows(df: DataFrame, times) -> DataFrame:
     """Each row ``times`` times, in blocks, so no array grows with the number of copies."""
     block = F.lit(COPY_BLOCK).cast("long")
     blocks = df.withColumn("__left", times).withColumn("__at", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__left") - 1, block)))
@@ -109,7 +109,7 @@ def full_outer_join(a: DataFrame, b: DataFrame, on: str, hot: dict | None = None
         hb = _salted(_collapse(lb.where(F.col("__kb").isin(both))), "__kb", left_larger, False, salts)
         pairs = ha.withColumnRenamed("__m", "__ma").join(
             hb.withColumnRenamed("__m", "__mb"), (F.col("__ka") == F.col("__kb")) & (ha["__salt"] == hb["__salt"]), "inner")
-        parts.append(_repeated(pairs, F.col("__ma") * F.col("__mb")).select(*cols))
+        parts.append(repeat_rows(pairs, F.col("__ma") * F.col("__mb")).select(*cols))
     joined = parts[0]
     for p in parts[1:]:
         joined = joined.unionByName(p)

@@ -70,6 +70,16 @@ def deprivation_histogram_density(spark: SparkSession, data_dir: str) -> DataFra
     return dist.histogram_density(tb.load(spark, data_dir, tb.POVERTY), "education_deprivation")
 
 
+def deprivation_violins_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violins of education deprivation over ten ranges of the poverty index."""
+    return dist.binned_violins(tb.load(spark, data_dir, tb.POVERTY), "education_deprivation", "mpi_hdro")
+
+
+def poverty_ridgeline_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridgeline of the poverty index over ten ranges of education deprivation."""
+    return dist.binned_density(tb.load(spark, data_dir, tb.POVERTY), "mpi_hdro", "education_deprivation", 200, 3.0)
+
+
 HISTOGRAM_DENSITY_SQL = f"""
 WITH v AS (SELECT education_deprivation AS x FROM poverty_index WHERE {_valid_sql('education_deprivation')}),
 s AS (SELECT count(*) AS n, stddev_samp(x) AS sd, min(x) AS lo, max(x) AS hi,
@@ -257,12 +267,11 @@ def explore_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     sc = dist.scatter_grid(pov, "mpi_hdro", SCATTER_YS, 50)
     parts.append(_chart(sc.withColumn("series", F.col("y_column")), "scatter", tb.POVERTY, "series",
                         key_a="bin_x", key_b="bin_y", x="mean_x", value="count"))
-    vi = dist.grouped_density(pov.where(dist._valid(F.col("mpi_hdro"))), "education_deprivation",
-                              ["mpi_hdro"], 100, 2.0, "y_at")
-    parts.append(_chart(vi, "violin", tb.POVERTY, "education_deprivation", key_a="mpi_hdro", pos="point",
+    # One curve for each range of the grouping column, so the table stays bounded however many values that has.
+    vi = dist.binned_density(pov, "education_deprivation", "mpi_hdro", 100, 2.0, x_name="y_at")
+    parts.append(_chart(vi, "violin", tb.POVERTY, "education_deprivation", key_a="lower", key_b="upper", pos="point",
                         x="y_at", value="density"))
-    rl = dist.grouped_density(pov.where(dist._valid(F.col("education_deprivation"))), "mpi_hdro",
-                              ["education_deprivation"], 200, 3.0, "x_at")
-    parts.append(_chart(rl, "ridgeline", tb.POVERTY, "mpi_hdro", key_a="education_deprivation", pos="point",
+    rl = dist.binned_density(pov, "mpi_hdro", "education_deprivation", 200, 3.0)
+    parts.append(_chart(rl, "ridgeline", tb.POVERTY, "mpi_hdro", key_a="lower", key_b="upper", pos="point",
                         x="x_at", value="density"))
     return reduce(lambda a, b: a.unionByName(b), parts)

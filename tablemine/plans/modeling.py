@@ -16,8 +16,9 @@ from tablemine.operators import regression as rg
 from tablemine.operators import tuning as tn
 from tablemine.operators.split import assign_folds, hash_unit, train_test_split
 from tablemine.plans import sqltext as sq
-from tablemine.plans.preparation import prepared_dataset
+from tablemine.plans.preparation import prepare_merged, prepared_dataset
 from tablemine.session import cut_lineage
+from tablemine.sources import tables as tb
 
 # The seven model predictors, in order, and the target.
 MODEL_FEATURES = ["gii_rank", "gii", "sec_edu_female", "health_deprivation", "living_standards",
@@ -28,15 +29,15 @@ CHOSEN_ALPHA = 0.01438449888287663
 TEST_KEY = tn.TEST_KEY
 
 
-def model_set_from(prepared: DataFrame) -> DataFrame:
-    """``(area, features, label)``: the seven model features and the target per prepared
-    row; rows missing the label or any feature are left out.  The target's logarithm
+def model_set_from(prepared: DataFrame, keep=()) -> DataFrame:
+    """``(area, features, label)`` and the columns to ``keep``: the seven model features and the target
+    per prepared row; rows missing the label or any feature are left out.  The target's logarithm
     or any other label-derived column never enters ``features``."""
     feats = []
     for c in MODEL_FEATURES:
         col = F.col(c)
         feats.append((parse_decimal(col) if dict(prepared.dtypes)[c] == "string" else col).cast("double"))
-    out = prepared.select("area", F.array(*feats).alias("features"), F.col(LABEL).cast("double").alias("label"))
+    out = prepared.select("area", F.array(*feats).alias("features"), F.col(LABEL).cast("double").alias("label"), *keep)
     complete = F.col("label").isNotNull()
     for i in range(len(MODEL_FEATURES)):
         complete = complete & F.col("features").getItem(i).isNotNull()
@@ -130,6 +131,24 @@ def poly_ridge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test_predictions(ms, f, fit, 2)
 
 
+def estimate_missing_poverty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national poverty share of surveyed areas that lack it, estimated by the chosen model.
+
+    The model is fitted on all rows whose share was surveyed; shares filled with the median never enter the fit.
+    ``median_fill`` is the median that the prepared dataset holds instead.
+    """
+    poverty = tb.load(spark, data_dir, tb.POVERTY)
+    surveyed = poverty.withColumn("surveyed", parse_decimal(LABEL))
+    prepared = prepare_merged(tb.load(spark, data_dir, tb.GENDER), tb.load(spark, data_dir, tb.INCOME), surveyed, keep=("surveyed",))
+    rows = cut_lineage(model_set_from(prepared, keep=("surveyed",)))
+    f = rg.compute_factors(rows.where("surveyed IS NOT NULL"), "features", len(MODEL_FEATURES), 2, "surveyed", F.lit(0))
+    terms = rg.degree_subset(f.terms, 2)
+    # Without any surveyed share there is nothing to estimate from.
+    estimate = (rg.prediction_column("features", f.terms, rg.fit_ridge(f, [0], terms, CHOSEN_ALPHA), terms) if f.count([0])
+                else F.lit(None).cast("double"))
+    return rows.where("surveyed IS NULL").select("area", estimate.alias("estimate"), F.col("label").alias("median_fill"))
+
+
 def linear_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows scored with the least-squares model fitted on the training rows."""
     ms = model_set(spark, data_dir)

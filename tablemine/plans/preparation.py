@@ -51,9 +51,12 @@ def _stage(df: DataFrame, out_dir: str | None, name: str, mode: str) -> DataFram
 
 
 def prepare_merged(gender: DataFrame, income: DataFrame, poverty: DataFrame,
-                   out_dir: str | None = None, mode: str = "overwrite") -> DataFrame:
-    """Flagship preparation; with ``out_dir`` every stage is written and re-read."""
-    pov = parsed_poverty_measures(poverty).select(*POVERTY_EXTRACT)
+                   out_dir: str | None = None, mode: str = "overwrite", keep=()) -> DataFrame:
+    """Flagship preparation; with ``out_dir`` every stage is written and re-read.
+
+    ``keep`` names further columns of ``poverty`` to carry along.
+    """
+    pov = parsed_poverty_measures(poverty).select(*POVERTY_EXTRACT, *keep)
     pov = impute_median(pov, tb.POVERTY_MEASURES)
     pov = _stage(pov, out_dir, "poverty_extract", mode)
     merged = _stage(outer_merge([gender, income, pov], "area"), out_dir, "merged", mode)

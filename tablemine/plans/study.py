@@ -18,6 +18,7 @@ from tablemine.operators import evaluate as ev
 from tablemine.operators import regression as rg
 from tablemine.operators import tuning as tn
 from tablemine.operators.clean import cast_numeric, impute_median
+from tablemine.operators.distribution import BOX_FIELDS, histogram_density
 from tablemine.operators.features import f_scores, indicator_columns
 from tablemine.operators.nonlinear import fit_forest, fit_mlp, fit_svr, forest_predict
 from tablemine.operators.quantile import column_lower_medians
@@ -165,23 +166,43 @@ def tuned_test_errors(spark: SparkSession, data_dir: str) -> DataFrame:
                        *[F.col("features").getItem(MODEL_FEATURES.index(c)).alias(c) for c in DIAGNOSED])
 
 
+def error_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histogram of the chosen model's hold-out errors with automatic bins and a density curve."""
+    return histogram_density(cut_lineage(tuned_test_errors(spark, data_dir)), "residual", widen=0.5)
+
+
+def error_at_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and spread of the hold-out errors where each diagnosed feature has its median value."""
+    at = ev.residual_at_median(cut_lineage(tuned_test_errors(spark, data_dir)), DIAGNOSED)
+    return at.withColumn("is_empty", F.col("n") == 0)
+
+
+# Ranges that a diagnosed feature is cut into for the error boxes.
+BOX_BINS = 20
+
+
+def _cells(df: DataFrame, section: str, feature, key, names) -> DataFrame:
+    """``(section, feature, key, item, value)``: one row for each of the named numbers."""
+    items = F.array(*[F.struct(F.lit(c).alias("item"), F.col(c).cast("double").alias("value")) for c in names])
+    return df.select(F.lit(section).alias("section"), feature.cast("string").alias("feature"), key.cast("string").alias("key"), F.inline(items))
+
+
 def residual_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error summary, 50-bin error histogram, error boxes per feature value and errors at each
-    feature's median, as ``(section, feature, key, value)`` rows; also writes the text report."""
+    """The chosen model's hold-out errors as ``(section, feature, key, item, value)`` rows; also writes the text report.
+
+    Sections: ``summary`` (key: the statistic), ``histogram`` (50 bins; key: the bin), ``density`` (automatic bins with
+    a density curve), ``box`` (errors over ranges of each feature; key: the lower end) and ``at_median``.
+    """
     errors = cut_lineage(tuned_test_errors(spark, data_dir))
     stats = ev.error_statistics(errors)
     write_text_report(stats, session.job_path(spark, "residual_diagnostics", data_dir) + "/report",
                       "Residual Error Report", mode="overwrite", order=ev.REPORT_ORDER)
-    parts = [stats.select(F.lit("summary").alias("section"), F.lit(None).cast("string").alias("feature"),
-                          F.col("statistic").alias("key"), F.col("value"))]
-    hist = ev.error_histogram(errors, "residual", 50)
-    parts.append(hist.select(F.lit("histogram").alias("section"), F.lit(None).cast("string").alias("feature"),
-                             F.format_string("%d", "bin").alias("key"), F.col("count").cast("double").alias("value")))
-    boxes = ev.errors_by_feature_value(errors, DIAGNOSED)
-    parts.append(boxes.select(F.lit("box").alias("section"), "feature",
-                              F.format_string("%s", F.col("value")).alias("key"),
-                              F.col("median").alias("value")))
-    at = ev.residual_at_median(errors, DIAGNOSED)
-    parts.append(at.select(F.lit("at_median").alias("section"), "feature", F.format_string("%d", "n").alias("key"),
-                           F.col("mean_error").alias("value")))
+    none = F.lit(None)
+    parts = [
+        _cells(stats, "summary", none, F.col("statistic"), ["value"]),
+        _cells(ev.error_histogram(errors, "residual", 50), "histogram", none, F.col("bin"), ["lower", "upper", "count"]),
+        _cells(histogram_density(errors, "residual", widen=0.5), "density", none, F.col("bin"), ["lower", "upper", "count", "kde"]),
+        _cells(ev.errors_by_feature_value(errors, DIAGNOSED, bins=BOX_BINS), "box", F.col("feature"), F.col("value"), BOX_FIELDS),
+        _cells(ev.residual_at_median(errors, DIAGNOSED), "at_median", F.col("feature"), none, ["median", "n", "mean_error", "std_error"]),
+    ]
     return reduce(lambda a, b: a.unionByName(b), parts)

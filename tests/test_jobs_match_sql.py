@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from tablemine.plans import (cleaning as C, exploration as X, modeling as M, preparation as P,
+from tablemine.plans import (areas as A, cleaning as C, exploration as X, modeling as M, preparation as P,
                              profiling as PR, selection as SE, series_jobs as S)
 from tablemine.streaming import latest_series as L
 
@@ -69,6 +69,13 @@ CASES = [
     (SE.poverty_f_scores, SE.F_SCORES_SQL),
     (SE.poverty_k_best, SE.SELECT_K_BEST_SQL),
     (P.indicator_extracts, P.WRITE_INDICATOR_EXTRACTS_SQL),
+    (A.area_master, A.AREA_MASTER_SQL),
+    (A.merge_all_indicators, A.MERGED_AREAS_SQL),
+    (A.poverty_rollup, A.POVERTY_ROLLUP_SQL),
+    (A.quarantine_bad_rows, A.QUARANTINE_SQL),
+    (A.rank_development, A.RANK_DEVELOPMENT_SQL),
+    (S.series_history, S.SERIES_HISTORY_SQL),
+    (S.inequality_panel, S.INEQUALITY_PANEL_SQL),
 ]
 
 

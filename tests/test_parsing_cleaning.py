@@ -98,3 +98,15 @@ def test_impute_with_rank_tolerance(spark):
     vals = [r.x for r in clean.impute_median(df, ["x"], rel_error=0.25).collect()]
     (fill,) = [v for v in set(vals) if vals.count(v) == 2]
     assert len(vals) == 101 and 25 <= fill <= 75
+
+
+def test_every_row_lands_in_clean_or_quarantine(spark, tmp_path):
+    from tablemine.plans.areas import split_rows
+    # Made up for this test: good, repeated, unparsable, out of range, unknown and empty rows.
+    rows = [("A", "12.5"), ("A", "12.5"), ("A", "12.5"), ("A", ".."), ("B", "many"), ("B", "many"), ("C", "50"), ("A", "-3"), (None, None)]
+    df = spark.createDataFrame(rows, "area string, below_national_line string")
+    clean, bad = split_rows(df, spark.createDataFrame([("A",), ("B",)], "area string"), str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == [("A", ".."), ("A", "12.5"), (None, None)]
+    got = sorted((r["area"], r["below_national_line"], ",".join(r["reasons"])) for r in bad.collect())
+    assert got == [("A", "-3", "not_a_percentage"), ("A", "12.5", "repeat"), ("A", "12.5", "repeat"), ("B", "many", "not_a_number"),
+                   ("B", "many", "not_a_number,repeat"), ("C", "50", "unknown_area")]
