@@ -84,16 +84,16 @@ def f_scores(df: DataFrame, candidates, label: str) -> DataFrame:
     Per candidate, over rows where both are present: n, Pearson r and
     F = (n - 2) r^2 / (1 - r^2); F is 0 for a candidate constant there and NULL
     for a perfect fit or n < 3.  rank orders by r^2 descending, ties by name,
-    NULL r last.  Every row emits one ``(candidate, x, y)`` row per candidate
-    into a narrow grouped aggregate of stable co-moments (one row per candidate
-    per task after partial aggregation, and small generated code however many
-    candidates there are).  The ranking window runs over one row per candidate.
+    NULL r last.  Every candidate has a row, also if there are no rows to score.
+    The ranking window runs over one row per candidate.
     """
     candidates = list(candidates)
     y = q(label).cast("double")
     pairs = F.array(*[F.struct(F.lit(i).alias("i"), q(c).cast("double").alias("x"), y.alias("y"))
                       for i, c in enumerate(candidates)])
-    long = spread(df.select(F.inline(pairs)))
+    # One row without values per candidate, so each has a result even if the table is empty.
+    every = df.sparkSession.range(len(candidates)).select(F.col("id").cast("int").alias("i"))
+    long = spread(df.select(F.inline(pairs))).unionByName(every, allowMissingColumns=True)
     mom = long.groupBy("i").agg(F.regr_count("y", "x").alias("n"), F.regr_sxy("y", "x").alias("sxy"),
                                 F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"))
     n, sxx, syy, sxy = F.col("n"), F.col("sxx"), F.col("syy"), F.col("sxy")

@@ -186,9 +186,11 @@ def column_stats(df: DataFrame, cols=None) -> DataFrame:
         text = c if isinstance(f.dataType, T.StringType) else F.lit(None).cast("string")
         cells.append(F.struct(F.lit(i).alias("i"), c.isNotNull().alias("nn"),
                               is_missing(c, types[f.name]).alias("miss"), num.alias("v"), text.alias("t")))
-    long = spread(df).select(F.inline(F.array(*cells)))
+    # One row without values per column, so each has a result even if the table is empty.
+    every = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("i"))
+    long = spread(df).select(F.inline(F.array(*cells))).unionByName(every, allowMissingColumns=True)
     per = long.groupBy("i").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if("nn").alias("non_null"), F.count_if("miss").alias("missing"),
+        F.count("nn").alias("n_rows"), F.count_if("nn").alias("non_null"), F.count_if("miss").alias("missing"),
         F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"),
         F.max("v").alias("max"), F.min("t").alias("min_text"), F.max("t").alias("max_text"))
     names = F.array(*[F.lit(f.name) for f in fields])

@@ -153,7 +153,9 @@ def approx_quantiles(df: DataFrame, cols, p: float = 0.5, rel_error: float = 0.2
     accuracy = max(1, int(math.ceil(1.0 / rel_error))) * 4
     long = unpivot_values(df, cols)
     valid = F.col("value").isNotNull() & ~F.isnan("value")
-    return (long.groupBy("column_name")
+    # One row without a value per column, so each has a result even if the table is empty.
+    names = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return (long.unionByName(names, allowMissingColumns=True).groupBy("column_name")
             .agg(F.count_if(valid).alias("n"),
                  F.percentile_approx(F.when(valid, F.col("value")), float(p), accuracy).alias("value"))
             .select("column_name", F.lit(float(p)).alias("p"), "n", "value"))
@@ -171,5 +173,6 @@ def quantiles(df: DataFrame, cols, probs, rel_error: float = 0.0) -> DataFrame:
         return out
     names = [f"__q{i}" for i in range(len(probs))]
     q = lower_quantiles(unpivot_values(df, cols), "value", probs, ["column_name"], names)
-    return q.select("column_name", F.inline(F.array(*[
+    every = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias("column_name"))
+    return every.join(q, "column_name", "left").select("column_name", F.inline(F.array(*[
         F.struct(F.lit(p).alias("p"), F.col(n).alias("value")) for p, n in zip(probs, names)])))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tablemine import session
 from tablemine.functions.parse import DECIMAL_PATTERN, GROUPED_PATTERN, parse_decimal, parse_grouped, strip_space
 from tablemine.operators.merge import repeat_rows
-from tablemine.operators.quantile import cumulative_counts
+from tablemine.operators.quantile import cumulative_counts, unpivot_values
 from tablemine.plans import sqltext as sq
 from tablemine.sources import tables as tb
 from tablemine.sources.files import stage_table
@@ -250,13 +250,12 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for name in (tb.POVERTY, tb.GENDER):
         clean, bad = split_rows(tb.load(spark, data_dir, name), areas, f"{out}/{name}")
-        rules = F.array(*[F.lit(r) for r in (*ROW_RULES, REPEAT)])
-        counts = bad.agg(*[F.count_if(F.array_contains("reasons", r)).alias(r) for r in (*ROW_RULES, REPEAT)])
-        failed = counts.select(F.inline(F.arrays_zip(rules.alias("rule"), F.array(*ROW_RULES, REPEAT).alias("n_failed"))))
-        n_clean = clean.agg(F.count(F.lit(1)).alias("n_clean"))
-        # Both sides are results of a handful of rows; the key only serves to bring them together.
-        reports.append(failed.toDF("rule", "n_failed").withColumn("table_name", F.lit(name)).join(
-            n_clean.withColumn("table_name", F.lit(name)), "table_name").select("table_name", "rule", "n_failed", "n_clean"))
+        outcome = clean.select(F.array().cast("array<string>").alias("reasons")).unionByName(bad.select("reasons"))
+        counts = outcome.agg(F.count_if(F.size("reasons") == 0).alias("n_clean"),
+                             *[F.count_if(F.array_contains("reasons", r)).alias(r) for r in (*ROW_RULES, REPEAT)])
+        reports.append(counts.select(F.lit(name).alias("table_name"), "n_clean", F.inline(F.array(*[
+            F.struct(F.lit(r).alias("rule"), F.col(r).alias("n_failed")) for r in (*ROW_RULES, REPEAT)])))
+            .select("table_name", "rule", "n_failed", "n_clean"))
     return _union(reports)
 
 
@@ -286,22 +285,18 @@ QUARANTINE_SQL = _quarantine_sql()
 
 # ---------------------------------------------------------------- league tables
 
-def _positions(areas: DataFrame, value: str) -> DataFrame:
-    """For each different ``value``: 1 + the number of rows with a greater one.
+def rank_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions of all areas by human development and by income per head, and their difference.
 
-    Positions are read off running counts of the values, so no task sorts the whole table.
+    Positions are read off running counts of the different values, so no task sorts the whole table.
     """
-    return cumulative_counts(areas, value).select(F.col("__v").alias(f"__{value}"),
-                                                  (F.col("__n") - F.col("__cum") + 1).alias(f"{value}_position"))
-
-
-def rank_development(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positions of all areas by human development and by income per head, and their difference."""
     rows = tb.load(spark, data_dir, tb.HUMAN_DEVELOPMENT).select("area", "hdi", parse_grouped("gni_per_capita").alias("gni"))
-    areas = session.cut_lineage(rows.groupBy("area").agg(F.max(F.struct("hdi", "gni")).alias("row")).select("area", "row.*"))
-    ranked = areas
-    for value in ("hdi", "gni"):
-        ranked = ranked.join(_positions(areas, value), F.col(value) == F.col(f"__{value}"), "left")
+    ranked = session.cut_lineage(rows.groupBy("area").agg(F.max(F.struct("hdi", "gni")).alias("row")).select("area", "row.*"))
+    counts = session.cut_lineage(cumulative_counts(unpivot_values(ranked, ["hdi", "gni"], "measure"), "value", ["measure"]))
+    for measure in ("hdi", "gni"):
+        places = counts.where(F.col("measure") == measure).select(
+            F.col("__v").alias(f"__{measure}"), (F.col("__n") - F.col("__cum") + 1).alias(f"{measure}_position"))
+        ranked = ranked.join(places, F.col(measure) == F.col(f"__{measure}"), "left")
     return ranked.select("area", "hdi", "gni", "hdi_position", "gni_position",
                          (F.col("gni_position") - F.col("hdi_position")).alias("gni_minus_hdi"))
 

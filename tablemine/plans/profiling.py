@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tablemine.operators import profile as pr
 from tablemine.operators.correlation import corr_pairs, corr_square
-from tablemine.operators.quantile import approx_quantiles, lower_quantiles, unpivot_values
+from tablemine.operators.quantile import approx_quantiles, lower_quantiles, quantiles
 from tablemine.plans import sqltext as sq
 from tablemine.plans.cleaning import POVERTY_DOUBLES
 from tablemine.plans.preparation import prepared_dataset
@@ -198,16 +198,7 @@ COLUMN_VARIANCE_SQL = " UNION ALL ".join(
 
 def development_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact observed-value quartiles and median of the human development indicators."""
-    hd = tb.load(spark, data_dir, tb.HUMAN_DEVELOPMENT)
-    long = unpivot_values(hd, HD_INDICATORS)
-    probs = [0.25, 0.5, 0.75]
-    qs = lower_quantiles(long, "value", probs, ["column_name"], ["q25", "q50", "q75"])
-    names = F.array(*[F.lit(c) for c in HD_INDICATORS])
-    every = hd.limit(1).select(F.explode(names).alias("column_name"))
-    joined = every.join(qs, "column_name", "left")
-    return joined.select("column_name", F.inline(F.array(
-        *[F.struct(F.lit(p).alias("p"), F.col(n).alias("value"))
-          for p, n in zip(probs, ["q25", "q50", "q75"])])))
+    return quantiles(tb.load(spark, data_dir, tb.HUMAN_DEVELOPMENT), HD_INDICATORS, [0.25, 0.5, 0.75])
 
 
 QUANTILES_EXACT_SQL = " UNION ALL ".join(
@@ -228,8 +219,7 @@ def country_income_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"), F.count_distinct("area_code").alias("n_areas"),
         F.count("income_ineq_2021").alias("n_2021"), F.avg("income_ineq_2021").alias("mean_2021"))
     med = lower_quantiles(inc, "income_ineq_2021", [0.5], ["iso3"], ["median_2021"]).drop("n")
-    # country_codes is a fixed reference table (about 140 rows), so it is broadcast.
-    out = counts.join(med, "iso3", "left").join(F.broadcast(codes), "iso3", "left")
+    out = counts.join(med, "iso3", "left").join(codes, "iso3", "left")
     return out.select("iso3", "country", "n_rows", "n_areas", "n_2021", "mean_2021", "median_2021")
 
 

@@ -57,3 +57,37 @@ def test_job_folder_is_found_by_the_next_application(tmp_path):
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     run = lambda: subprocess.run([sys.executable, "-c", code], cwd=root, capture_output=True, text=True, check=True).stdout.split("FOLDER ")[1]
     assert run() == run()
+
+
+def test_every_name_has_a_row_on_an_empty_table(spark):
+    from tablemine.operators.correlation import corr_pairs, corr_square
+    from tablemine.operators.features import f_scores
+    from tablemine.operators.profile import describe, profile_table
+    from tablemine.operators.quantile import approx_quantiles, quantiles
+    none = spark.createDataFrame([], "a double, b double, t string")
+    assert [tuple(r) for r in describe(none).orderBy("column_name").collect()] == [(c, 0, *[None] * 6) for c in "abt"]
+    assert {(r["column_name"], r["n_rows"], r["dup_rows"], r["missing"]) for r in profile_table(none, "none").collect()} == {(c, 0, 0, 0) for c in "abt"}
+    assert sorted(tuple(r) for r in corr_pairs(none, ["a", "b"]).collect()) == [(x, y, 0, None) for x in "ab" for y in "ab"]
+    assert corr_square(none, ["a", "b"]).count() == 2
+    assert sorted((r["feature"], r["n"], r["f_score"]) for r in f_scores(none, ["a"], "b").collect()) == [("a", 0, None)]
+    assert sorted(map(tuple, quantiles(none, ["a", "b"], [0.5]).collect())) == [("a", 0.5, None), ("b", 0.5, None)]
+    assert sorted((r["column_name"], r["n"]) for r in approx_quantiles(none, ["a", "b"]).collect()) == [("a", 0), ("b", 0)]
+
+
+def test_correlations_of_far_gappy_and_constant_columns(spark):
+    from tablemine.operators.correlation import corr_pairs
+    source = np.random.default_rng(3)
+    x = source.normal(size=(4000, 4)) + [1e7, 0, -5, 0]
+    x[:, 1] += x[:, 0] - 1e7
+    x[:, 3] = 0.1
+    gaps = source.random(x.shape) < 0.2
+    rows = [tuple(None if g else float(v) for v, g in zip(r, gap)) for r, gap in zip(x, gaps)]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").repartition(13)
+    for r in corr_pairs(df, list("abcd")).collect():
+        i, j = "abcd".index(r["col_a"]), "abcd".index(r["col_b"])
+        both = ~gaps[:, i] & ~gaps[:, j]
+        assert r["n"] == both.sum()
+        if 3 in (i, j):
+            assert r["r"] is None
+        else:
+            assert abs(r["r"] - np.corrcoef(x[both, i], x[both, j])[0, 1]) < 1e-9
