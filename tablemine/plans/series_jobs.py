@@ -1,10 +1,9 @@
 """Jobs over ordered and versioned series: positions for line charts and the
 current version of each income series.
 
-The current-version job keeps a keyed table under the shared folder: every run
-writes a new snapshot holding the distinct versions seen so far, and the
-current row per key is the latest publication among them.  A rerun with the
-same input yields the same rows.
+The current-version job keeps the distinct versions seen so far in a keyed table
+under the shared folder; the current row per key is the latest publication among
+them.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from tablemine.operators.series import indexed_series, latest_version
 from tablemine.plans import sqltext as sq
 from tablemine.plans.cleaning import POVERTY_COLS
 from tablemine.sources import tables as tb
+from tablemine.sources.keyed_store import next_batch, read_store, upsert
 
 SERIES = ["mpi_hdro", "intensity_of_deprivation", "education_deprivation"]
 
@@ -43,47 +43,14 @@ def current_income_series(income: DataFrame) -> DataFrame:
     return latest_version(income, "area_code", revision_order(income))
 
 
-def _snapshots(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("snapshot_") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name.split("_")[1]))
-    return sorted(out)
-
-
-def upsert_versions(spark: SparkSession, root: str, updates: DataFrame, snapshot_id: int | None = None) -> DataFrame:
-    """Merge ``updates`` into the keyed version store at ``root`` and return the current rows.
+def latest_income_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the income table into its keyed table of versions and return the current row of each code.
 
-    The store holds the distinct versions seen so far; a new snapshot is
-    written per call (or per ``snapshot_id``, so replaying a batch rewrites the
-    same snapshot) and older snapshots stay readable.
+    A rerun over the same input finds all of its versions there and writes nothing.
     """
-    ids = _snapshots(spark, root)
-    prior = [i for i in ids if snapshot_id is None or i < snapshot_id]
-    versions = updates
-    if prior:
-        versions = spark.read.schema(updates.schema).parquet(f"{root}/snapshot_{prior[-1]}").unionByName(updates)
-    nxt = snapshot_id if snapshot_id is not None else (ids[-1] + 1 if ids else 0)
-    versions.dropDuplicates().write.mode("overwrite").parquet(f"{root}/snapshot_{nxt}")
-    stored = spark.read.schema(updates.schema).parquet(f"{root}/snapshot_{nxt}")
-    return current_income_series(stored)
-
-
-def store_for(spark: SparkSession, name: str, data_dir: str) -> str:
-    return session.job_path(spark, name, data_dir)
-
-
-def latest_income_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the income table into its keyed current table and return the current rows."""
-    inc = tb.load(spark, data_dir, tb.INCOME)
-    return upsert_versions(spark, store_for(spark, "latest_series_version", data_dir), inc)
+    income, store = tb.load(spark, data_dir, tb.INCOME), session.job_path(spark, "latest_series_version", data_dir)
+    upsert(store, income, "area_code", next_batch(spark, store), lambda rows: rows.dropDuplicates())
+    return current_income_series(read_store(spark, store, income.schema))
 
 
 LATEST_SERIES_VERSION_SQL = (

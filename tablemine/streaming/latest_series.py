@@ -1,8 +1,8 @@
 """The income series read as a stream of publications, kept current per area code.
 
 A file-source stream feeds ``foreachBatch``; each micro-batch is merged into
-the keyed current table with the batch id as snapshot id, so a batch replayed
-after a failure rewrites the same snapshot instead of adding a second one.  The
+the keyed current table under its batch id, so a batch replayed after a failure
+rewrites its own output instead of adding to it.  The
 stream's checkpoint holds the source offsets, so a restart after a stop neither
 loses nor repeats a publication.
 
@@ -18,15 +18,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablemine.operators.series import latest_version
-from tablemine.plans.series_jobs import LATEST_SERIES_VERSION_SQL, _snapshots, revision_order, store_for
+from tablemine.plans.series_jobs import LATEST_SERIES_VERSION_SQL, revision_order
+from tablemine.session import job_path
 from tablemine.sources import tables as tb
+from tablemine.sources.keyed_store import read_store, upsert
 
 OUTPUT_COLS = ["area_code", "published_at", "area", "iso3", *tb.INCOME_YEARS]
 
 
+def current_rows(rows: DataFrame) -> DataFrame:
+    """The latest publication per area code, with the columns of ``rows``."""
+    return latest_version(rows, "area_code", revision_order(rows), count_name=None).select(*rows.columns)
+
+
 def run_latest_series_stream(spark: SparkSession, source_path: str, store: str, checkpoint: str,
-                             files_per_batch: int = 1) -> None:
-    """Consume every publication available at ``source_path`` and stop (restartable)."""
+                             files_per_batch: int | None = None) -> None:
+    """Consume every publication available at ``source_path`` and stop (restartable).
+
+    All files that wait form one batch, unless ``files_per_batch`` says otherwise.
+    """
     schema = spark.read.parquet(source_path).schema
     # A stream source watches a folder; a single stored file is watched through a
     # glob that matches only that file.
@@ -35,38 +45,25 @@ def run_latest_series_stream(spark: SparkSession, source_path: str, store: str,
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     is_glob = any(ch in source_path for ch in "*?[{")
     watched = source_path if is_glob or fs.getFileStatus(path).isDirectory() else source_path.rstrip("/") + "*"
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(watched))
+    reader = spark.readStream.schema(schema)
+    stream = (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(watched)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_current(batch.sparkSession, store, batch, batch_id)
+        upsert(store, batch, "area_code", batch_id, current_rows)
 
     q = (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
 
-def upsert_current(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> None:
-    """Replace a key's row only by a later publication; write snapshot ``batch_id``."""
-    prior = [i for i in _snapshots(spark, store) if i < batch_id]
-    rows = batch
-    if prior:
-        rows = spark.read.schema(batch.schema).parquet(f"{store}/snapshot_{prior[-1]}").unionByName(batch)
-    current = latest_version(rows, "area_code", revision_order(rows), count_name=None)
-    current.select(*batch.columns).write.mode("overwrite").parquet(f"{store}/snapshot_{batch_id}")
-
-
 def current_from_store(spark: SparkSession, store: str, schema) -> DataFrame:
-    ids = _snapshots(spark, store)
-    if not ids:
-        return spark.createDataFrame([], schema).select(*OUTPUT_COLS)
-    return spark.read.schema(schema).parquet(f"{store}/snapshot_{ids[-1]}").select(*OUTPUT_COLS)
+    return read_store(spark, store, schema).select(*OUTPUT_COLS)
 
 
 def streamed_latest_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the income table into the keyed current table and return its rows."""
     src = tb.table_path(data_dir, tb.INCOME)
-    root = store_for(spark, "stream_latest_series", data_dir)
+    root = job_path(spark, "stream_latest_series", data_dir)
     run_latest_series_stream(spark, src, f"{root}/store", f"{root}/checkpoint")
     return current_from_store(spark, f"{root}/store", spark.read.parquet(src).schema)
 

@@ -72,3 +72,18 @@ def test_stream_restart_neither_loses_nor_repeats(spark, small_dir):
     got = current_from_store(spark, f"{d}/store", income.schema)
     want = current_income_series(income).select(*OUTPUT_COLS)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    from tablemine.sources.keyed_store import next_batch, read_store, upsert
+    store = str(tmp_path / "store")
+    rows = lambda pairs: spark.createDataFrame(pairs, "k string, v int")
+    greatest = lambda df: df.groupBy("k").max("v").toDF("k", "v")
+    upsert(store, rows([(str(i), i) for i in range(500)]), "k", next_batch(spark, store), greatest)
+    late = rows([("7", 1000), ("8", 1)])
+    for _ in range(2):  # The second time stands for a replay after a failure.
+        upsert(store, late, "k", 1, greatest)
+        assert len([f for f in os.listdir(f"{store}/batch_1") if f.startswith("__bucket=")]) <= 2
+    upsert(store, rows([("7", 1000)]), "k", next_batch(spark, store), greatest)
+    assert sorted(os.listdir(store)) == ["batch_0", "batch_1"]
+    assert dict(map(tuple, read_store(spark, store, late.schema).collect())) == {str(i): 1000 if i == 7 else i for i in range(500)}
