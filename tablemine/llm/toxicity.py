@@ -1,7 +1,8 @@
 """Toxicity scores by weak supervision.
 
-Many simple voters judge a text: lexicon voters look for words with a certain beginning, pattern voters look at
-its typography.  The lexicon is learned: word beginnings that occur in toxic documents far more than in others.
+Many simple voters judge a text: lexicon voters look for certain words or words with a certain beginning, pattern
+voters look at how many there are and at the typography.  The lexicon is learned: whole words and word beginnings of
+every length that occur in toxic documents far more than in others.
 A generative label model estimates how often each voter votes for toxic and for other texts and how the voters
 depend on each other, and gives every training document a posterior probability.  A linear classifier trained on
 these posteriors scores all documents.
@@ -22,28 +23,40 @@ from tablemine.sources.tables import load
 
 MAX_TRAINING_ROWS = 20_000
 MAX_LEXICON = 200
-BEGINNINGS = (4, 5, 6)
+# Letters of the shortest and the longest word beginning; text without spaces can be one word of any length.
+BEGINNINGS = (4, 40)
+# Different terms that a task counts before it passes the counts on.
+TERMS_AT_A_TIME = 500_000
 # Log likelihood ratio from which a word beginning is more than one of many chance finds.
 MIN_EVIDENCE = 10
 MIN_PRECISION = 0.6
 THRESHOLD = 0.3
 
 
-def word_beginnings(text: str) -> set[str]:
-    words = set("".join(c if c.isalpha() else " " for c in text.lower()).split())
-    return {word[:n] for word in words for n in BEGINNINGS if len(word) >= n}
+def split_words(text: str) -> list[str]:
+    return "".join(c if c.isalpha() else " " for c in text.lower()).split()
+
+
+def word_terms(text: str) -> set[str]:
+    """The words of a text, each ended by a space, and their beginnings."""
+    words, (shortest, longest) = set(split_words(text)), BEGINNINGS
+    return {word + " " for word in words} | {word[:n] for word in words for n in range(shortest, min(len(word), longest) + 1)}
 
 
 def learn_lexicon(texts: DataFrame, max_terms: int = MAX_LEXICON) -> list[str]:
-    """Word beginnings that mark toxic documents, strongest first, from ``(text, label)`` rows."""
+    """Words (ended by a space) and word beginnings that mark toxic documents, strongest first, from ``(text, label)`` rows."""
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = Counter(), Counter()
         for frame in frames:
             for text, label in zip(frame["text"], frame["label"]):
-                found[int(label > 0)].update(word_beginnings(text))
-        rows = [(term, found[1][term], found[0][term]) for term in found[0].keys() | found[1].keys()]
-        if rows:
-            yield pd.DataFrame(rows, columns=["term", "toxic", "other"])
+                found[int(label > 0)].update(word_terms(text))
+                if len(found[0]) + len(found[1]) > TERMS_AT_A_TIME:
+                    yield table(*found)
+                    found = Counter(), Counter()
+        yield table(*found)
+
+    def table(other: Counter, toxic: Counter) -> pd.DataFrame:
+        return pd.DataFrame([(term, toxic[term], other[term]) for term in other.keys() | toxic.keys()], columns=["term", "toxic", "other"])
 
     base = texts.agg(F.avg((F.col("label") > 0).cast("int"))).first()[0]
     if not base or base == 1:
@@ -54,7 +67,7 @@ def learn_lexicon(texts: DataFrame, max_terms: int = MAX_LEXICON) -> list[str]:
     terms = (texts.mapInPandas(count, "term string, toxic long, other long").groupBy("term")
              .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(toxic > 1)
              .withColumn("evidence", evidence).where((precision >= MIN_PRECISION) & (F.col("evidence") >= MIN_EVIDENCE))
-             .orderBy(F.desc("evidence"), F.length("term"), "term").limit(10 * max_terms).collect())
+             .orderBy(F.desc("evidence"), F.length("term"), "term").limit(100 * max_terms).collect())
     lexicon: list[str] = []
     for row in terms:
         if not any(row["term"].startswith(t) or t.startswith(row["term"]) for t in lexicon):
@@ -65,7 +78,7 @@ def learn_lexicon(texts: DataFrame, max_terms: int = MAX_LEXICON) -> list[str]:
 class Voters:
     """Votes of a lexicon and of typographic patterns: 1 for toxic, -1 for not toxic, 0 for no vote."""
 
-    PATTERNS = 5
+    PATTERNS = 8
 
     def __init__(self, lexicon: list[str]):
         import ahocorasick
@@ -78,16 +91,20 @@ class Voters:
 
     def votes(self, text: str) -> np.ndarray:
         votes = np.zeros(len(self.lexicon) + self.PATTERNS, dtype=np.int8)
-        text_lower = text.lower()
-        for end, k in self.finder.iter(text_lower) if self.lexicon else ():
-            start = end - len(self.lexicon[k])
-            if start < 0 or not text_lower[start].isalpha():
+        words = split_words(text)
+        spaced, marked = f" {' '.join(words)} ", 0
+        for end, k in self.finder.iter(spaced) if self.lexicon else ():
+            if spaced[end - len(self.lexicon[k])] == " ":
                 votes[k] = 1
+                marked += 1
         size = max(1, len(text))
         hits = int(votes.sum())
         votes[-self.PATTERNS:] = (
             1 if hits else -1,                                    # any marked word
-            1 if hits > 1 else 0,                                 # several marked words
+            1 if hits > 1 else 0,                                 # several different marked words
+            1 if marked > 1 else 0,                               # marked words again and again
+            1 if marked > 2 else 0,
+            1 if marked > 0.01 * len(words) else 0,               # marked words in close order
             1 if text.count("!") > 0.02 * size else 0,            # shouting by punctuation
             1 if text.isupper() else 0,                           # shouting by capitals
             -1 if size > 200 and "!" not in text else 0,          # longer calm prose

@@ -28,6 +28,26 @@ def test_toxicity_of_stored_documents(spark):
     assert order > 0.8 and right > 0.94
 
 
+def test_toxic_documents_are_found_in_every_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = (toxicity.document_toxicity(spark, folder).where("held_out").join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+            .join(spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang"), "doc_id")
+            .groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect())
+    assert len(rows) == 8 and all(r["share"] > 0.75 if r["toxic"] else r["share"] < 0.05 for r in rows)
+
+
+def test_marked_words_that_begin_like_clean_ones(spark, documents, words):
+    # Made-up texts; the marked words stand for insults, the others begin alike.
+    ends = {True: " zzgrundling zzy", False: " zzgrundlage zzyx"}
+    rows = [(i, words(i, 60) + ends[i % 5 == 0], None) for i in range(300)]
+    labels = spark.createDataFrame([(i, int(i % 5 == 0), None) for i in range(200)], LABELS)
+    docs = documents(rows)
+    lexicon = toxicity.learn_lexicon(toxicity.labelled_texts(docs, labels, "toxic", 1000))
+    assert {"zzy ", "zzgrundli"} <= set(lexicon)
+    scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all((scores[i] >= toxicity.THRESHOLD) == (i % 5 == 0) for i in range(200, 300))
+
+
 def test_marked_words_are_learned(spark, documents, words):
     # Made-up texts; the marked word stands for an insult.
     rows = [(i, words(i, 60) + " zzinsult" * (i % 5 == 0), None) for i in range(300)]
