@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from tablemine.llm.decision_tree import fit_tree, score_row
 from tablemine.sources.tables import load
 
-# Elements whose content is never text of the page.
-HIDDEN = "script|style|noscript|template|title|svg|math|iframe|object|textarea|select|button|canvas|audio|video"
-MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)
-    |<({HIDDEN})(?=[\s/>])[^>]*+>.*?(?:</\1\s*+>|\Z)
+# Elements whose content is never text of the page.  The first hold no markup: they end at their closing tag or, without
+# one, with the page.  The others hide what lies between their two tags; a tag without its partner hides nothing.
+RAW_TEXT = {tag: re.compile(rf"</{tag}\s*+>|\Z", re.I) for tag in "script style title iframe textarea".split()}
+HIDDEN = frozenset("noscript template svg math object select button canvas audio video".split())
+# Of these, the next opening tag ends one that is still open.
+NEVER_NESTED = frozenset("select button noscript".split())
+MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)
     |<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>
     |</?[a-zA-Z!?][^>]*+(?:>|\Z)""", re.S | re.I | re.X)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q ruby rt rp s samp "
@@ -84,12 +87,11 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
             if depth:
                 linked.append(text)
 
-    for markup in MARKUP.finditer(page):
-        add(page[position:markup.start()])
-        position = markup.end()
-        tag = (markup[3] or "").lower()
+    for start, end, tag, closing, attributes in _visible_markup(page):
+        add(page[position:start])
+        position = end
         if tag == "a":
-            depth = 0 if markup[2] else 1
+            depth = 0 if closing else 1
             linked.append(" ")
         elif tag in SPACE:
             parts.append(" ")
@@ -98,12 +100,45 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
             close()
             depth = 0
             if tag in CONTAINERS:
-                _move(context, tag, bool(markup[2]), markup[4])
+                _move(context, tag, closing, attributes)
     add(page[position:])
     close()
     return blocks
 
 
+def _visible_markup(page: str) -> list[tuple[int, int, str, bool, str]]:
+    """``(start, end, tag, closing, attributes)`` of all markup; hidden elements are one piece without a tag."""
+    pieces, opened, position = [], {tag: [] for tag in HIDDEN}, 0
+    while markup := MARKUP.search(page, position):
+        start, position = markup.span()
+        tag, closing, attributes = (markup[2] or "").lower(), bool(markup[1]), markup[3] or ""
+        # Only drawings and formulas, and what lies in them, can close themselves.
+        empty = attributes.endswith("/") and (tag in ("svg", "math") or bool(opened["svg"] or opened["math"]))
+        if tag in RAW_TEXT:
+            if not closing and not empty:
+                position = RAW_TEXT[tag].search(page, position).end()
+            tag = ""
+        elif tag in HIDDEN:
+            places = opened[tag]
+            if closing:
+                # Places inside an element that is one piece by now are out of date.
+                while places and (places[-1] >= len(pieces) or pieces[places[-1]][2] != f"<{tag}"):
+                    places.pop()
+                if places:
+                    start = pieces[places[-1]][0]
+                    del pieces[places.pop():]
+                tag = ""
+            elif empty:
+                tag = ""
+            else:
+                if tag in NEVER_NESTED:
+                    places.clear()
+                places.append(len(pieces))
+                tag = f"<{tag}"
+        pieces.append((start, position, tag, closing, attributes))
+    return [(start, end, "" if tag.startswith("<") else tag, closing, attributes) for start, end, tag, closing, attributes in pieces]
+
+
 def _move(context: list, tag: str, closing: bool, attributes: str) -> None:
     """Enter or leave a container; a closing tag without its opening one changes nothing."""
     if closing:

@@ -25,5 +25,15 @@ def test_pages_without_an_article_element():
     assert page_text.main_text(f"<body>{menu}<p>{prose}</p><p>{prose}</p>{menu}", tree) == f"{prose}\n\n{prose}"
 
 
+def test_hidden_elements_without_a_closing_tag():
+    tree = page_text.fit_tree(page_text.LABELLED_BLOCKS[:, :-1], page_text.LABELLED_BLOCKS[:, -1])
+    article = "<article><p>One two three.<p>Four five six.</article>"
+    for before in ('<svg class="x"/>', "<math />", "<button>", "<select>", "<video src=x>", "<svg><svg><style/></svg><title>t</title></svg>",
+                   "<object>a<object>b</object>c</object>", "<script>'<svg>'</script>"):
+        for after in ("", "<button>Send</button><svg><path/></svg><select><option>x</select><video></video>"):
+            assert page_text.main_text(f"<body>{before}{article}{after}", tree) == "One two three.\n\nFour five six.", before
+    assert page_text.main_text(f"<body>{article}<script>var t = 1; {article}", tree) == "One two three.\n\nFour five six."
+
+
 def test_empty_table(spark):
     assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
