@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -39,6 +40,11 @@ FURNITURE_WORDS = frozenset("""ad ads advert advertisement adverts alert banner
     contentinfo cookie cookies copyright disclaimer discussion footer form gdpr header login masthead menu modal nav navbar navigation newsletter
     notice notices notification pager pagination popup privacy promo promotion recommended related replies respond search share sharing
     sidebar signup skip social sponsor sponsored subscribe tags toolbar widget""".split())
+# Furniture whose articles are teasers or comments, never the page's own article.
+APART = frozenset("aside footer menu nav".split())
+APART_WORDS = frozenset("comment comments discussion recommended related replies respond".split())
+# Classes and ids of article elements that are reader comments or adverts; "comments-open" is an ordinary article.
+MARKED_ARTICLE = re.compile(r"""(?:^|[\s"'])(?:(?:div-|li-)?comment(?:-(?:body|item|\d+))?|comments|ads?|adverts?|advertisement|promo|sponsored)(?:$|[\s"'])""", re.I)
 LABELLING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 
 # Labelled blocks: inside furniture, inside an article; words and link density of the block, of the block before
@@ -67,17 +73,29 @@ LABELLED_BLOCKS = np.array([
 ])
 
 
+class Container(NamedTuple):
+    """An open element: whether it lies in furniture that has no article of the page, in how many other pieces of
+    furniture, whether in an article, and how many of those pieces are around the outermost article element."""
+
+    tag: str = ""
+    apart: bool = False
+    furniture: int = 0
+    article: bool = False
+    around: int | None = None
+
+
 def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """``(text, link density, inside furniture, inside an article)`` for each non-empty block in page order."""
     blocks, parts, linked = [], [], []
-    # Open containers as (tag, inside furniture, inside an article).
-    context, depth, position = [("", False, False)], 0, 0
+    # Open containers.  Those around the page's own article may look like furniture ("has-sidebar"), so an outermost
+    # article starts afresh and remembers how many such containers are around it.
+    context, depth, position = [Container()], 0, 0
 
     def close() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             words = len(html.unescape("".join(linked)).split())
-            blocks.append((text, min(1.0, words / len(text.split())), *context[-1][1:]))
+            blocks.append((text, min(1.0, words / len(text.split())), context[-1]))
         parts.clear()
         linked.clear()
 
@@ -100,10 +118,12 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
             close()
             depth = 0
             if tag in CONTAINERS:
-                _move(context, tag, closing, attributes)
+                _move(context, tag, closing, attributes, not blocks)
     add(page[position:])
     close()
-    return blocks
+    # The page's own articles have the fewest such containers around them; those further in are teasers in a sidebar.
+    fewest = min((c.around for *_, c in blocks if c.around is not None and not c.apart), default=0)
+    return [(text, links, c.apart or c.furniture > 0 or (c.around or 0) > fewest, c.article) for text, links, c in blocks]
 
 
 def _visible_markup(page: str) -> list[tuple[int, int, str, bool, str]]:
@@ -139,18 +159,33 @@ def _visible_markup(page: str) -> list[tuple[int, int, str, bool, str]]:
     return [(start, end, "" if tag.startswith("<") else tag, closing, attributes) for start, end, tag, closing, attributes in pieces]
 
 
-def _move(context: list, tag: str, closing: bool, attributes: str) -> None:
-    """Enter or leave a container; a closing tag without its opening one changes nothing."""
+def _move(context: list[Container], tag: str, closing: bool, attributes: str, first: bool) -> None:
+    """Enter or leave a container; a closing tag without its opening one changes nothing.
+
+    ``first`` says that no text stands before it: a form that begins the page holds the page, not just fields.
+    """
     if closing:
         for k in range(len(context) - 1, 0, -1):
-            if context[k][0] == tag:
+            if context[k].tag == tag:
                 del context[k:]
                 return
         return
-    _, furniture, article = context[-1]
-    named = {word for value in LABELLING.findall(attributes) for word in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())}
-    furniture = furniture or tag in FURNITURE or tag == "header" and not article or tag not in ARTICLE | {"body"} and bool(named & FURNITURE_WORDS)
-    context.append((tag, furniture, article or tag in ARTICLE))
+    outer, labels = context[-1], LABELLING.findall(attributes)
+    if tag in ARTICLE:
+        marked = any(MARKED_ARTICLE.search(value) for value in labels)
+        if tag == "main":
+            context.append(Container(tag, marked, 0, True, None))
+        elif outer.around is None:
+            context.append(Container(tag, outer.apart or marked, 0, True, outer.furniture))
+        else:
+            context.append(outer._replace(tag=tag, apart=outer.apart or marked))
+        return
+    named = {word for value in labels for word in re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower())} if tag != "body" else set()
+    if tag == "form" and first:
+        furniture = bool(named & FURNITURE_WORDS - {"form"})
+    else:
+        furniture = tag in FURNITURE or tag == "header" and not outer.article or bool(named & FURNITURE_WORDS)
+    context.append(outer._replace(tag=tag, apart=outer.apart or tag in APART or bool(named & APART_WORDS), furniture=outer.furniture + furniture))
 
 
 def main_text(page: str | None, tree) -> str:

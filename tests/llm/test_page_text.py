@@ -35,5 +35,17 @@ def test_hidden_elements_without_a_closing_tag():
     assert page_text.main_text(f"<body>{article}<script>var t = 1; {article}", tree) == "One two three.\n\nFour five six."
 
 
+def test_wrappers_that_look_like_furniture():
+    tree = page_text.fit_tree(page_text.LABELLED_BLOCKS[:, :-1], page_text.LABELLED_BLOCKS[:, -1])
+    prose = " ".join(["some words of a longer paragraph"] * 12)
+    text, teaser = f"<p>{prose}</p><p>{prose}</p>", f"<article><p>Teaser {prose}</p></article>"
+    aside = f"<div class='sidebar'>{teaser}</div><aside>{teaser}</aside><div id=comments><article class='comment'><p>I say {prose}</p></article></div>"
+    for wrapper in ('<div class="content-sidebar-wrap">', '<div class="has-sidebar">', "<form id=aspnetForm>", "<div class=has-sidebar><div class=widget-wrap>"):
+        for page in (f"<article class='post comments-open'>{text}</article>", f"<main>{text}</main>", f"<main><div class='has-sidebar'><article>{text}</article></div></main>"):
+            assert page_text.main_text(f"<body>{wrapper}{page}{aside if 'main' not in page else ''}", tree) == f"{prose}\n\n{prose}", (wrapper, page[:30])
+    assert page_text.main_text(f"<body><form id=aspnetForm><div>{text}</div></form>", tree) == f"{prose}\n\n{prose}"
+    assert page_text.main_text(f"<body><div class=has-sidebar><article class='comment'>{text}</article></div>", tree) == ""
+
+
 def test_empty_table(spark):
     assert page_text.extract_main_text(spark.createDataFrame([], "page_id long, html string")).count() == 0
