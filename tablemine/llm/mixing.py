@@ -8,9 +8,12 @@ which takes the documents in a seeded order up to the word that meets the target
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablemine.llm.row_keys import ROW_KEY, keyed
 from tablemine.session import cut_lineage
 from tablemine.sources.tables import load
 
@@ -55,8 +58,9 @@ def fill_targets(sources: DataFrame, total: float | None = None, max_epochs: flo
 
 
 def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source",
-                weights=WEIGHTS, total: float | None = None, max_epochs: float = MAX_EPOCHS, seed: int = SEED) -> DataFrame:
-    """``(id_col, size, source_size, target, taken)`` per row of ``docs``.
+                weights=WEIGHTS, total: float | None = None, max_epochs: float = MAX_EPOCHS, seed: int = SEED,
+                others: Sequence[str] = ()) -> DataFrame:
+    """``(id_col, *others, size, source_size, target, taken)`` per row of ``docs``.
 
     ``size`` is the length of a row in words (or any whole unit); ``taken`` is how much of it the mix takes,
     repeats counted: ``taken // size`` whole copies and the first ``taken % size`` words once more.  The
@@ -64,7 +68,7 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
     are taken 0 times; rows that repeat an id are mixed like others.  The order of the partial pass depends on
     id, source and seed only, so reruns agree.  An empty table gives an empty result.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), size.cast("long").alias("size"),
+    rows = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), *others, size.cast("long").alias("size"),
                        F.xxhash64(F.lit(seed), F.col(id_col), F.col(source_col)).alias("place"))
     rows = cut_lineage(rows.withColumn("slice", F.pmod("place", F.lit(SLICES))))
     slices = cut_lineage(rows.groupBy("source", "slice").agg(F.sum("size").alias("words")))
@@ -84,23 +88,26 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
         F.col("source").alias("s"), "source_size", "target", "passes", "extra", F.coalesce("last", F.lit(-1)).alias("last"), "before"))
     mixed = rows.join(plan, F.col("source").eqNullSafe(F.col("s")))
     inner = mixed.where("slice != last").withColumn("more", F.when(F.col("slice") < F.col("last"), F.col("size")).otherwise(0))
-    order = Window.partitionBy("source").orderBy("place", "id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source").orderBy("place", "id", "size", *others).rowsBetween(Window.unboundedPreceding, -1)
     begin = F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0))
     edge = mixed.where("slice = last").withColumn("more", F.greatest(F.lit(0), F.least("size", F.col("extra") - begin)))
     return inner.unionByName(edge).select(
-        F.col("id").alias(id_col), "size", "source_size", "target",
+        F.col("id").alias(id_col), *others, "size", "source_size", "target",
         (F.col("passes") * F.col("size") + F.col("more")).cast("long").alias("taken"))
 
 
 def take_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mixed documents themselves, with the columns of ``docs``: one row for each copy that the mix takes.
 
-    A copy of which only a part is taken is cut after its last word.  Ids are expected to be unique.
+    A copy of which only a part is taken is cut after its last word.  Ids may repeat or be null.
     """
     words = F.regexp_extract_all(F.col(text_col), F.lit(rf"{WORD}[\x20\x09-\x0D]*"), F.lit(0))
-    taken = mix_sources(docs, word_count(text_col), id_col, **options).where("taken > 0").select(
-        id_col, F.col("size").alias("__size"), F.col("taken").alias("__taken"))
-    copies = docs.join(taken, id_col).withColumn("__start", F.explode(F.sequence(F.lit(0), F.col("__taken") - 1, F.col("__size"))))
+    rows = keyed(docs)
+    # Equal rows share a key: one of them stands for all, with the list of what is taken of each.
+    taken = (mix_sources(rows, word_count(text_col), id_col, others=ROW_KEY, **options).where("taken > 0")
+             .groupBy(*ROW_KEY).agg(F.first("size").alias("__size"), F.collect_list("taken").alias("__each")))
+    one = rows.join(taken, ROW_KEY).dropDuplicates(ROW_KEY).withColumn("__taken", F.explode("__each"))
+    copies = one.withColumn("__start", F.explode(F.sequence(F.lit(0), F.col("__taken") - 1, F.col("__size"))))
     left = F.col("__taken") - F.col("__start")
     text = F.when(left >= F.col("__size"), F.col(text_col)).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), ""))
     return copies.withColumn(text_col, text).select(*docs.columns)

@@ -9,13 +9,14 @@ their own phrases fail at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablemine.llm.row_keys import ROW_KEY, keyed
 from tablemine.session import cut_lineage
 from tablemine.sources.tables import load
 
@@ -30,8 +31,9 @@ MIN_DOCUMENTS = 20
 MAX_REMOVED_SHARE = 0.7
 
 
-def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source") -> DataFrame:
-    """``(id, host, digest, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lines)`` per row.
+def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
+                  others: Sequence[str] = ()) -> DataFrame:
+    """``(id, host, *others, digest, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, lines)`` per row.
 
     ``lines`` has the hash and the number of words (all copies) of each different normalised line.
     """
@@ -43,8 +45,8 @@ def measure_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     names = ["digest", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "line", "line_words"]
     kinds = [*["long"] * 6, *["array<long>"] * 2]
     schema = ", ".join([f"id {docs.schema[id_col].dataType.simpleString()}", f"host {docs.schema[host_col].dataType.simpleString()}",
-                        *(f"{n} {k}" for n, k in zip(names, kinds))])
-    rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.col(text_col).alias("text"))
+                        *(f"{c} {docs.schema[c].dataType.simpleString()}" for c in others), *(f"{n} {k}" for n, k in zip(names, kinds))])
+    rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), *others, F.col(text_col).alias("text"))
     return rows.mapInPandas(measure, schema).withColumn("lines", F.arrays_zip("line", "line_words")).drop("line", "line_words")
 
 
@@ -95,15 +97,15 @@ def repeated_words(words: list[bytes], phrase: int = PHRASE_WORDS) -> int:
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
                     max_host_share: float = MAX_HOST_SHARE, min_documents: int = MIN_DOCUMENTS,
-                    max_removed_share: float = MAX_REMOVED_SHARE) -> DataFrame:
-    """``(id_col, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_lines, kept)``.
+                    max_removed_share: float = MAX_REMOVED_SHARE, others: Sequence[str] = ()) -> DataFrame:
+    """``(id_col, *others, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_lines, kept)``.
 
     ``removed_lines`` are the hashes of the row's boilerplate lines, null if it has none.  ``base_failed`` says
     that the row is too short or repeats itself; such rows are never kept.  Null texts have no words and fail.
-    Rows with a null host form a host of their own; rows that repeat an id are judged each.  Other columns are
-    not read.  An empty table gives an empty result.
+    Rows with a null host form a host of their own; rows that repeat an id are judged each.  Columns
+    that are not in ``others`` are not read.  An empty table gives an empty result.
     """
-    rows = cut_lineage(measure_texts(docs, id_col, text_col, host_col).withColumn("row", F.monotonically_increasing_id()))
+    rows = cut_lineage(measure_texts(docs, id_col, text_col, host_col, others).withColumn("row", F.monotonically_increasing_id()))
     distinct = rows.select("host", "digest", "lines").dropDuplicates(["host", "digest"])
     sizes = distinct.groupBy(F.col("host").alias("h")).agg(F.count(F.lit(1)).alias("documents"))
     shared = (distinct.select("host", F.explode("lines.line").alias("line")).groupBy("host", "line").count()
@@ -116,18 +118,19 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     judged = rows.join(removed, "row", "left")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     depleted = F.coalesce(F.col("removed_words") > F.col("n_words") * max_removed_share, F.lit(False))
-    return judged.select(F.col("id").alias(id_col), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return judged.select(F.col("id").alias(id_col), *others, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          failed.alias("base_failed"), "removed_lines", (~failed & ~depleted).alias("kept"))
 
 
 def keep_good_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The rows of ``docs`` that are kept, without their boilerplate lines.  Ids are expected to be unique."""
+    """The rows of ``docs`` that are kept, without their boilerplate lines; ids may repeat or be null."""
     @F.pandas_udf("string")
     def strip_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
         return pd.Series([text if lines is None else without_lines(text, set(lines)) for text, lines in zip(texts, removed)])
 
-    kept = judge_documents(docs, id_col, text_col, **options).where("kept").select(id_col, "removed_lines")
-    return docs.join(kept, id_col).withColumn(text_col, strip_lines(text_col, "removed_lines")).select(*docs.columns)
+    rows = keyed(docs)
+    kept = judge_documents(rows, id_col, text_col, others=ROW_KEY, **options).where("kept").select(*ROW_KEY, "removed_lines").dropDuplicates(ROW_KEY)
+    return rows.join(kept, ROW_KEY).withColumn(text_col, strip_lines(text_col, "removed_lines")).select(*docs.columns)
 
 
 def without_lines(text: str, removed: set[int]) -> str:

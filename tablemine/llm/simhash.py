@@ -16,7 +16,7 @@ its links, not all pairs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemine.llm.components import connected_components
+from tablemine.llm.row_keys import ROW_KEY, keyed
 from tablemine.session import cut_lineage
 from tablemine.sources.tables import load
 
@@ -37,7 +38,7 @@ TILE = 8192
 
 
 def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                          shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+                          shingle_words: int = SHINGLE_WORDS, others: Sequence[str] = ()) -> DataFrame:
     """``(id, fingerprint)`` per row; the fingerprint is a signed long.
 
     Words are runs of characters other than space and the control characters 9 to 13, with A-Z lowered.  A
@@ -45,11 +46,11 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     def fingerprints(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"id": frame["id"], "fingerprint": [
-                fingerprint(text, shingle_words) for text in frame["text"]]})
+            yield frame.assign(fingerprint=[fingerprint(text, shingle_words) for text in frame.pop("text")])
 
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInPandas(fingerprints, f"id {docs.schema[id_col].dataType.simpleString()}, fingerprint long")
+    rows = docs.select(F.col(id_col).alias("id"), *others, F.col(text_col).cast("binary").alias("text"))
+    types = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "text")
+    return rows.mapInPandas(fingerprints, types + ", fingerprint long")
 
 
 def fingerprint(text: bytes | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -164,10 +165,20 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return prints.join(classes, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """Keep the row with the smallest id of every near-duplicate group, with all its columns."""
-    groups = group_near_duplicates(docs, id_col, text_col, **options)
-    return docs.join(groups.where(F.col(id_col) == F.col("component_id")).select(id_col).distinct(), id_col, "left_semi")
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """Keep exactly one row of every near-duplicate group, with all its columns: the one with the smallest id.
+
+    Null ids come last; among rows that repeat an id, a hash of the row decides.
+    """
+    rows = keyed(docs)
+    prints = cut_lineage(fingerprint_documents(rows, id_col, text_col, shingle_words, ROW_KEY))
+    first = F.min(F.struct(F.col("id").isNull().alias("last"), "id", *ROW_KEY)).alias("first")
+    distinct = cut_lineage(prints.groupBy("fingerprint").agg(first))
+    groups = connected_components(near_links(distinct.select("fingerprint"), max_bits))
+    chosen = (distinct.join(groups, F.col("fingerprint") == F.col("node"), "left")
+              .groupBy(F.coalesce("component", "fingerprint")).agg(F.min("first").alias("first")).select(*(f"first.{k}" for k in ROW_KEY)))
+    return rows.join(chosen, ROW_KEY, "left_semi").dropDuplicates(ROW_KEY).select(*docs.columns)
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

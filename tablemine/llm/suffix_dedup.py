@@ -295,42 +295,45 @@ def shard_frames(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
             yield part
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES,
-                   as_text: bool = False) -> DataFrame:
-    """``(id_col, kept, n_bytes, n_removed, n_spans)`` per row of ``docs``; ``kept`` are the bytes that stay.
+def with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
+    """``docs`` with the texts as bytes in ``__bytes`` and their repeated ranges in ``__spans``, null if there are none."""
+    rows = docs.withColumn("__bytes", F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))).withColumn("__digest", F.xxhash64("__bytes"))
+    spans = (repeated_spans(rows.select(F.col(id_col).alias("id"), F.col("__bytes").alias("text"), F.col("__digest").alias("digest")), length)
+             .groupBy(F.col("id").alias("__id"), F.col("digest").alias("__same")).agg(F.collect_set(F.struct("start", "stop")).alias("__spans")))
+    return rows.join(spans, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__same")), "left")
+
 
-    With ``as_text`` they are a string, and a character that is cut through at the edge of a passage goes with it.
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
+    """``(id_col, kept, n_bytes, n_removed, n_spans)`` per row of ``docs``; ``kept`` are the bytes that stay.
 
     Texts are taken as UTF-8 bytes, null as empty; matches never cross documents.  Every copy of a repeated
     string is removed, the first included.  Rows that repeat an id are documents of their own.  Other columns
     are not read.  An empty table gives an empty result.
     """
-    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text")).withColumn("digest", F.xxhash64("text"))
-    spans = (repeated_spans(rows, length).groupBy("id", "digest").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-             .withColumnsRenamed({"id": "__id", "digest": "__digest"}))
-    found = rows.join(spans, F.col("id").eqNullSafe(F.col("__id")) & (F.col("digest") == F.col("__digest")), "left")
-
     def remove(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             cut = [without(text, spans) for text, spans in zip(frame["text"], frame["spans"])]
             kept, n_spans = [c[0] for c in cut], [c[1] for c in cut]
             size, left = frame["text"].str.len(), np.array([len(k) for k in kept], dtype=np.int64)
-            kept = [k.decode("utf-8", "ignore") for k in kept] if as_text else kept
             yield pd.DataFrame({"id": frame["id"], "kept": kept, "n_bytes": size, "n_removed": size - left, "n_spans": n_spans})
 
-    schema = f"id {rows.schema['id'].dataType.simpleString()}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long"
-    return found.select("id", "text", "spans").mapInPandas(remove, schema).withColumnRenamed("id", id_col)
+    found = with_spans(docs.select(id_col, text_col), id_col, text_col, length)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
+    return (found.select(F.col(id_col).alias("id"), F.col("__bytes").alias("text"), F.col("__spans").alias("spans"))
+            .mapInPandas(remove, schema).withColumnRenamed("id", id_col))
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
     """``docs`` without repeated passages, and without the rows of which nothing but white space is left.
 
-    Ids are expected to be unique.
+    A character that is cut through at the edge of a passage goes with it.  Ids may repeat or be null.
     """
-    left = remove_repeats(docs, id_col, text_col, length, as_text=True).select(F.col(id_col).alias("__id"), F.col("kept").alias("__text"))
-    others = [F.col("__text").alias(c) if c == text_col else F.col(c) for c in docs.columns]
-    return (docs.drop(text_col).join(left.where(F.trim("__text") != ""), F.col(id_col) == F.col("__id")).select(*others))
+    @F.pandas_udf("string")
+    def left_over(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([without(text, own)[0].decode("utf-8", "ignore") for text, own in zip(texts, spans)], dtype=object)
+
+    found = with_spans(docs, id_col, text_col, length).drop(text_col).withColumn(text_col, left_over("__bytes", "__spans"))
+    return found.where(F.trim(text_col) != "").select(*docs.columns)
 
 
 def without(text: bytes, spans) -> tuple[bytes, int]:

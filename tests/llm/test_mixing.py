@@ -50,3 +50,10 @@ def test_taken_texts(documents, words):
 
 def test_empty_table(documents):
     assert mixing.mix_sources(documents([]), mixing.word_count("text")).count() == 0
+
+
+def test_taken_texts_when_ids_repeat_or_are_null(documents, words):
+    rows = [(None if i % 3 else 7, words(i // 2, 20), "ab"[i % 4 == 0]) for i in range(40)] + [(7, words(50, 20), "a")] * 3
+    docs = documents(rows)
+    taken = mixing.mix_sources(docs, mixing.word_count("text")).agg(F.sum("taken")).first()[0]
+    assert mixing.take_mix(docs).agg(F.sum(mixing.word_count("text"))).first()[0] == taken

@@ -40,3 +40,9 @@ def test_shared_lines(documents, words):
 def test_empty_table(documents):
     assert rules.judge_documents(documents([])).count() == 0
     assert rules.keep_good_documents(documents([])).count() == 0
+
+
+def test_rows_with_repeated_and_null_ids_stay_once_each(documents, words):
+    rows = [(None, words(1, 40), "a"), (None, words(2, 40), None), (3, words(3, 40), "a"), (3, words(3, 40), "a"), (3, words(4, 40), "a"), (3, "short", "a")]
+    kept = rules.keep_good_documents(documents(rows)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(t for _, t, _ in rows[:5])

@@ -71,3 +71,9 @@ def test_components_of_a_long_chain(spark):
     chain = [(i, i + 1) for i in range(200)] + [(500, 501), (7, 7), (None, 3)]
     got = {r[0]: r[1] for r in connected_components(spark.createDataFrame(chain, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(201)} | {500: 500, 501: 500}
+
+
+def test_one_row_stays_when_ids_repeat_or_are_null(documents, words):
+    rows = [(None, words(1, 50), "a"), (None, words(2, 50), "a"), (3, words(3, 50), "a"), (3, words(3, 50), "a"), (3, words(3, 50), "b"), (3, words(4, 50), "a")]
+    kept = simhash.drop_near_duplicates(documents(rows)).collect()
+    assert sorted(r["text"] for r in kept) == sorted(words(k, 50) for k in (1, 2, 3, 4))

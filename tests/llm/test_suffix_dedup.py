@@ -53,3 +53,8 @@ def test_documents_without_repeats_stay_as_they_are(documents, words):
 
 def test_empty_table(documents):
     assert suffix_dedup.remove_repeats(documents([])).count() == 0
+
+
+def test_rows_with_repeated_and_null_ids_stay_once_each(documents, words):
+    rows = [(None, words(1, 20), "a"), (None, words(2, 200), "a"), (3, words(3, 20), "a"), (3, words(3, 20), "a"), (3, words(4, 200), None)]
+    assert sorted(r["text"] for r in suffix_dedup.drop_repeats(documents(rows)).collect()) == sorted(t for _, t, _ in rows)
