@@ -1,7 +1,7 @@
 """Quality rules: lines that many documents of a host share, and documents with little else.
 
 Lines are normalised (A-Z lowered, white space collapsed) and hashed, and the distinct documents that hold each
-line are counted per host.  A line above the host's limit is boilerplate and is removed; a document that keeps
+line are counted per host.  A line above the limit, which does not rise with the size of a large host, is boilerplate and is removed; a document that keeps
 too little is depleted and rejected.  Texts that are equal count as one document, so a text is never taken for
 boilerplate because it was copied.  Independent of that, very short documents and documents that mostly repeat
 their own phrases fail at once.
@@ -24,9 +24,11 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 PHRASE_WORDS = 5
 SYMBOLS = "#*$%&|<>"
-# A line is boilerplate on a host if more than this share of its documents hold it, and at least so many.
-MAX_HOST_SHARE = 0.05
+# A line is boilerplate on a host if so many of its different documents hold it, however large the host is.
 MIN_DOCUMENTS = 20
+# On a small host this share of its documents is enough, but at least so many.
+SMALL_HOST_SHARE = 0.5
+SMALL_HOST_DOCUMENTS = 3
 # A document is depleted if boilerplate makes up more than this share of its words.
 MAX_REMOVED_SHARE = 0.7
 
@@ -96,7 +98,7 @@ def repeated_words(words: list[bytes], phrase: int = PHRASE_WORDS) -> int:
 
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", host_col: str = "source",
-                    max_host_share: float = MAX_HOST_SHARE, min_documents: int = MIN_DOCUMENTS,
+                    min_documents: int = MIN_DOCUMENTS, small_host_share: float = SMALL_HOST_SHARE,
                     max_removed_share: float = MAX_REMOVED_SHARE, others: Sequence[str] = ()) -> DataFrame:
     """``(id_col, *others, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, removed_lines, kept)``.
 
@@ -109,9 +111,10 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = rows.select("host", "digest", "lines").dropDuplicates(["host", "digest"])
     sizes = distinct.groupBy(F.col("host").alias("h")).agg(F.count(F.lit(1)).alias("documents"))
     shared = (distinct.select("host", F.explode("lines.line").alias("line")).groupBy("host", "line").count()
-              .where(F.col("count") >= min_documents))
+              .where(F.col("count") >= min(min_documents, SMALL_HOST_DOCUMENTS)))
+    enough = F.least(F.lit(min_documents), F.greatest(F.lit(SMALL_HOST_DOCUMENTS), F.col("documents") * small_host_share))
     boilerplate = (shared.join(sizes, F.col("host").eqNullSafe(F.col("h")))
-                   .where(F.col("count") > F.col("documents") * max_host_share).select("h", F.col("line").alias("l")))
+                   .where(F.col("count") >= enough).select("h", F.col("line").alias("l")))
     removed = (rows.select("row", "host", F.inline("lines"))
                .join(boilerplate, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")))
                .groupBy("row").agg(F.collect_list("line").alias("removed_lines"), F.sum("line_words").alias("removed_words")))

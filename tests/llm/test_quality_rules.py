@@ -46,3 +46,12 @@ def test_rows_with_repeated_and_null_ids_stay_once_each(documents, words):
     rows = [(None, words(1, 40), "a"), (None, words(2, 40), None), (3, words(3, 40), "a"), (3, words(3, 40), "a"), (3, words(4, 40), "a"), (3, "short", "a")]
     kept = rules.keep_good_documents(documents(rows)).collect()
     assert sorted(r["text"] for r in kept) == sorted(t for _, t, _ in rows[:5])
+
+
+def test_the_limit_does_not_rise_with_the_host(documents, words):
+    licence, rows = words(500, 60), [(i, words(i, 30), "large") for i in range(1000)]
+    rows += [(2000 + i, f"{words(2000 + i, 12)}\n{licence}", "large") for i in range(25)]
+    rows += [(3000 + i, f"{words(3000 + i, 12)}\n{licence}", "small") for i in range(5)] + [(3010, words(3010, 30), "small")]
+    rows += [(4000 + i, f"{words(4000 + i, 12)}\n{licence}", "rare") for i in range(5)] + [(4010 + i, words(4010 + i, 30), "rare") for i in range(30)]
+    rejected = {r["doc_id"] for r in rules.judge_documents(documents(rows)).where("not kept").collect()}
+    assert rejected == {*range(2000, 2025), *range(3000, 3005)}
