@@ -108,6 +108,8 @@ def anchored(parts: list[bytes], rows: list[int], offsets: list[int], length: in
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``text`` in the order of the ``depth`` bytes that follow, by Larsson-Sadakane refinement."""
     n, shift = len(text), np.uint64(POSITION_BITS)
+    if n > 1 << POSITION_BITS:
+        raise ValueError(f"{n} bytes are more than the {1 << POSITION_BITS} positions of a suffix array")
     mask = np.uint64((1 << POSITION_BITS) - 1)
     place = np.arange(n, dtype=np.uint64)
     padded = np.concatenate([text, np.zeros(5, np.uint8)]).astype(np.uint64)
@@ -252,9 +254,10 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
              .select("anchor", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
                      "id", "digest", "start", "text"))
     keys = ["anchor", "low", "high"]
+    stretch = [*keys, "own", "id", "digest", "start"]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in shard_frames(whole_sets(frames, keys), keys):
+        for frame in shard_frames(whole_sets(without_copies(frames, stretch), keys), keys):
             two = (frame["low"] != frame["high"]).iloc[0]
             sides = [side for _, side in frame.groupby("own")] if two else [frame]
             shards = [Shard(side["text"].tolist(), length) for side in sides]
@@ -266,11 +269,21 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
                 yield pd.DataFrame({"id": side["id"].to_numpy()[part], "digest": side["digest"].to_numpy()[part],
                                     "start": start + first, "stop": start + last + length})
 
-    found = texts.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(
+    found = texts.repartition(*keys).sortWithinPartitions(*stretch).mapInPandas(
         compare, f"id {docs.schema['id'].dataType.simpleString()}, digest long, start long, stop long")
     return equal.union(found)
 
 
+def without_copies(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
+    """Sorted batches with one row for each value of ``columns``: rows that repeat id and text bring the same stretch."""
+    last = None
+    for frame in frames:
+        if len(frame):
+            seen = pd.concat([last, frame[columns]]) if last is not None else frame[columns]
+            last = frame[columns].iloc[-1:]
+            yield frame[~seen.duplicated().to_numpy()[-len(frame):]]
+
+
 def shard_frames(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Split frames of whole anchor sets into shards that a suffix array can hold.
 

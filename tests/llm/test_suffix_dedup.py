@@ -58,3 +58,13 @@ def test_empty_table(documents):
 def test_rows_with_repeated_and_null_ids_stay_once_each(documents, words):
     rows = [(None, words(1, 20), "a"), (None, words(2, 200), "a"), (3, words(3, 20), "a"), (3, words(3, 20), "a"), (3, words(4, 200), None)]
     assert sorted(r["text"] for r in suffix_dedup.drop_repeats(documents(rows)).collect()) == sorted(t for _, t, _ in rows)
+
+
+def test_many_rows_with_one_id_and_text(documents, words):
+    # Together the repeated rows are longer than a suffix array can be.
+    passage = words(1, 90)
+    rows = [(7, f"{words(2, 40)} {passage} {words(3, 40)}", None)] * 5000 + [(8, f"{words(4, 40)} {passage} {words(5, 40)}", None)]
+    got = suffix_dedup.remove_repeats(documents(rows)).where("doc_id = 8").first()
+    assert bytes(got["kept"]).decode() == f"{words(4, 40)}{words(5, 40)}"
+    with pytest.raises(ValueError):
+        suffix_dedup.suffix_array(np.zeros((1 << suffix_dedup.POSITION_BITS) + 1, np.uint8), 400)
