@@ -42,6 +42,27 @@ def byte_bpe_encoding(tokenizer_json: str):
     return tiktoken.Encoding("byte_bpe", pat_str=BYTE_BPE_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def encoder(tokenizer_json: str):
+    """A function from any text to its ids.
+
+    The fast encoder gives up on a text with about a million white-space characters in a row; the tokenizers
+    library takes any text, at an eighth of the speed.
+    """
+    fast, plain = byte_bpe_encoding(tokenizer_json), None
+
+    def encode(text: str) -> np.ndarray:
+        nonlocal plain
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+
+            plain = plain or Tokenizer.from_str(tokenizer_json)
+            return np.array(plain.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+
+    return encode
+
+
 def cut_points(n: int, length: int) -> list[tuple[int, int]]:
     """``(start, length)`` of the pieces of a document of ``n`` ids; only the first may be short."""
     first = (n - 1) % length + 1
@@ -61,13 +82,12 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     def pieces(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        encoding, part = byte_bpe_encoding(tokenizer.value), TaskContext.get().partitionId()
+        encode, part = encoder(tokenizer.value), TaskContext.get().partitionId()
         seen = [0] * (length + 1)
         for frame in frames:
             rows = []
             for key, text in zip(frame["id"], frame["text"]):
-                ids = encoding.encode_to_numpy(text or "", allowed_special="all")
-                ids = np.append(ids, end_id).astype("<u4")
+                ids = np.append(encode(text or ""), end_id).astype("<u4")
                 for k, (start, n) in enumerate(cut_points(len(ids), length)):
                     own = ids[start:start + n]
                     rows.append((key, k, start, n, zlib.crc32(own.tobytes()), part, seen[n], *([own] if with_ids else [])))

@@ -56,3 +56,10 @@ def test_empty_table(documents):
 
 def test_tokenizer_path_comes_from_the_environment():
     assert os.path.exists(FILE)
+
+
+def test_long_white_space_is_encoded_like_any_text():
+    # The fast encoder cannot take these runs.
+    tokenizer, encode = Tokenizer.from_file(FILE), packing.encoder(open(FILE, encoding="utf-8").read())
+    for text in (" " * 3_000_000, "a" + "\n" * 3_000_000 + "b", "a b" + " \n\t" * 1_000_000 + " end"):
+        assert encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
