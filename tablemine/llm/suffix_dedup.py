@@ -35,18 +35,20 @@ GRAM_BYTES = 32
 # Positions of a suffix array; two ranks and a position then fit one sortable 64-bit number.
 POSITION_BITS = 21
 SHARD_BYTES = 1 << 20
+# What tells documents apart: a hash of id and text, and the number of bytes.
+DOCUMENT = ["row", "size"]
 
 
 def stretches(docs: DataFrame, length: int) -> DataFrame:
-    """``(id, digest, start, n, anchor, content)``: ``n`` strings from ``start`` on whose anchor is the same."""
+    """``(row, size, start, n, anchor, content)``: ``n`` strings from ``start`` on whose anchor is the same."""
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for rows, offsets, block in text_blocks(frame["text"], length):
                 row, start, n, anchor, content = anchored(block, rows, offsets, length)
-                yield pd.DataFrame({"id": frame["id"].to_numpy()[row], "digest": frame["digest"].to_numpy()[row],
+                yield pd.DataFrame({"row": frame["row"].to_numpy()[row], "size": frame["size"].to_numpy()[row],
                                     "start": start, "n": n, "anchor": anchor, "content": content})
 
-    return docs.mapInPandas(cut, f"id {docs.schema['id'].dataType.simpleString()}, digest long, start long, n int, anchor long, content long")
+    return docs.select(*DOCUMENT, "text").mapInPandas(cut, "row long, size int, start int, n int, anchor long, content long")
 
 
 def text_blocks(texts, length: int, size: int = SHARD_BYTES) -> Iterator[tuple[list, list, list]]:
@@ -228,33 +230,40 @@ class Shard:
 
 
 def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
-    """``(id, digest, start, stop)`` byte ranges that are covered by repeated strings; ranges may overlap.
+    """``(row, size, start, stop)`` byte ranges that are covered by repeated strings; ranges may overlap.
 
-    ``docs`` has the columns ``id``, ``digest`` (a hash of the text) and ``text`` (binary, not null).
+    ``docs`` has the texts as bytes in ``text``, not null, and the columns ``DOCUMENT``.
     """
     pieces = stored(stretches(docs, length), "stretches")
-    kinds = pieces.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id", "digest", "start", "n")).alias("one"))
-    # ``n`` follows from the content; as a further join key it makes Spark deal the grouped side anew, and only then
-    # does it split the rows of a very frequent stretch over several tasks.
-    equal = (pieces.join(kinds.where("copies > 1").select("anchor", "content", "one.n"), ["anchor", "content", "n"])
-             .select("id", "digest", "start", (F.col("start") + F.col("n") + (length - 1)).alias("stop")))
+    # Most anchors occur once, and their stretches end here.  The second key follows from the first; it makes Spark deal
+    # the grouped side anew, and only then does it split the rows of a very frequent anchor over several tasks.
+    anchors = (pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("copies"), (F.min("content") == F.max("content")).alias("alike"))
+               .where("copies > 1").select("anchor", "alike", F.shiftright("anchor", 32).alias("half")))
+    shared = stored(pieces.withColumn("half", F.shiftright("anchor", 32)).join(anchors, ["anchor", "half"]).drop("half"), "shared")
+    stop = (F.col("start") + F.col("n") + (length - 1)).alias("stop")
+    kinds = shared.where("not alike").groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*DOCUMENT, "start", "n")).alias("one"))
+    # ``n`` follows from the content and is a key for the same reason.
+    equal = shared.where("not alike").join(kinds.where("copies > 1").select("anchor", "content", "one.n"), ["anchor", "content", "n"])
+    equal = equal.select(*DOCUMENT, "start", stop).union(shared.where("alike").select(*DOCUMENT, "start", stop))
 
     # Different stretches with one anchor: fetch their texts and compare them in shards.
     per_shard = SHARD_BYTES // (2 * length)
-    mixed = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1").select(
-        "anchor", F.ceil(F.col("kinds") / per_shard).cast("int").alias("shards"))
-    wanted = (kinds.join(mixed, "anchor").select("one.*", "anchor", "content", "shards")
-              .groupBy("id", "digest").agg(F.collect_list(F.struct("start", "n", "anchor", "content", "shards")).alias("wanted"))
-              .withColumnsRenamed({"id": "__id", "digest": "__digest"}))
-    texts = (docs.join(wanted, F.col("id").eqNullSafe(F.col("__id")) & (F.col("digest") == F.col("__digest")))
-             .select("id", "digest", "text", F.explode("wanted").alias("w"))
-             .select("id", "digest", "w.*", F.substring("text", F.col("w.start").cast("int") + 1, F.col("w.n") + (length - 1)).alias("text")))
+    shards = kinds.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / per_shard).cast("int").alias("shards"))
+    wanted = (kinds.join(shards, "anchor").select("one.*", "anchor", "content", "shards")
+              .groupBy(*DOCUMENT).agg(F.collect_list(F.struct("start", "n", "anchor", "content", "shards")).alias("wanted")))
+    # A hash of the columns that are not needed here: with it, this join reads what the one that removes the ranges
+    # reads, and Spark shuffles the texts once for both.
+    others = [F.col(f"`{f.name}`") for f in docs.schema if f.name not in (*DOCUMENT, "text") and "map<" not in f.dataType.simpleString()]
+    texts = (by_document(docs).join(wanted, DOCUMENT)
+             .select(*DOCUMENT, "text", F.xxhash64(F.lit(0), *others).alias("others"), F.explode("wanted").alias("w"))
+             .select(*DOCUMENT, "others", "w.*", F.substring("text", F.col("w.start") + 1, F.col("w.n") + (length - 1)).alias("text")))
     own = F.pmod("content", "shards").cast("int")
     texts = (texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
              .select("anchor", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own",
-                     "id", "digest", "start", "text"))
+                     *DOCUMENT, "start", "text", "others"))
     keys = ["anchor", "low", "high"]
-    stretch = [*keys, "own", "id", "digest", "start"]
+    stretch = [*keys, "own", *DOCUMENT, "start"]
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in shard_frames(whole_sets(without_copies(frames, stretch), keys), keys):
@@ -266,12 +275,16 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
             for side, shard in zip(sides, shards):
                 part, first, last = shard.spans()
                 start = side["start"].to_numpy()[part]
-                yield pd.DataFrame({"id": side["id"].to_numpy()[part], "digest": side["digest"].to_numpy()[part],
+                yield pd.DataFrame({"row": side["row"].to_numpy()[part], "size": side["size"].to_numpy()[part],
                                     "start": start + first, "stop": start + last + length})
 
-    found = texts.repartition(*keys).sortWithinPartitions(*stretch).mapInPandas(
-        compare, f"id {docs.schema['id'].dataType.simpleString()}, digest long, start long, stop long")
-    return equal.union(found)
+    return equal.union(texts.repartition(*keys).sortWithinPartitions(*stretch).mapInPandas(
+        compare, "row long, size int, start int, stop int"))
+
+
+def by_document(docs: DataFrame) -> DataFrame:
+    """``docs`` dealt by document, for joins on ``DOCUMENT``."""
+    return docs.repartition(*DOCUMENT)
 
 
 def without_copies(frames: Iterator[pd.DataFrame], columns: list[str]) -> Iterator[pd.DataFrame]:
@@ -309,11 +322,15 @@ def shard_frames(frames: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd
 
 
 def with_spans(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """``docs`` with the texts as bytes in ``__bytes`` and their repeated ranges in ``__spans``, null if there are none."""
-    rows = docs.withColumn("__bytes", F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))).withColumn("__digest", F.xxhash64("__bytes"))
-    spans = (repeated_spans(rows.select(F.col(id_col).alias("id"), F.col("__bytes").alias("text"), F.col("__digest").alias("digest")), length)
-             .groupBy(F.col("id").alias("__id"), F.col("digest").alias("__same")).agg(F.collect_set(F.struct("start", "stop")).alias("__spans")))
-    return rows.join(spans, F.col(id_col).eqNullSafe(F.col("__id")) & (F.col("__digest") == F.col("__same")), "left")
+    """``docs`` with the texts as bytes in ``text`` and their repeated ranges in ``spans``, null if there are none.
+
+    Other columns keep their values under the names ``_0``, ``_1`` and so on, in their order.
+    """
+    text = F.coalesce(F.col(f"`{text_col}`").cast("binary"), F.lit(b""))
+    rows = docs.select(*(F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(docs.columns) if c != text_col), text.alias("text"),
+                       F.xxhash64(F.lit(0), f"`{id_col}`", text).alias("row"), F.octet_length(text).alias("size"))
+    spans = repeated_spans(rows, length).groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    return by_document(rows).join(spans, DOCUMENT, "left")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
@@ -332,8 +349,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     found = with_spans(docs.select(id_col, text_col), id_col, text_col, length)
     schema = f"id {docs.schema[id_col].dataType.simpleString()}, kept binary, n_bytes long, n_removed long, n_spans long"
-    return (found.select(F.col(id_col).alias("id"), F.col("__bytes").alias("text"), F.col("__spans").alias("spans"))
-            .mapInPandas(remove, schema).withColumnRenamed("id", id_col))
+    return found.select(F.col("_0").alias("id"), "text", "spans").mapInPandas(remove, schema).withColumnRenamed("id", id_col)
 
 
 def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = MATCH_BYTES) -> DataFrame:
@@ -345,8 +361,8 @@ def drop_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def left_over(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([without(text, own)[0].decode("utf-8", "ignore") for text, own in zip(texts, spans)], dtype=object)
 
-    found = with_spans(docs, id_col, text_col, length).drop(text_col).withColumn(text_col, left_over("__bytes", "__spans"))
-    return found.where(F.trim(text_col) != "").select(*docs.columns)
+    found = with_spans(docs, id_col, text_col, length).withColumn("left", left_over("text", "spans")).where(F.trim("left") != "")
+    return found.select(*(F.col("left" if c == text_col else f"_{k}").alias(c) for k, c in enumerate(docs.columns)))
 
 
 def without(text: bytes, spans) -> tuple[bytes, int]:
