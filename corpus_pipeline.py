@@ -17,13 +17,16 @@ from tablemine.sources.tables import load
 
 # Documents that Spark hands to a Python worker at a time; the default of 10,000 whole texts takes much memory.
 DOCUMENTS_PER_BATCH = 1000
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+# Passages of more than 50 words are longer than this in all languages of the corpus.
+PASSAGE_BYTES = 200
 
 
 def small_batches(stage):
-    """Run a stage with few documents in memory at a time.  The setting stays with the session."""
+    """Run a stage with few documents in memory at a time.  The setting must last until the stage's result is written."""
     @wraps(stage)
     def run_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", DOCUMENTS_PER_BATCH)
+        spark.conf.set(BATCH_SETTING, DOCUMENTS_PER_BATCH)
         return stage(spark, docs, data_dir)
 
     return run_stage
@@ -44,7 +47,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 @small_batches
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out of the documents that occur elsewhere too; documents without any text left go."""
-    return _measured(suffix_dedup.drop_repeats(docs))
+    return _measured(suffix_dedup.drop_repeats(docs, length=PASSAGE_BYTES))
 
 
 @small_batches
@@ -76,8 +79,20 @@ def _measured(docs: DataFrame) -> DataFrame:
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the documents and return the packed pieces."""
     docs, folder = load(spark, data_dir, "documents"), fresh_path(spark, "corpus_pipeline")
-    for k, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{k}"
-        stage(spark, docs, data_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    batch = spark.conf.get(BATCH_SETTING)
+    try:
+        for k, (_, stage) in enumerate(STAGES):
+            path = f"{folder}/{k}"
+            stage(spark, docs, data_dir).write.parquet(path)
+            docs = spark.read.parquet(path)
+            if k:
+                remove_stage(spark, f"{folder}/{k - 1}")
+    finally:
+        spark.conf.set(BATCH_SETTING, batch)
     return docs
+
+
+def remove_stage(spark: SparkSession, path: str) -> None:
+    """Delete a stage's documents, written in this run, once the next stage is written."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
