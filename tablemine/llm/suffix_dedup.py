@@ -35,6 +35,8 @@ GRAM_BYTES = 32
 # Positions of a suffix array; two ranks and a position then fit one sortable 64-bit number.
 POSITION_BITS = 21
 SHARD_BYTES = 1 << 20
+# Stretches with one anchor that a task takes in a join; more are spread over several tasks.
+SPREAD_ROWS = 10_000
 # What tells documents apart: a hash of id and text, and the number of bytes.
 DOCUMENT = ["row", "size"]
 
@@ -238,13 +240,16 @@ def repeated_spans(docs: DataFrame, length: int = MATCH_BYTES) -> DataFrame:
     # Most anchors occur once, and their stretches end here.  The second key follows from the first; it makes Spark deal
     # the grouped side anew, and only then does it split the rows of a very frequent anchor over several tasks.
     anchors = (pieces.groupBy("anchor").agg(F.count(F.lit(1)).alias("copies"), (F.min("content") == F.max("content")).alias("alike"))
-               .where("copies > 1").select("anchor", "alike", F.shiftright("anchor", 32).alias("half")))
+               .where("copies > 1").select("anchor", "alike", F.ceil(F.col("copies") / SPREAD_ROWS).cast("int").alias("spread"),
+                                           F.shiftright("anchor", 32).alias("half")))
     shared = stored(pieces.withColumn("half", F.shiftright("anchor", 32)).join(anchors, ["anchor", "half"]).drop("half"), "shared")
     stop = (F.col("start") + F.col("n") + (length - 1)).alias("stop")
-    kinds = shared.where("not alike").groupBy("anchor", "content").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct(*DOCUMENT, "start", "n")).alias("one"))
-    # ``n`` follows from the content and is a key for the same reason.
-    equal = shared.where("not alike").join(kinds.where("copies > 1").select("anchor", "content", "one.n"), ["anchor", "content", "n"])
+    mixed = shared.where("not alike")
+    kinds = mixed.groupBy("anchor", "content").agg(
+        F.count(F.lit(1)).alias("copies"), F.max("spread").alias("spread"), F.min(F.struct(*DOCUMENT, "start", "n")).alias("one"))
+    parts = F.explode(F.sequence(F.lit(0), F.col("spread") - 1)).alias("part")
+    equal = (mixed.withColumn("part", F.pmod(F.xxhash64(*DOCUMENT, "start"), "spread").cast("int"))
+             .join(kinds.where("copies > 1").select("anchor", "content", parts), ["anchor", "content", "part"]))
     equal = equal.select(*DOCUMENT, "start", stop).union(shared.where("alike").select(*DOCUMENT, "start", stop))
 
     # Different stretches with one anchor: fetch their texts and compare them in shards.
