@@ -47,7 +47,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 @small_batches
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out of the documents that occur elsewhere too; documents without any text left go."""
-    return _measured(suffix_dedup.drop_repeats(docs, length=PASSAGE_BYTES))
+    # Without the old text length, which nobody reads, all joins read the same columns and the texts are shuffled once.
+    kept = suffix_dedup.drop_repeats(docs.drop("n_chars"), length=PASSAGE_BYTES)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns) if "n_chars" in docs.columns else kept
 
 
 @small_batches
