@@ -1,21 +1,14 @@
 """Joins of indicator tables on a natural key.
 
-``outer_merge`` folds full outer equi-joins left to right and keeps one
-coalesced key.  Adaptive execution splits skewed partitions of inner and
-one-sided outer joins, but not of full outer joins, so keys that hold very many
-rows are handled here:
-
-* Key counts of each input come from a column-pruned aggregate; the counts of
-  a join result follow from its inputs' counts (max(1, a) x max(1, b)), so the
-  hot keys of every step of a fold are found in one small job and no
-  intermediate join is computed to find them.
-* Rows of hot keys (never more keys than rows / ``hot_rows``) take a separate
-  path: exact copies are collapsed to one row with a multiplicity, the rows of
-  the key's larger side are spread over ``salts`` buckets by a content hash,
-  those of its smaller side are repeated once per bucket, and the multiplicities
-  are expanded after the inner join.  Every pair of rows is produced exactly
-  once, in parallel.
-* All other keys go through an ordinary full outer join.
+``outer_merge`` joins any number of tables in full and shuffles each of them once.  A chain of full outer joins would
+shuffle every intermediate result again, because no side of a full outer join keeps its place.  So the keys of all
+tables are united first, and each table is then joined to them from the left, which leaves the result where it is.
+
+A key that holds very many rows would still end in one task.  Such keys are found by a heavy-hitter summary of each
+table's key column, a sketch of fixed size that tasks make and merge, so nothing on the way grows with the number of
+keys.  The rows of a heavy key take the same way under a longer key: exact copies are collapsed to one row with a
+multiplicity, the rows of the table that has most of them are dealt into ``salts`` buckets by their content, and those
+of the other tables are repeated in every bucket.  Every combination of rows is made exactly once, in parallel.
 """
 
 from __future__ import annotations
@@ -25,37 +18,53 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of one table from which a key counts as heavy.
 HOT_ROWS = 2_000_000
+# Keys that a summary tracks, and the most it reports for one table.
+TRACKED_KEYS = 20_000
+HEAVY_KEYS = 1_000
 # Copies of a row that one array element stands for while they are expanded.
 COPY_BLOCK = 100_000
 SALTS = 64
 
 
-def _check_names(a: DataFrame, b: DataFrame, on: str) -> None:
-    clash = (set(a.columns) & set(b.columns)) - {on}
+def _check_names(dfs: list[DataFrame], on: str) -> None:
+    names = [c for df in dfs for c in df.columns if c != on]
+    clash = {c for c in names if names.count(c) > 1}
     if clash:
-        raise ValueError(f"non-key columns appear on both sides: {sorted(clash)}")
+        raise ValueError(f"non-key columns appear in several tables: {sorted(clash)}")
 
 
-def key_counts(df: DataFrame, on: str) -> DataFrame:
-    """Rows per non-NULL key (a partial aggregate over the key column only)."""
-    return df.where(F.col(on).isNotNull()).groupBy(on).agg(F.count(F.lit(1)).alias("__cnt"))
+def heavy_keys(dfs: list[DataFrame], on: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """``(on, __most)``: keys with more than ``hot_rows`` rows in some table, and the number of the table with most.
 
+    At most ``HEAVY_KEYS`` keys for each table.  Others, as well as keys too rare to stand out in a summary, are left to
+    the ordinary join, which sorts and spills.
+    """
+    keys = reduce(DataFrame.unionByName, [df.where(F.col(on).isNotNull()).select(on, F.lit(i).alias("__i")) for i, df in enumerate(dfs)])
+    top = keys.groupBy("__i").agg(F.expr(f"approx_top_k(`{on}`, {HEAVY_KEYS}, {TRACKED_KEYS})").alias("__top"))
+    counts = top.select("__i", F.inline("__top")).toDF("__i", on, "__rows")
+    return (counts.groupBy(on).agg(F.max("__rows").alias("__rows"), F.max_by("__i", F.struct("__rows", "__i")).alias("__most"))
+            .where(F.col("__rows") > hot_rows).drop("__rows"))
 
-def _collapse(df: DataFrame) -> DataFrame:
-    """Exact copies become one row with a multiplicity ``__m``."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__m"))
 
+def _attach(keys: DataFrame, dfs: list[DataFrame], on: list[str]) -> DataFrame:
+    """All combinations of the tables' rows for each key; the keys' place is kept from join to join."""
+    return reduce(lambda out, df: out.join(df, on, "left"), dfs, keys)
 
-def _salted(df: DataFrame, key: str, listed: list, spread_listed: bool, salts: int) -> DataFrame:
-    """Spread the rows of some keys over ``salts`` buckets and repeat those of the others in every bucket.
 
-    The ``listed`` keys are the spread ones if ``spread_listed``, else the repeated ones.
-    """
-    own = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)).cast("int")
-    chosen = F.col(key).isin(listed) if spread_listed else ~F.col(key).isin(listed)
-    buckets = F.when(chosen, F.array(own)).otherwise(F.sequence(F.lit(0), F.lit(salts - 1)))
-    return df.withColumn("__salt", F.explode(buckets))
+def _merge_heavy(dfs: list[DataFrame], on: str, heavy: DataFrame, salts: int) -> DataFrame:
+    """The merge of the rows with a heavy key."""
+    parts = []
+    for i, df in enumerate(dfs):
+        rows = df.join(heavy, on).groupBy(*df.columns, "__most").agg(F.count(F.lit(1)).alias(f"__m{i}"))
+        own = F.pmod(F.xxhash64(*df.columns), F.lit(salts)).cast("int")
+        buckets = F.when(F.col("__most") == i, F.array(own)).otherwise(F.sequence(F.lit(0), F.lit(salts - 1)))
+        parts.append(rows.withColumn("__salt", F.explode(buckets)))
+    # Only the buckets that the table with most rows fills; every row of the others meets all of them.
+    keys = reduce(DataFrame.unionByName, [p.where(F.col("__most") == i).select(on, "__salt") for i, p in enumerate(parts)]).distinct()
+    times = reduce(lambda a, b: a * b, [F.coalesce(f"__m{i}", F.lit(1)) for i in range(len(dfs))])
+    return repeat_rows(_attach(keys, [p.drop("__most") for p in parts], [on, "__salt"]), times)
 
 
 def repeat_rows(df: DataFrame, times) -> DataFrame:
@@ -65,104 +74,27 @@ def repeat_rows(df: DataFrame, times) -> DataFrame:
     return blocks.withColumn("__rep", F.explode(F.sequence(F.lit(1).cast("long"), F.least(block, F.col("__left") - F.col("__at")))))
 
 
-def full_outer_join(a: DataFrame, b: DataFrame, on: str, hot: dict | None = None,
-                    salts: int = SALTS) -> DataFrame:
-    """Full outer equi-join with one coalesced key first.
+def outer_merge(dfs, on: str, hot_rows: int = HOT_ROWS, salts: int = SALTS) -> DataFrame:
+    """Full outer equi-join of the frames on an exact key, which comes first in the result.
 
-    ``hot`` maps each hot key to ``(rows in a, rows in b)``; when omitted it is
-    found from the inputs' key counts (one small job).
-    """
-    _check_names(a, b, on)
-    if hot is None:
-        hot = hot_keys([key_counts(a, on), key_counts(b, on)], on)[0]
-    a_rest = [c for c in a.columns if c != on]
-    b_rest = [c for c in b.columns if c != on]
-    cols = [F.coalesce(F.col("__ka"), F.col("__kb")).alias(on)] + [F.col(c) for c in a_rest + b_rest]
-    la = a.withColumnRenamed(on, "__ka")
-    lb = b.withColumnRenamed(on, "__kb")
-    if not hot:
-        return la.join(lb, F.col("__ka") == F.col("__kb"), "full_outer").select(*cols)
-    keys = sorted(hot)
-    in_a = {k for k, (ca, _) in hot.items() if ca > 0}
-    in_b = {k for k, (_, cb) in hot.items() if cb > 0}
-    both = sorted(in_a & in_b)
-    # NULL keys never match and are never hot; they stay on the ordinary path.
-    cold = la.where(F.col("__ka").isNull() | ~F.col("__ka").isin(keys)).join(
-        lb.where(F.col("__kb").isNull() | ~F.col("__kb").isin(keys)), F.col("__ka") == F.col("__kb"), "full_outer")
-    parts = [cold.select(*cols)]
-    # Hot keys present on one side only keep their rows with NULLs for the other side.
-    a_only = sorted(in_a - in_b)
-    b_only = sorted(in_b - in_a)
-    if a_only:
-        pa = la.where(F.col("__ka").isin(a_only)).withColumn("__kb", F.lit(None).cast(a.schema[on].dataType))
-        for c in b_rest:
-            pa = pa.withColumn(c, F.lit(None).cast(b.schema[c].dataType))
-        parts.append(pa.select(*cols))
-    if b_only:
-        pb = lb.where(F.col("__kb").isin(b_only)).withColumn("__ka", F.lit(None).cast(b.schema[on].dataType))
-        for c in a_rest:
-            pb = pb.withColumn(c, F.lit(None).cast(a.schema[c].dataType))
-        parts.append(pb.select(*cols))
-    if both:
-        left_larger = [k for k in both if hot[k][0] >= hot[k][1]]
-        ha = _salted(_collapse(la.where(F.col("__ka").isin(both))), "__ka", left_larger, True, salts)
-        hb = _salted(_collapse(lb.where(F.col("__kb").isin(both))), "__kb", left_larger, False, salts)
-        pairs = ha.withColumnRenamed("__m", "__ma").join(
-            hb.withColumnRenamed("__m", "__mb"), (F.col("__ka") == F.col("__kb")) & (ha["__salt"] == hb["__salt"]), "inner")
-        parts.append(repeat_rows(pairs, F.col("__ma") * F.col("__mb")).select(*cols))
-    joined = parts[0]
-    for p in parts[1:]:
-        joined = joined.unionByName(p)
-    return joined
-
-
-def hot_keys(counts, on: str, hot_rows: int = HOT_ROWS) -> list[dict]:
-    """Hot keys of each step of a left-to-right fold of full outer joins, in one job.
-
-    ``counts`` holds each input's key counts.  The rows of a key after step s
-    are the product of max(1, count) over the inputs so far, so step s joins
-    ``prefix`` rows with ``counts[s]`` rows; a key is hot at that step when
-    either side exceeds ``hot_rows``.  Returns, per step, ``{key: (left rows,
-    right rows)}``.
-    """
-    table = counts[0].withColumnRenamed("__cnt", "__c0")
-    for i, c in enumerate(counts[1:], start=1):
-        table = table.join(c.withColumnRenamed("__cnt", f"__c{i}"), on, "full_outer")
-    n = len(counts)
-    prefix = [F.coalesce(F.col("__c0"), F.lit(0))]
-    for i in range(1, n):
-        prev = prefix[-1]
-        prefix.append(F.greatest(prev, F.lit(1)) * F.greatest(F.coalesce(F.col(f"__c{i}"), F.lit(0)), F.lit(1))
-                      * F.when(prev + F.coalesce(F.col(f"__c{i}"), F.lit(0)) > 0, 1).otherwise(0))
-    steps = []
-    for s in range(1, n):
-        left, right = prefix[s - 1], F.coalesce(F.col(f"__c{s}"), F.lit(0))
-        steps.append(F.struct((left > hot_rows) | (right > hot_rows), left.cast("long"), right.cast("long")))
-    any_hot = reduce(lambda x, y: x | y, [st.getField("col1") for st in steps])
-    rows = table.where(any_hot).select(on, *[st.alias(f"__s{i}") for i, st in enumerate(steps)]).collect()
-    out = [dict() for _ in steps]
-    for r in rows:
-        for i in range(len(steps)):
-            flag, left, right = r[f"__s{i}"]
-            if flag:
-                out[i][r[on]] = (int(left), int(right))
-    return out
-
-
-def outer_merge(dfs, on: str, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Full outer equi-join of the frames, left to right, on an exact key.
-
-    The key is the first non-NULL of the inputs' keys; non-key names must not
-    clash.  A key repeated in several inputs yields every combination; a key in
-    one input keeps its row with NULLs elsewhere.  Hot keys of every step are
-    found together, from the inputs' key counts, in one small job.
+    Non-key names must not clash.  A key repeated in several inputs yields every combination; a key in one input
+    keeps its rows with NULLs elsewhere.  NULL keys match nothing, and their rows are kept.
     """
     dfs = list(dfs)
-    hot = hot_keys([key_counts(d, on) for d in dfs], on, hot_rows)
-    out = dfs[0]
-    for step, nxt in enumerate(dfs[1:]):
-        out = full_outer_join(out, nxt, on, hot=hot[step])
-    return out
+    _check_names(dfs, on)
+    columns = [on, *(c for df in dfs for c in df.columns if c != on)]
+    heavy = heavy_keys(dfs, on, hot_rows)
+    found = heavy.collect()  # at most HEAVY_KEYS for each table
+    usual, parts = dfs, []
+    if found:
+        heavy = F.broadcast(dfs[0].sparkSession.createDataFrame(found, heavy.schema))
+        usual = [df.join(heavy, on, "left_anti") for df in dfs]
+        parts.append(_merge_heavy(dfs, on, heavy, salts).select(*columns))
+    keys = reduce(DataFrame.unionByName, [df.where(F.col(on).isNotNull()).select(on) for df in usual]).distinct()
+    parts.append(_attach(keys, usual, [on]).select(*columns))
+    for df in dfs:
+        parts.append(df.where(F.col(on).isNull()))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts).select(*columns)
 
 
 def inner_align(rows: DataFrame, other: DataFrame, on: str) -> DataFrame:

@@ -125,3 +125,45 @@ def test_merge_of_keys_hot_on_either_side(spark):
     got = {r.k: (r.n, r.d) for r in outer_merge([left, right], "k", hot_rows=50).groupBy("k").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct("a", "b")).alias("d")).collect()}
     assert got == {"L": (600, 300), "R": (200, 200), "C": (6300, 1), "x": (1, 1), "y": (1, 1)}
+
+
+def test_sketched_brackets_keep_quantiles_exact(spark, monkeypatch):
+    from tablemine.operators import quantile
+    # A coarse sketch, so that groups of a few thousand rows are bracketed in part and narrowed again.
+    monkeypatch.setattr(quantile, "ACCURACY", 200)
+    rng = random.Random(3)
+    rows = [("smooth", rng.gauss(0, 1)) for _ in range(6000)] + [("steps", float(rng.choice([1, 1, 1, 2, 9]))) for _ in range(5000)]
+    rows += [("skewed", math.exp(rng.gauss(0, 9))) for _ in range(4000)] + [("small", float(i)) for i in range(7)]
+    df, probs = spark.createDataFrame(rows, "g string, v double").repartition(6), [0.9, 0.01, 0.5, 1.0, 0.0]
+    for range_rows in (1_000_000, 100):
+        low = lower_quantiles(df, "v", probs, ["g"], list("abcde"), range_rows).collect()
+        mid = {r.g: r for r in interpolated_quantiles(df, "v", probs, ["g"], list("abcde"), range_rows).collect()}
+        for r in low:
+            own = [v for g, v in rows if g == r.g]
+            assert [r.n, *r[2:]] == [len(own), *(_lower(own, p) for p in probs)]
+            assert np.allclose(mid[r.g][2:], np.quantile(own, probs), rtol=1e-12)
+    assert lower_quantiles(df.where("v > 1e300"), "v", [0.5], ["g"]).count() == 0
+
+
+def test_merge_shuffles_each_table_once(spark):
+    g, i, p = _merge_rows(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = outer_merge([g, i, p], "area")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The three tables and their united keys.
+    assert plan.count("Exchange hashpartitioning") == 4
+
+
+def test_rows_of_a_heavy_key_are_spread_over_tasks(spark):
+    left = spark.createDataFrame([("H", i) for i in range(3000)] + [("x", 0)], "k string, a int")
+    right = spark.createDataFrame([("H", 1), ("H", 2), ("y", 3)], "k string, b int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = outer_merge([left, right], "k", hot_rows=100)
+        tasks = merged.where("k = 'H'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sum(r["count"] for r in tasks) == 6000 and max(r["count"] for r in tasks) < 3000
