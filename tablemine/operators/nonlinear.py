@@ -2,22 +2,19 @@
 one-hidden-layer neural network.
 
 * The forest is MLlib's distributed random forest.
-* Support-vector regression with a radial kernel uses random Fourier features
-  (Rahimi and Recht, 2007): z(x) = sqrt(2/D) cos(W x + b) with W ~ N(0, 2 gamma),
-  so the kernel model becomes linear in D features and its primal objective
-  C sum L_eps(y - f(x)) + |w|^2 / 2 is minimised by data-parallel L-BFGS.  The
-  epsilon-insensitive loss is smoothed over a width ``delta`` past epsilon so the
-  objective is differentiable.
-* The network (ReLU hidden layer, squared loss with an L2 penalty) is trained
-  by the same data-parallel L-BFGS; inputs are standardised with training
-  means and deviations.
-
-Worker functions are closures that import what they use, so executors need
-nothing from this package.
+* Support-vector regression with a radial kernel is fitted in the span of landmark rows (Nystroem's method):
+  with K the kernel among landmarks, z(x) = K^(-1/2) k(x) makes the model linear in z, and exact where every row is a
+  landmark.  The epsilon-insensitive loss is smoothed less and less, and the duality gap of the problem without any
+  smoothing is measured at the end: the objective is at most that much above the best one.
+* The network has one ReLU layer, a squared loss with an L2 penalty and standardised inputs.  It is trained on all rows
+  at a time by L-BFGS or in mini-batches by Adam, and can go on from an earlier network.
+
+Both take one small job over packed rows for each step.
 """
 
 from __future__ import annotations
 
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablemine.operators.optimize import distributed_objective, lbfgs
-from tablemine.session import cut_lineage
+from tablemine.operators.blocks import Blocks
+from tablemine.operators.optimize import adam, lbfgs
 
 
 # ---------------------------------------------------------------- random forest
@@ -68,105 +65,86 @@ def _standardiser(train: DataFrame, features: str, p: int) -> tuple[np.ndarray,
     return mean, sd
 
 
-ROWS_PER_PARTITION = 1_000_000
-
-
-def _materialise(train: DataFrame, features: str, label: str) -> DataFrame:
-    """The training rows, checkpointed and cached, in partitions of about a million rows:
-    every optimiser step is one job over them, so tiny partitions would only add overhead."""
-    rows = cut_lineage(train.select(F.col(features).alias("x"), F.col(label).cast("double").alias("y")))
-    n = rows.count()
-    parts = max(1, min(rows.rdd.getNumPartitions(), -(-n // ROWS_PER_PARTITION)))
-    return rows.coalesce(parts).cache()
+# ---------------------------------------------------------------- kernel SVR
 
+LANDMARKS = 256
+# Widths over which the loss is smoothed, one after the other, as shares of the labels' spread.
+SMOOTHING = (0.1, 0.01, 0.001)
 
-# ---------------------------------------------------------------- kernel SVR
 
 @dataclass
 class KernelSVR:
-    w_rff: np.ndarray
-    b_rff: np.ndarray
+    """f(x) = sum coef_i exp(-gamma |x - landmark_i|^2) + intercept; ``gap`` bounds how far the fit is from the best one."""
+
+    landmarks: np.ndarray
+    gamma: float
     coef: np.ndarray
     intercept: float
+    objective: float
+    gap: float
 
     def predict(self, rows: DataFrame, features: str, out: str = "prediction") -> DataFrame:
         """Score rows in parallel (NumPy per Arrow batch); adds ``out``."""
-        w, b, coef, b0 = self.w_rff.tolist(), self.b_rff.tolist(), self.coef.tolist(), self.intercept
-
         def run(batches):
-            import numpy as np
-            wr, br, cf = np.asarray(w), np.asarray(b), np.asarray(coef)
             for pdf in batches:
-                if pdf.empty:
-                    pdf[out] = []
-                    yield pdf
-                    continue
-                x = np.vstack(pdf[features].to_numpy()).astype(float)
-                z = np.sqrt(2.0 / len(br)) * np.cos(x @ wr + br)
-                pdf[out] = z @ cf + b0
-                yield pdf
+                x = np.vstack(pdf[features].to_numpy()).astype(float) if len(pdf) else np.zeros((0, self.landmarks.shape[1]))
+                yield pdf.assign(**{out: radial_kernel(x, self.landmarks, self.gamma) @ self.coef + self.intercept})
         return _score(rows, run, out)
 
 
-def _svr_partial(w_rff, b_rff, c, eps, delta):
-    w_rff = np.asarray(w_rff).tolist()
-    b_rff = np.asarray(b_rff).tolist()
-
-    def make(theta):
-        def run(batches):
-            import numpy as np
-            import pandas as pd
-            wr, br, th = np.asarray(w_rff), np.asarray(b_rff), np.asarray(theta)
-            d = len(br)
-            loss, grad = 0.0, np.zeros(d + 1)
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = np.vstack(pdf["x"].to_numpy()).astype(float)
-                y = pdf["y"].to_numpy(float)
-                z = np.sqrt(2.0 / d) * np.cos(x @ wr + br)
-                r = y - (z @ th[:d] + th[d])
-                u = np.abs(r) - eps
-                quad = (u > 0) & (u <= delta)
-                lin = u > delta
-                loss += c * (np.sum(u[quad] ** 2) / (2 * delta) + np.sum(u[lin] - delta / 2))
-                dl = np.where(quad, u / delta, 0.0) + np.where(lin, 1.0, 0.0)
-                dr = -c * np.sign(r) * dl
-                grad[:d] += z.T @ dr
-                grad[d] += dr.sum()
-            yield pd.DataFrame([(loss, grad.tolist())], columns=["loss", "grad"])
-        return run
-    return make
+def radial_kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
+    far = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
+    return np.exp(-gamma * np.maximum(far, 0))
 
 
 def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0, epsilon: float = 0.1,
-            gamma: float | None = None, components: int = 256, seed: int = 42, max_iter: int = 200,
-            delta: float = 0.1, tol: float = 1e-6) -> KernelSVR:
-    """RBF support-vector regression through random Fourier features.
+            gamma: float | None = None, landmarks: int = LANDMARKS, max_iter: int = 200, tol: float = 1e-7) -> KernelSVR:
+    """RBF support-vector regression: |w|^2 / 2 + c sum max(0, |error| - epsilon), on at most ``landmarks`` landmarks.
 
-    ``gamma`` defaults to 1 / (p Var(X)), the variance taken over every feature
-    value of the training rows (one aggregate).
+    ``gamma`` defaults to 1 / (p Var(X)), the variance taken over every feature value of the training rows.
     """
+    values = train.select(F.explode(features).alias("v")).agg(F.var_pop("v"), F.avg("v")).first()
     if gamma is None:
-        st = train.select(F.explode(F.col(features)).alias("v")).agg(F.var_pop("v").alias("v")).first()
-        var = st["v"] or 1.0
-        gamma = 1.0 / (p * var) if var > 0 else 1.0
-    rng = np.random.default_rng(seed)
-    w_rff = rng.normal(0.0, np.sqrt(2.0 * gamma), size=(p, components))
-    b_rff = rng.uniform(0.0, 2.0 * np.pi, size=components)
-    rows = _materialise(train, features, label)
-    data_obj = distributed_objective(rows, _svr_partial(w_rff, b_rff, c, epsilon, delta))
-
-    def objective(theta):
-        f, g = data_obj(theta)
-        w = theta[:components]
-        g = g.copy()
-        g[:components] += w
-        return f + 0.5 * float(w @ w), g
-
-    theta, _, _ = lbfgs(objective, np.zeros(components + 1), max_iter=max_iter, tol=tol)
-    rows.unpersist()
-    return KernelSVR(w_rff=w_rff, b_rff=b_rff, coef=theta[:components], intercept=float(theta[components]))
+        gamma = 1.0 / (p * values[0]) if values[0] else 1.0
+    center = values[1] or 0.0  # distances lose fewer digits near zero
+    spread, middle = train.agg(F.stddev_pop(label), F.avg(label)).first()
+    points = train.where(F.col(label).isNotNull()).select(F.col(features).alias("x")).distinct().orderBy(F.xxhash64("x"), "x").limit(landmarks).collect()
+    points = np.array([r["x"] for r in points], float).reshape(-1, p) - center
+    size, axes = np.linalg.eigh(radial_kernel(points, points, gamma))
+    kept = size > 1e-12 * size.max(initial=0)
+    basis = axes[:, kept] / np.sqrt(size[kept])
+    m = basis.shape[1]
+
+    blocks = Blocks(train, features, label)
+
+    def ask(theta: np.ndarray, width: float, up: float = 1.0, down: float = 1.0) -> np.ndarray:
+        """The loss smoothed over ``width``, its gradient, and the terms of the dual, whose positive and negative variables are scaled."""
+        def part(x, y):
+            z = radial_kernel(x - center, points, gamma) @ basis
+            error = y - z @ theta[:m] - theta[m]
+            over = np.maximum(np.abs(error) - epsilon, 0)
+            dual = c * np.sign(error) * np.minimum(over / width, 1)
+            dual *= np.where(dual > 0, up, down)
+            loss = c * np.where(over < width, over * over / (2 * width), over - width / 2).sum()
+            return np.concatenate([[loss], -dual @ z, [-dual.sum(), c * over.sum(), dual @ y - epsilon * np.abs(dual).sum(),
+                                                       dual[dual > 0].sum(), -dual[dual < 0].sum()]])
+        return blocks.sums(part)
+
+    found = np.append(np.zeros(m), middle or 0.0)
+    if not blocks.count:
+        return KernelSVR(points + center, gamma, np.zeros(len(points)), 0.0, 0.0, 0.0)
+    for width in (share * (spread or 1.0) for share in SMOOTHING):
+        def smooth(theta):
+            sums = ask(theta, width)
+            return sums[0] + theta[:m] @ theta[:m] / 2, sums[1:m + 2] + np.append(theta[:m], 0)
+        found = lbfgs(smooth, found, max_iter=max_iter, tol=tol)[0]
+    # The dual's variables must add up to zero.
+    above, below = ask(found, width)[-2:]
+    sums = ask(found, width, min(1.0, below / above) if above else 1.0, min(1.0, above / below) if below else 1.0)
+    blocks.release()
+    objective = sums[m + 2] + found[:m] @ found[:m] / 2
+    gap = objective - (sums[m + 3] - sums[1:m + 1] @ sums[1:m + 1] / 2)
+    return KernelSVR(points + center, gamma, basis @ found[:m], float(found[m]), float(objective), float(gap))
 
 
 # ---------------------------------------------------------------- neural network
@@ -199,61 +177,56 @@ class ReluNetwork:
         return _score(rows, run, out)
 
 
-def _mlp_partial(mean, sd, p, hidden):
-    mean, sd = np.asarray(mean).tolist(), np.asarray(sd).tolist()
-
-    def make(theta):
-        def run(batches):
-            import numpy as np
-            import pandas as pd
-            th = np.asarray(theta)
-            w1 = th[:p * hidden].reshape(p, hidden)
-            b1 = th[p * hidden:p * hidden + hidden]
-            w2 = th[p * hidden + hidden:p * hidden + 2 * hidden]
-            b2 = th[-1]
-            loss, grad = 0.0, np.zeros(len(th))
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = (np.vstack(pdf["x"].to_numpy()).astype(float) - np.asarray(mean)) / np.asarray(sd)
-                y = pdf["y"].to_numpy(float)
-                a = x @ w1 + b1
-                h = np.maximum(a, 0.0)
-                err = h @ w2 + b2 - y
-                loss += 0.5 * float(err @ err)
-                dh = np.outer(err, w2) * (a > 0)
-                grad[:p * hidden] += (x.T @ dh).ravel()
-                grad[p * hidden:p * hidden + hidden] += dh.sum(axis=0)
-                grad[p * hidden + hidden:p * hidden + 2 * hidden] += h.T @ err
-                grad[-1] += err.sum()
-            yield pd.DataFrame([(loss, grad.tolist())], columns=["loss", "grad"])
-        return run
-    return make
+def network_loss(x: np.ndarray, y: np.ndarray, theta: np.ndarray, hidden: int) -> tuple[float, np.ndarray]:
+    """Half the squared error of a network on standardised rows, and its gradient."""
+    p = x.shape[1]
+    w1, b1, w2 = theta[:p * hidden].reshape(p, hidden), theta[p * hidden:-hidden - 1], theta[-hidden - 1:-1]
+    active = x @ w1 + b1
+    h = np.maximum(active, 0.0)
+    error = h @ w2 + theta[-1] - y
+    back = np.outer(error, w2) * (active > 0)
+    return 0.5 * float(error @ error), np.concatenate([(x.T @ back).ravel(), back.sum(axis=0), h.T @ error, [error.sum()]])
 
 
 def fit_mlp(train: DataFrame, features: str, label: str, p: int, hidden: int = 100, alpha: float = 1e-4,
-            max_iter: int = 500, seed: int = 42, tol: float = 1e-5, gtol: float = 1e-4) -> ReluNetwork:
-    """One ReLU layer of ``hidden`` units; minimises (1/2n) sum err^2 + (alpha / 2n) |W|^2."""
-    mean, sd = _standardiser(train, features, p)
-    rows = _materialise(train, features, label)
-    n = rows.count()
-
-    rng = np.random.default_rng(seed)
-    b_in, b_out = np.sqrt(6.0 / (p + hidden)), np.sqrt(6.0 / (hidden + 1))
-    theta0 = np.concatenate([rng.uniform(-b_in, b_in, p * hidden), rng.uniform(-b_in, b_in, hidden),
-                             rng.uniform(-b_out, b_out, hidden), rng.uniform(-b_out, b_out, 1)])
-    data_obj = distributed_objective(rows, _mlp_partial(mean, sd, p, hidden))
-    weights = np.zeros_like(theta0)
-    weights[:p * hidden] = 1.0
-    weights[p * hidden + hidden:p * hidden + 2 * hidden] = 1.0
-
-    def objective(theta):
-        f, g = data_obj(theta)
-        pen = weights * theta
-        return (f + 0.5 * alpha * float(pen @ theta)) / max(n, 1), (g + alpha * pen) / max(n, 1)
-
-    theta, _, _ = lbfgs(objective, theta0, max_iter=max_iter, tol=tol, gtol=gtol)
-    rows.unpersist()
-    w1 = theta[:p * hidden].reshape(p, hidden)
-    return ReluNetwork(mean=mean, sd=sd, w1=w1, b1=theta[p * hidden:p * hidden + hidden],
-                       w2=theta[p * hidden + hidden:p * hidden + 2 * hidden], b2=float(theta[-1]))
+            max_iter: int = 500, seed: int = 42, tol: float = 1e-5, gtol: float = 1e-4,
+            batch_share: float | None = None, rate: float = 1e-3, start: ReluNetwork | None = None) -> ReluNetwork:
+    """One ReLU layer of ``hidden`` units; minimises (1/2n) sum err^2 + (alpha / 2n) |W|^2.
+
+    Without ``batch_share``, L-BFGS takes at most ``max_iter`` steps over all rows.  With it, Adam takes steps of size
+    ``rate`` over random batches of about that share of the rows, ``max_iter`` times as many as make up all rows.
+    ``start`` is a network to go on from, for example the last one saved by an earlier run.
+    """
+    blocks = Blocks(train, features, label)
+    n = max(1, blocks.count)
+    if start is None:
+        mean, sd = _standardiser(train, features, p)
+        draw = np.random.default_rng(seed)
+        b_in, b_out = np.sqrt(6.0 / (p + hidden)), np.sqrt(6.0 / (hidden + 1))
+        first = np.concatenate([draw.uniform(-b_in, b_in, p * hidden + hidden), draw.uniform(-b_out, b_out, hidden + 1)])
+    else:
+        mean, sd, hidden = start.mean, start.sd, len(start.w2)
+        first = np.concatenate([start.w1.ravel(), start.b1, start.w2, [start.b2]])
+    weights = np.concatenate([np.ones(p * hidden), np.zeros(hidden), np.ones(hidden), [0.0]])
+
+    def objective(theta: np.ndarray, batch: int = 0) -> tuple[float, np.ndarray]:
+        def part(x, y):
+            if batch:
+                own = np.random.default_rng([seed, batch, zlib.crc32(y.tobytes())]).random(len(y)) < batch_share
+                x, y = x[own], y[own]
+            loss, gradient = network_loss((x - mean) / sd, y, theta, hidden)
+            return np.concatenate([[len(y), loss], gradient])
+
+        rows, loss, *gradient = blocks.sums(part)
+        penalty = alpha * weights * theta
+        return loss / max(rows, 1) + penalty @ theta / (2 * n), np.array(gradient) / max(rows, 1) + penalty / n
+
+    if not blocks.count:
+        theta = first
+    elif batch_share is None:
+        theta = lbfgs(objective, first, max_iter=max_iter, tol=tol, gtol=gtol)[0]
+    else:
+        theta = adam(lambda theta, step: objective(theta, step)[1], first, int(max_iter / batch_share), rate)
+    blocks.release()
+    return ReluNetwork(mean=mean, sd=sd, w1=theta[:p * hidden].reshape(p, hidden), b1=theta[p * hidden:-hidden - 1],
+                       w2=theta[-hidden - 1:-1], b2=float(theta[-1]))

@@ -1,56 +1,23 @@
-"""Data-parallel minimisation for models without a closed form.
-
-The objective is a sum over rows.  Each evaluation is one Spark job: every
-partition computes its partial loss and gradient with NumPy (``mapInPandas``)
-and Spark adds the partial gradients as vectors; only the summed vector (one
-value per parameter) reaches the driver, which runs L-BFGS (Nocedal and
-Wright, 2006, algorithm 7.4) with a backtracking line search.  The rows are
-materialised once in the shared folder, so executor loss recomputes only the
-lost partitions.
-"""
+"""Minimisers for models without a closed form: L-BFGS (Nocedal and Wright, 2006, algorithm 7.4) with a
+backtracking line search, and Adam (Kingma and Ba, 2015) for gradients of random batches."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Up to this many partitions the partial gradients are added on the driver.
-DIRECT_SUM_PARTITIONS = 256
-
-_PARTIAL = T.StructType([T.StructField("loss", T.DoubleType()),
-                         T.StructField("grad", T.ArrayType(T.DoubleType()))])
-
-
-def distributed_objective(rows: DataFrame, make_partial: Callable) -> Callable[[np.ndarray], tuple[float, np.ndarray]]:
-    """``theta -> (sum of losses, sum of gradients)`` over ``rows``.
 
-    ``make_partial(theta)`` returns a self-contained mapInPandas function that
-    yields one ``(loss, grad)`` row per partition.
-    """
-    few = rows.rdd.getNumPartitions() <= DIRECT_SUM_PARTITIONS
 
-    def evaluate(theta: np.ndarray):
-        part = rows.mapInPandas(make_partial(theta.tolist()), _PARTIAL)
-        if few:
-            # At most DIRECT_SUM_PARTITIONS partial vectors: add them on the driver
-            # and save the aggregation stage.
-            got = part.collect()
-            if not got:
-                return 0.0, np.zeros_like(theta)
-            return (float(sum(r["loss"] for r in got)),
-                    np.sum([np.asarray(r["grad"], dtype=float) for r in got], axis=0))
-        got = part.agg(F.sum("loss").alias("loss"),
-                       Summarizer.sum(array_to_vector("grad")).alias("grad")).first()
-        if got["grad"] is None:
-            return 0.0, np.zeros_like(theta)
-        return float(got["loss"]), np.asarray(got["grad"].toArray(), dtype=float)
-    return evaluate
+def adam(gradient: Callable[[np.ndarray, int], np.ndarray], x0: np.ndarray, steps: int, rate: float = 1e-3) -> np.ndarray:
+    """``steps`` steps from ``x0`` along ``gradient(x, step)``; the mean of the last tenth of the way is returned."""
+    x, mean, square, tail, last = np.array(x0, dtype=float), 0.0, 0.0, 0.0, max(1, steps // 10)
+    for step in range(1, steps + 1):
+        g = gradient(x, step)
+        mean, square = 0.9 * mean + 0.1 * g, 0.999 * square + 0.001 * g * g
+        x = x - rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        if step > steps - last:
+            tail = tail + x / last
+    return tail if steps else x
 
 
 def lbfgs(fun: Callable[[np.ndarray], tuple[float, np.ndarray]], x0: np.ndarray, max_iter: int = 200,

@@ -137,6 +137,64 @@ def test_nonlinear_models_beat_the_mean(spark):
         assert len(pred) == 400
 
 
+def exact_svr(kernel, y, c, epsilon, sweeps=60):
+    """Dual variables (they sum to zero) of kernel support-vector regression: exact steps along the best pair of rows."""
+    beta, gradient, n = np.zeros(len(y)), -y.astype(float), len(y)
+    for _ in range(sweeps * n):
+        # Steps t raise one variable and lower another; the change of the objective is piecewise quadratic in t.
+        i = int(np.argmin(gradient + epsilon * np.where(beta >= 0, 1, -1) + np.where(beta >= c, 1e9, 0)))
+        bend = np.maximum(kernel[i, i] + np.diag(kernel) - 2 * kernel[i], 1e-12)
+        low, high = np.maximum(-c - beta[i], beta - c), np.minimum(c - beta[i], beta + c)
+        tries = [np.full(n, -beta[i]), beta, *(-(gradient[i] - gradient + epsilon * s) / bend for s in (-2, 0, 2))]
+        steps = np.clip(np.array(tries), low, high)
+        change = bend * steps**2 / 2 + (gradient[i] - gradient) * steps + epsilon * (
+            np.abs(beta[i] + steps) - abs(beta[i]) + np.abs(beta - steps) - np.abs(beta))
+        change[:, i] = 0
+        best, j = np.unravel_index(np.argmin(change), change.shape)
+        if change[best, j] > -1e-13:
+            break
+        beta[i] += steps[best, j]
+        beta[j] -= steps[best, j]
+        gradient += steps[best, j] * (kernel[i] - kernel[j])
+    return beta
+
+
+def test_svr_agrees_with_the_exact_solution(spark):
+    from tablemine.operators.nonlinear import radial_kernel
+    draw = np.random.default_rng(8)
+    x = draw.uniform(-2, 2, size=(300, 2))
+    y = np.sin(2 * x[:, 0]) * 3 + x[:, 1] ** 2 + draw.normal(0, 0.3, 300)
+    df = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "f array<double>, y double")
+    model = fit_svr(df, "f", "y", 2)
+    kernel = radial_kernel(x, x, model.gamma)
+    beta = exact_svr(kernel, y, 1.0, 0.1)
+    best = y @ beta - 0.1 * np.abs(beta).sum() - beta @ kernel @ beta / 2
+    assert abs(beta.sum()) < 1e-9 and 0 <= model.gap < 0.01 * model.objective
+    assert model.objective - model.gap - 1e-3 <= best <= model.objective + 1e-3
+    free = (np.abs(beta) > 1e-6) & (np.abs(beta) < 1 - 1e-6)
+    shift = np.median((y - kernel @ beta - 0.1 * np.sign(beta))[free])
+    got = np.array([r.prediction for r in model.predict(df.coalesce(1), "f").collect()])
+    assert np.abs(got - kernel @ beta - shift).max() < 0.05 * y.std()
+
+
+def test_network_matches_one_trained_in_numpy(spark):
+    from tablemine.operators.nonlinear import network_loss
+    from tablemine.operators.optimize import lbfgs
+    draw = np.random.default_rng(5)
+    x = draw.uniform(-2, 2, size=(500, 2))
+    y = np.sin(2 * x[:, 0]) * 3 + x[:, 1] ** 2
+    df = spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "f array<double>, y double").repartition(3)
+    error = lambda model: model.predict(df, "f").selectExpr("avg(pow(y - prediction, 2))").first()[0]
+    z = (x - x.mean(0)) / x.std(0)
+    plain = lbfgs(lambda t: tuple(v / 500 for v in network_loss(z, y, t, 20)), draw.uniform(-0.5, 0.5, 81), 150, tol=1e-5)
+    whole = fit_mlp(df, "f", "y", 2, hidden=20, max_iter=150)
+    assert error(whole) < max(2 * 2 * plain[1], 0.02 * y.var())
+    # Mini-batches, in two runs of which the second goes on from the first.
+    half = fit_mlp(df, "f", "y", 2, hidden=20, max_iter=30, batch_share=0.3, rate=0.05)
+    more = fit_mlp(df, "f", "y", 2, max_iter=15, batch_share=0.3, rate=0.01, start=half)
+    assert error(more) < error(half) < 0.4 * y.var()
+
+
 def test_exact_split_and_contiguous_folds(spark):
     df = spark.createDataFrame([(f"a{i}", float(i)) for i in range(103)], "area string, v double")
     exact = train_test_split(df, "area", exact=True).collect()
