@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tablemine.sources.checked import load_checked_csv
 from tablemine.sources.files import read_csv
+from tablemine.sources.tables import GENDER_TEXT
 
 # The raw poverty file's header, its safe column name and its declared type.
 RAW_POVERTY_COLUMNS = [
@@ -37,3 +39,12 @@ def read_raw_poverty(spark: SparkSession, path: str) -> DataFrame:
     """Typed poverty rows from the raw CSV; '..' reads as NULL in the numeric columns."""
     return read_csv(spark, path, schema=raw_poverty_schema(), null_token="..",
                     header_names={h: n for h, n, _ in RAW_POVERTY_COLUMNS})
+
+
+# The raw gender file's columns, in file order.
+RAW_GENDER_COLUMNS = [("gii_rank", T.IntegerType()), ("area", T.StringType()), *((name, T.DoubleType()) for name in GENDER_TEXT)]
+
+
+def load_raw_gender(spark: SparkSession, path: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Typed gender rows from the raw CSV, and its faulty lines with file and reason."""
+    return load_checked_csv(spark, path, RAW_GENDER_COLUMNS, out_dir)
