@@ -308,3 +308,110 @@ g AS (SELECT area, rank() OVER (ORDER BY gni DESC) AS gni_position FROM a WHERE
 SELECT a.area, hdi, gni, hdi_position, gni_position, gni_position - hdi_position AS gni_minus_hdi
 FROM a LEFT JOIN h ON a.area = h.area LEFT JOIN g ON a.area = g.area
 """
+
+
+# ---------------------------------------------------------------- long official names
+
+NAME_WORD = r"[\p{L}\p{M}\p{Nd}]+"
+OFFICIAL_SUFFIX = " (Region of)"
+
+
+def name_words(key: str | Column) -> Column:
+    """The different words of an area key: its runs of letters, marks and digits."""
+    return F.array_distinct(F.regexp_extract_all(key, F.lit(NAME_WORD), F.lit(0)))
+
+
+def match_contained_names(names: DataFrame, known: DataFrame) -> DataFrame:
+    """``(name, n_fitting, area_key)``: for each long name, the known areas whose words it holds, and the fullest of them.
+
+    ``names`` has different texts in ``name``, ``known`` different keys in ``area_key``.  A known area waits under its
+    rarest word only, so a name is compared with the few areas that it meets there and common words pair nothing.
+    """
+    words = session.cut_lineage(known.select("area_key", name_words("area_key").alias("words")))
+    each = words.select("area_key", F.explode("words").alias("word"))
+    rarity = each.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    rarest = each.join(rarity, "word").groupBy("area_key").agg(F.min(F.struct("n", "word"))["word"].alias("word"))
+    waiting = words.join(rarest, "area_key").select("area_key", F.col("words").alias("needed"), "word")
+    # Python composes the accents, so the names are stored before they are used twice.
+    long = session.cut_lineage(names.select("name", name_words(area_key("name")).alias("words")))
+    fitting = (long.select("name", "words", F.explode("words").alias("word")).join(waiting, "word")
+               .where(F.size(F.array_except("needed", "words")) == 0))
+    best = fitting.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(-F.size("needed"), "area_key"))["area_key"].alias("area_key"))
+    return long.select("name").join(best, "name", "left").select("name", F.coalesce("n", F.lit(0).cast("long")).alias("n_fitting"), "area_key")
+
+
+def match_official_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link the surveyed areas, under names lengthened like official ones, to the areas of the income table."""
+    surveyed = tb.load(spark, data_dir, tb.POVERTY).where(F.col("area").isNotNull()).select("area").distinct()
+    known = tb.load(spark, data_dir, tb.INCOME).where(F.col("area").isNotNull()).select("area").distinct()
+    return match_contained_names(surveyed.select(F.concat("area", F.lit(OFFICIAL_SUFFIX)).alias("name")),
+                                 known.select(area_key("area").alias("area_key")).distinct())
+
+
+def _words_sql(key: str) -> str:
+    return f"list_distinct(regexp_extract_all({key}, '{NAME_WORD}'))"
+
+
+OFFICIAL_NAMES_SQL = f"""
+WITH n AS (SELECT DISTINCT area || '{OFFICIAL_SUFFIX}' AS name FROM poverty_index WHERE area IS NOT NULL),
+k AS (SELECT DISTINCT {_key_sql()} AS area_key FROM income_inequality WHERE area IS NOT NULL),
+nw AS (SELECT name, unnest({_words_sql(_key_sql('name'))}) AS word FROM n),
+kw AS (SELECT area_key, len({_words_sql('area_key')}) AS size, unnest({_words_sql('area_key')}) AS word FROM k),
+f AS (SELECT name, area_key, size FROM nw JOIN kw USING (word) GROUP BY ALL HAVING count(*) = size),
+b AS (SELECT *, count(*) OVER (PARTITION BY name) AS n_fitting,
+             row_number() OVER (PARTITION BY name ORDER BY size DESC, area_key) AS place FROM f)
+SELECT n.name, coalesce(n_fitting, 0) AS n_fitting, area_key FROM n LEFT JOIN b ON n.name = b.name AND place = 1
+"""
+
+
+# ---------------------------------------------------------------- inequality at the time of a survey
+
+def survey_year(survey: str = "year_and_survey") -> Column:
+    """The year that a survey's label begins with, else NULL."""
+    start = F.substring(survey, 1, 4)
+    return F.when(start.rlike("^[0-9]+$"), start.cast("int"))
+
+
+def nearest_known_year(values: Column, year: Column) -> Column:
+    """``(gap, year, value)`` of the year nearest to ``year`` among the yearly ``values`` that are known, the earlier one on a tie."""
+    points = F.transform(values, lambda v, i: F.struct(F.abs(i + tb.YEARS[0] - year).alias("gap"), (i + tb.YEARS[0]).alias("year"), v.alias("value")))
+    return F.array_min(F.filter(points, lambda p: p["gap"].isNotNull() & p["value"].isNotNull() & ~F.isnan(p["value"])))
+
+
+def inequality_at_survey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poverty survey with the income and education inequality of the nearest year that has a value."""
+    sides = {"income": (tb.INCOME, tb.INCOME_YEARS), "education": (tb.EDUCATION, tb.EDUCATION_YEARS)}
+    # Negated, the latest publication is the smallest value.
+    age = F.coalesce(-F.unix_micros("published_at"), F.lit((1 << 63) - 1)).alias("age")
+    series = _union([tb.load(spark, data_dir, table).select(
+        area_key("area").alias("area_key"), F.struct(age, F.col("area_code").isNull().alias("uncoded"), "area_code", F.array(*years).alias("values")).alias(side))
+        for side, (table, years) in sides.items()]).groupBy("area_key").agg(*[F.min(side).alias(side) for side in sides])
+    surveys = tb.load(spark, data_dir, tb.POVERTY).select("area", "year_and_survey").distinct().withColumns(
+        {"survey_year": survey_year(), "area_key": area_key("area")})
+    found = surveys.join(series, "area_key", "left").withColumns(
+        {side: nearest_known_year(F.col(f"{side}.values"), F.col("survey_year")) for side in sides})
+    return found.select("area", "year_and_survey", "survey_year", *[
+        F.col(f"{side}.{part}").alias(name) for side in sides for part, name in (("value", side), ("year", f"{side}_year"))])
+
+
+def _at_survey_sql() -> str:
+    def side(name: str, table: str, columns) -> str:
+        points = " UNION ALL ".join(f"SELECT k, {y} AS year, {c} AS value FROM {name}_now WHERE NOT isnan({c})" for y, c in zip(tb.YEARS, columns))
+        return f"""{name}_now AS (SELECT * FROM (SELECT *, {_key_sql()} AS k, row_number() OVER (
+  PARTITION BY {_key_sql()} ORDER BY published_at DESC NULLS LAST, area_code) AS place FROM {table}) WHERE place = 1),
+{name}_near AS (SELECT area, year_and_survey, value, year, row_number() OVER (
+  PARTITION BY area, year_and_survey ORDER BY abs(year - survey_year), year) AS place
+  FROM s JOIN ({points}) USING (k) WHERE survey_year IS NOT NULL)"""
+
+    joins = " ".join(f"LEFT JOIN {n}_near {n} ON {n}.area = s.area AND {n}.year_and_survey = s.year_and_survey AND {n}.place = 1"
+                     for n in ("income", "education"))
+    return f"""
+WITH s AS (SELECT DISTINCT area, year_and_survey, {_key_sql()} AS k, CASE WHEN regexp_matches(substr(year_and_survey, 1, 4), '^[0-9]+$')
+           THEN CAST(substr(year_and_survey, 1, 4) AS INTEGER) END AS survey_year FROM poverty_index),
+{side('income', 'income_inequality', tb.INCOME_YEARS)}, {side('education', 'education_inequality', tb.EDUCATION_YEARS)}
+SELECT s.area, s.year_and_survey, s.survey_year, income.value AS income, CAST(income.year AS INTEGER) AS income_year,
+       education.value AS education, CAST(education.year AS INTEGER) AS education_year FROM s {joins}
+"""
+
+
+INEQUALITY_AT_SURVEY_SQL = _at_survey_sql()

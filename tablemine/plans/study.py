@@ -23,6 +23,7 @@ from tablemine.operators.features import f_scores, indicator_columns
 from tablemine.operators.nonlinear import fit_forest, fit_mlp, fit_svr, forest_predict
 from tablemine.operators.quantile import column_lower_medians
 from tablemine.operators.split import assign_folds, train_test_split
+from tablemine.plans.areas import area_key, merged_areas_of
 from tablemine.plans.modeling import CHOSEN_ALPHA, MODEL_FEATURES, TEST_KEY, model_set
 from tablemine.plans.preparation import prepared_dataset
 from tablemine.plans.selection import CATEGORIES, DROPPED_INDICATORS, PREPARED_NUMERIC
@@ -206,3 +207,49 @@ def residual_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
         _cells(ev.residual_at_median(errors, DIAGNOSED), "at_median", F.col("feature"), none, ["median", "n", "mean_error", "std_error"]),
     ]
     return reduce(lambda a, b: a.unionByName(b), parts)
+
+
+# ---------------------------------------------------------------- which indicators the model needs
+
+# Indicators of the merged tables that the chosen model leaves out.
+ADDED_FEATURES = ["edu_ineq_2021", "hdi", "life_expectancy"]
+# Two features that say much the same as others; the model is also tried without both.
+DROPPED_TOGETHER = ["gii_rank", "below_1_25_per_day"]
+
+
+def feature_sets() -> dict[str, list[str]]:
+    """The sets of features to compare, by name: all seven, each one left out, two left out, and one more each."""
+    def without(*left_out: str) -> list[str]:
+        return [f for f in MODEL_FEATURES if f not in left_out]
+
+    return {"study": MODEL_FEATURES, **{f"-{f}": without(f) for f in MODEL_FEATURES},
+            "".join(f"-{f}" for f in DROPPED_TOGETHER): without(*DROPPED_TOGETHER), **{f"+{f}": [*MODEL_FEATURES, f] for f in ADDED_FEATURES}}
+
+
+def compare_feature_sets(rows: DataFrame, features: list[str], sets: dict[str, list[str]], alpha: float) -> list[tuple]:
+    """``(name, terms, test error, ratio to the first set's error)`` of a degree-2 ridge model for each set.
+
+    ``rows`` has ``features`` in that order as an array, ``label`` and ``is_test``.  One pass factors all terms of all
+    features; the model of a set uses the columns of its own terms.
+    """
+    f = rg.compute_factors(rows, "features", len(features), 2, "label", F.when(F.col("is_test"), F.lit(TEST_KEY)).otherwise(F.lit(0)))
+    n_test, results, first = f.count([TEST_KEY]), [], None
+    for name, chosen in sets.items():
+        own = {features.index(c) for c in chosen}
+        terms = [i for i, term in enumerate(f.terms) if own.issuperset(term)]
+        # Without training or test rows there is no error to state.
+        error = math.sqrt(rg.sse(f, [TEST_KEY], rg.fit_ridge(f, [0], terms, alpha)) / n_test) if n_test and f.count([0]) else None
+        first = error if not results else first
+        results.append((name, len(terms), error, error / first if first else None))
+    return results
+
+
+def feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test error of the chosen poverty model without each feature and with indicators of other tables."""
+    added = merged_areas_of(spark, data_dir).select("area_key", *ADDED_FEATURES)
+    for c in ADDED_FEATURES:
+        added = added.where(F.col(c).isNotNull() & ~F.isnan(c))
+    rows = model_set(spark, data_dir).withColumn("area_key", area_key("area")).join(added, "area_key")
+    rows = rows.select("area", F.concat("features", F.array(*ADDED_FEATURES)).alias("features"), "label")
+    results = compare_feature_sets(train_test_split(rows, "area"), [*MODEL_FEATURES, *ADDED_FEATURES], feature_sets(), CHOSEN_ALPHA)
+    return spark.createDataFrame(results, "feature_set string, n_terms int, test_rmse double, ratio double")

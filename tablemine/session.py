@@ -48,6 +48,12 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, uuid.uuid4().hex)
 
 
+def remove_fresh(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run has made at a ``fresh_path``, once nothing reads it any more."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a DataFrame reliably (survives executor loss) and drop its lineage."""
     checkpoint_root(df.sparkSession)

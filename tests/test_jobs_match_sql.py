@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from tablemine.plans import (areas as A, cleaning as C, exploration as X, modeling as M, preparation as P,
-                             profiling as PR, selection as SE, series_jobs as S)
+                             profiling as PR, releases as R, selection as SE, series_jobs as S)
 from tablemine.streaming import latest_series as L
 
 PREP = P.PREPARED_DATASET_SQL
@@ -74,6 +74,9 @@ CASES = [
     (A.poverty_rollup, A.POVERTY_ROLLUP_SQL),
     (A.quarantine_bad_rows, A.QUARANTINE_SQL),
     (A.rank_development, A.RANK_DEVELOPMENT_SQL),
+    (A.match_official_names, A.OFFICIAL_NAMES_SQL),
+    (A.inequality_at_survey, A.INEQUALITY_AT_SURVEY_SQL),
+    (R.publish_releases, R.PUBLISH_RELEASES_SQL),
     (S.series_history, S.SERIES_HISTORY_SQL),
     (S.inequality_panel, S.INEQUALITY_PANEL_SQL),
 ]
