@@ -55,3 +55,21 @@ def test_the_limit_does_not_rise_with_the_host(documents, words):
     rows += [(4000 + i, f"{words(4000 + i, 12)}\n{licence}", "rare") for i in range(5)] + [(4010 + i, words(4010 + i, 30), "rare") for i in range(30)]
     rejected = {r["doc_id"] for r in rules.judge_documents(documents(rows)).where("not kept").collect()}
     assert rejected == {*range(2000, 2025), *range(3000, 3005)}
+
+
+def test_short_lines_are_boilerplate_only_as_part_of_a_full_line(documents, words):
+    notice = words(900, 25)
+    rows = [(i, f"Introduction\n{words(i, 40)}\n}}\n{words(5000 + i, 40)}", "h") for i in range(50)]
+    rows += [(100 + i, f"Introduction\n{words(100 + i, 40)}\nVersion 2\n\n{notice}\nAll rights", "h") for i in range(30)]
+    # The made-up heading stands under the notice in few of the documents that have the notice.
+    rows += [(200 + i, f"{notice}\nIntroduction\n{words(200 + i, 40)}", "h") for i in range(21)]
+    rows += [(300 + i, words(300 + i, 40), "h") for i in range(400)]
+    kept = {r["doc_id"]: r["text"] for r in rules.keep_good_documents(documents(rows)).collect()}
+    assert len(kept) == len(rows) and all(kept[i] == text for i, text, _ in rows if i < 100 or i >= 300)
+    assert kept[107] == f"Introduction\n{words(107, 40)}\n" and kept[207] == f"Introduction\n{words(207, 40)}"
+
+
+def test_texts_with_very_many_short_lines(documents, words):
+    text = words(1, 3000) + "\n}" * 600_000 + "\n" + words(2, 3000)
+    kept = rules.keep_good_documents(documents([(1, text, None), (2, "}\n" * 500_000, None), (3, "\n" * 2_000_000 + words(3, 20), None)])).collect()
+    assert {r["doc_id"] for r in kept} <= {1, 3} and all(r["text"] == text for r in kept if r["doc_id"] == 1)
