@@ -22,11 +22,12 @@ from tablemine.llm.labelled import id_remainder, labelled_texts
 from tablemine.sources.tables import load
 
 MAX_TRAINING_ROWS = 20_000
-MAX_LEXICON = 200
 # Letters of the shortest and the longest word beginning; text without spaces can be one word of any length.
 BEGINNINGS = (4, 40)
 # Different terms that a task counts before it passes the counts on.
 TERMS_AT_A_TIME = 500_000
+# Rows whose votes are turned into floating-point numbers at a time.
+BLOCK_ROWS = 1000
 # Log likelihood ratio from which a word beginning is more than one of many chance finds.
 MIN_EVIDENCE = 10
 MIN_PRECISION = 0.6
@@ -43,8 +44,11 @@ def word_terms(text: str) -> set[str]:
     return {word + " " for word in words} | {word[:n] for word in words for n in range(shortest, min(len(word), longest) + 1)}
 
 
-def learn_lexicon(texts: DataFrame, max_terms: int = MAX_LEXICON) -> list[str]:
-    """Words (ended by a space) and word beginnings that mark toxic documents, strongest first, from ``(text, label)`` rows."""
+def learn_lexicon(texts: DataFrame) -> list[str]:
+    """Words (ended by a space) and word beginnings that mark toxic documents, strongest first, from ``(text, label)`` rows.
+
+    Every term with enough evidence is found, however many there are; of terms that begin with one another the strongest stays.
+    """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found = Counter(), Counter()
         for frame in frames:
@@ -67,12 +71,15 @@ def learn_lexicon(texts: DataFrame, max_terms: int = MAX_LEXICON) -> list[str]:
     terms = (texts.mapInPandas(count, "term string, toxic long, other long").groupBy("term")
              .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other")).where(toxic > 1)
              .withColumn("evidence", evidence).where((precision >= MIN_PRECISION) & (F.col("evidence") >= MIN_EVIDENCE))
-             .orderBy(F.desc("evidence"), F.length("term"), "term").limit(100 * max_terms).collect())
-    lexicon: list[str] = []
-    for row in terms:
-        if not any(row["term"].startswith(t) or t.startswith(row["term"]) for t in lexicon):
-            lexicon.append(row["term"])
-    return lexicon[:max_terms]
+             .orderBy(F.desc("evidence"), F.length("term"), "term").select("term").collect())
+    lexicon: dict[str, None] = {}
+    covered: set[str] = set()
+    for term, in terms:
+        beginnings = [term[:n] for n in range(1, len(term) + 1)]
+        if term not in covered and lexicon.keys().isdisjoint(beginnings):
+            lexicon[term] = None
+            covered.update(beginnings)
+    return list(lexicon)
 
 
 class Voters:
@@ -120,18 +127,22 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
     class explains are not independent evidence: each voter's weight is divided by its summed correlation with all
     voters within the classes.  A voter that abstains says nothing.
     """
-    kinds = [(votes == v).astype(float) for v in (-1, 1)]
+    blocks = [slice(i, i + BLOCK_ROWS) for i in range(0, len(votes), BLOCK_ROWS)]
     posterior = np.where(labels > 0, 0.95, 0.05)
     for _ in range(rounds):
         share = posterior.mean()
-        rates = [[(kind.T @ p + 0.5) / (p.sum() + 1.5) for kind in kinds] for p in (1 - posterior, posterior)]
-        centred = votes - (np.outer(posterior, rates[1][1] - rates[1][0]) + np.outer(1 - posterior, rates[0][1] - rates[0][0]))
-        scale = np.sqrt((centred**2).mean(axis=0)) + 1e-6
-        correlation = np.abs((centred / scale).T @ (centred / scale) / len(votes))
+        rates = [[(sum((votes[b] == v).T @ p[b] for b in blocks) + 0.5) / (p.sum() + 1.5) for v in (-1, 1)] for p in (1 - posterior, posterior)]
+        correlation = np.zeros((votes.shape[1], votes.shape[1]))
+        for b in blocks:
+            centred = votes[b] - (np.outer(posterior[b], rates[1][1] - rates[1][0]) + np.outer(1 - posterior[b], rates[0][1] - rates[0][0]))
+            correlation += centred.T @ centred
+        scale = np.sqrt(np.diag(correlation) / len(votes)) + 1e-6
+        correlation = np.abs(correlation / len(votes) / scale / scale[:, None])
         correlation[correlation < 3 / np.sqrt(len(votes))] = 0  # indistinguishable from none
         np.fill_diagonal(correlation, 1)
         weight = 1 / correlation.sum(axis=1)
-        evidence = sum(kind @ (weight * (np.log(yes) - np.log(no))) for kind, no, yes in zip(kinds, *rates))
+        worth = [weight * (np.log(yes) - np.log(no)) for no, yes in zip(*rates)]
+        evidence = np.concatenate([sum((votes[b] == v) @ w for v, w in zip((-1, 1), worth)) for b in blocks])
         evidence += np.where(labels > 0, 1, -1) * np.log(0.95 / 0.05) + np.log(share / (1 - share))
         new = 1 / (1 + np.exp(-np.clip(evidence, -30, 30)))
         if np.abs(new - posterior).max() < 1e-4:
@@ -142,12 +153,17 @@ def label_posteriors(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
 
 def fit_linear(rows: np.ndarray, targets: np.ndarray, penalty: float = 1.0, rounds: int = 30) -> np.ndarray:
     """Logistic regression on probabilities, by Newton steps; the last weight is the constant."""
-    rows = np.column_stack([rows, np.ones(len(rows))]).astype(float)
-    weights, ridge = np.zeros(rows.shape[1]), np.full(rows.shape[1], penalty)
+    size = rows.shape[1] + 1
+    weights, ridge = np.zeros(size), np.full(size, penalty)
     ridge[-1] = 1e-6
     for _ in range(rounds):
-        p = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
-        step = np.linalg.solve((rows * (p * (1 - p))[:, None]).T @ rows + np.diag(ridge), rows.T @ (targets - p) - ridge * weights)
+        curvature, slope = np.diag(ridge), -ridge * weights
+        for i in range(0, len(rows), BLOCK_ROWS):
+            block = np.column_stack([rows[i:i + BLOCK_ROWS], np.ones(len(rows[i:i + BLOCK_ROWS]))])
+            p = 1 / (1 + np.exp(-np.clip(block @ weights, -30, 30)))
+            curvature += (block * (p * (1 - p))[:, None]).T @ block
+            slope += block.T @ (targets[i:i + BLOCK_ROWS] - p)
+        step = np.linalg.solve(curvature, slope)
         weights += step
         if np.abs(step).max() < 1e-6:
             break

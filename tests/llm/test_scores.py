@@ -1,7 +1,9 @@
 """Toxicity and quality scores on held-out rows of the stored tables and on made-up ones."""
 
+import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -57,6 +59,28 @@ def test_marked_words_are_learned(spark, documents, words):
     assert scores[900] == scores[901] < toxicity.THRESHOLD
 
 
+def test_the_lexicon_holds_every_marked_word(spark):
+    # Made-up texts; each marked word stands for an insult and is in ten of the toxic texts.
+    toxic = [(" ".join(f"{chr(97 + k // 26)}{chr(97 + k % 26)}xyz" for k in range(i % 40, 400, 40)) + " plain", 1) for i in range(400)]
+    lexicon = toxicity.learn_lexicon(spark.createDataFrame(toxic + [("plain words", 0)] * 4000, "text string, label int"))
+    assert len(lexicon) == 400 and len({term[:4] for term in lexicon}) == 400
+
+
+def test_posteriors_equal_the_plain_formula_for_independent_voters():
+    votes = np.array([[1, 0], [1, 1], [0, 1], [-1, 0], [-1, -1], [0, 0]] * 3, dtype=np.int8)
+    labels = np.array([1, 1, 0, 0, 0, 0] * 3)
+    start, expected = [0.95 if label else 0.05 for label in labels], []
+    for row, label in zip(votes, labels):
+        odds = math.log(0.95 / 0.05) * (1 if label else -1) + math.log(sum(start) / (len(start) - sum(start)))
+        for voter, vote in enumerate(row):
+            if vote:
+                yes = sum(p for p, other in zip(start, votes) if other[voter] == vote) + 0.5
+                no = sum(1 - p for p, other in zip(start, votes) if other[voter] == vote) + 0.5
+                odds += math.log(yes / (sum(start) + 1.5)) - math.log(no / (len(start) - sum(start) + 1.5))
+        expected.append(1 / (1 + math.exp(-odds)))
+    assert toxicity.label_posteriors(votes, labels, rounds=1) == pytest.approx(expected)
+
+
 @pytest.mark.parametrize("score", [toxicity.score_toxicity, quality_model.score_quality])
 def test_odd_labels_and_tables(spark, documents, words, score):
     docs = documents([(1, words(1, 30), None), (1, None, None), (None, "", None)])
