@@ -1,7 +1,6 @@
-"""Non-linear regressors: random forest, kernel support-vector regression and a
-one-hidden-layer neural network.
+"""Non-linear regressors: kernel support-vector regression and a one-hidden-layer
+neural network.
 
-* The forest is MLlib's distributed random forest.
 * Support-vector regression with a radial kernel is fitted in the span of landmark rows (Nystroem's method):
   with K the kernel among landmarks, z(x) = K^(-1/2) k(x) makes the model linear in z, and exact where every row is a
   landmark.  The epsilon-insensitive loss is smoothed less and less, and the duality gap of the problem without any
@@ -18,8 +17,6 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,24 +25,6 @@ from tablemine.operators.blocks import Blocks
 from tablemine.operators.optimize import adam, lbfgs
 
 
-# ---------------------------------------------------------------- random forest
-
-def fit_forest(train: DataFrame, features: str, label: str, trees: int = 100, seed: int = 42,
-               max_depth: int = 30, max_bins: int = 64):
-    """Bootstrapped regression trees, every feature tried at each split, grown to MLlib's depth limit."""
-    data = train.select(array_to_vector(F.col(features)).alias("__f"), F.col(label).cast("double").alias("__y"))
-    rf = RandomForestRegressor(featuresCol="__f", labelCol="__y", numTrees=trees, featureSubsetStrategy="all",
-                               maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1, seed=seed,
-                               bootstrap=True, subsamplingRate=1.0, maxMemoryInMB=1024, cacheNodeIds=True,
-                               checkpointInterval=10)
-    return rf.fit(data)
-
-
-def forest_predict(model, rows: DataFrame, features: str, out: str = "prediction") -> DataFrame:
-    scored = model.transform(rows.withColumn("__f", array_to_vector(F.col(features))))
-    return scored.drop("__f")
-
-
 # ---------------------------------------------------------------- shared helpers
 
 def _score(rows: DataFrame, fn, out: str) -> DataFrame:

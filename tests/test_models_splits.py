@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablemine.operators import regression as rg
 from tablemine.operators.features import f_scores, monomials, polynomial_terms
+from tablemine.operators.forest import fit_forest, grow_tree
 from tablemine.operators.nonlinear import fit_mlp, fit_svr
 from tablemine.operators.series import latest_version, with_positions
 from tablemine.operators.split import assign_folds, train_test_split
@@ -137,6 +138,54 @@ def test_nonlinear_models_beat_the_mean(spark):
         assert len(pred) == 400
 
 
+def plain_tree(x, y):
+    """Predictions for its own rows by a least-squares tree that is split one node at a time."""
+    best = None
+    for j in range(x.shape[1]):
+        for cut in np.unique(x[:, j])[:-1]:
+            left = x[:, j] <= cut
+            error = sum(((y[part] - y[part].mean()) ** 2).sum() for part in (left, ~left))
+            if best is None or error < best[0] - 1e-9:
+                best = error, left
+    if best is None or y.min() == y.max():
+        return np.full(len(y), y.mean())
+    out = np.empty(len(y))
+    for part in (best[1], ~best[1]):
+        out[part] = plain_tree(x[part], y[part])
+    return out
+
+
+def test_tree_equals_a_plain_one_and_has_no_depth_limit():
+    draw = np.random.default_rng(3)
+    x, y = draw.integers(0, 6, (150, 2)).astype(float), draw.normal(size=150)
+    tree = grow_tree(x, y, np.ones(150))
+    assert np.allclose(tree.cut[tree.reach(x)], plain_tree(x, y))
+    # Counted twice or there twice is the same.
+    counts = draw.integers(1, 4, 150)
+    twice = grow_tree(np.repeat(x, counts, axis=0), np.repeat(y, counts), np.ones(counts.sum()))
+    once = grow_tree(x, y, counts)
+    assert np.allclose(once.cut[once.reach(x)], twice.cut[twice.reach(x)])
+    # Each split parts only the largest label from the rest.
+    steps, powers = np.arange(80.0)[:, None], 2.0 ** np.arange(80)
+    chain = grow_tree(steps, powers, np.ones(80))
+    assert (chain.cut[chain.reach(steps)] == powers).all() and len(chain.feature) == 159
+
+
+def test_forest_with_split_up_nodes_equals_one_grown_at_once(spark):
+    draw = np.random.default_rng(4)
+    x = np.round(draw.uniform(0, 20, (3000, 2)))
+    x[:900] = 7.0
+    y = x[:, 0] * x[:, 1] + draw.normal(size=3000)
+    rows = [(i, a.tolist(), float(b)) for i, (a, b) in enumerate(zip(x, y))]
+    df = spark.createDataFrame([*rows, (3000, [1.0, 2.0], None)], "i int, f array<double>, y double").coalesce(1)
+    whole, parts = (fit_forest(df, "f", "y", trees=5, task_rows=n) for n in (10_000, 400))
+    assert all(len(top.feature) > 7 for top in parts.tops) and all(len(top.feature) == 1 for top in whole.tops)
+    got = [np.array([r.prediction for r in forest.predict(df.repartition(3), "f").orderBy("i").collect()]) for forest in (whole, parts)]
+    assert len(got[0]) == 3001 and np.isfinite(got[0]).all()
+    # Splits between equally good cuts may differ, so single rows may, too.
+    assert np.mean(np.abs(got[0] - got[1]) < 1e-6) > 0.95 and np.mean((got[1][:3000] - y) ** 2) < 0.02 * y.var()
+
+
 def exact_svr(kernel, y, c, epsilon, sweeps=60):
     """Dual variables (they sum to zero) of kernel support-vector regression: exact steps along the best pair of rows."""
     beta, gradient, n = np.zeros(len(y)), -y.astype(float), len(y)
