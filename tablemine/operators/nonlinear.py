@@ -72,8 +72,12 @@ class KernelSVR:
 
 
 def radial_kernel(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
-    far = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T
-    return np.exp(-gamma * np.maximum(far, 0))
+    far = a @ (-2 * b.T)
+    far += (a * a).sum(axis=1)[:, None]
+    far += (b * b).sum(axis=1)
+    np.maximum(far, 0, out=far)
+    far *= -gamma
+    return np.exp(far, out=far)
 
 
 def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0, epsilon: float = 0.1,
@@ -98,14 +102,17 @@ def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0,
 
     def ask(theta: np.ndarray, width: float, up: float = 1.0, down: float = 1.0) -> np.ndarray:
         """The loss smoothed over ``width``, its gradient, and the terms of the dual, whose positive and negative variables are scaled."""
+        # The basis goes with the parameters and with the gradient, so no row is ever multiplied by a whole matrix.
+        coef = basis @ theta[:m]
+
         def part(x, y):
-            z = radial_kernel(x - center, points, gamma) @ basis
-            error = y - z @ theta[:m] - theta[m]
+            near = radial_kernel(x - center, points, gamma)
+            error = y - near @ coef - theta[m]
             over = np.maximum(np.abs(error) - epsilon, 0)
             dual = c * np.sign(error) * np.minimum(over / width, 1)
             dual *= np.where(dual > 0, up, down)
             loss = c * np.where(over < width, over * over / (2 * width), over - width / 2).sum()
-            return np.concatenate([[loss], -dual @ z, [-dual.sum(), c * over.sum(), dual @ y - epsilon * np.abs(dual).sum(),
+            return np.concatenate([[loss], -(dual @ near) @ basis, [-dual.sum(), c * over.sum(), dual @ y - epsilon * np.abs(dual).sum(),
                                                        dual[dual > 0].sum(), -dual[dual < 0].sum()]])
         return blocks.sums(part)
 
