@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemine import session
@@ -21,20 +22,22 @@ def utc_month(moment: str) -> Column:
     return F.date_format(F.date_add(F.lit("1970-01-01").cast("date"), days), "yyyy-MM")
 
 
-def next_release(versions: DataFrame, before: DataFrame | None) -> DataFrame:
-    """The latest version of every area code among ``versions`` and the release ``before``.
+def release_history(versions: DataFrame) -> DataFrame:
+    """The versions that any release holds, with the releases ``first`` to before ``until`` (NULL: to the last) that hold each.
 
-    ``change`` says what a release did to a code: ``new``, ``revised`` or, if its version is that of the release
-    before, NULL.
+    ``change`` says what the first of these releases did to the code: ``new`` or ``revised``.
     """
-    columns = versions.columns
-    rows = versions.withColumn("__old", F.lit(False))
-    if before is not None:
-        rows = rows.unionByName(before.select(*columns, F.lit(True).alias("__old")))
-    row = F.struct("published_at", *[c for c in columns if c != "published_at"])
-    latest = rows.groupBy("area_code").agg(F.max(row).alias("row"), F.max(F.when(F.col("__old"), F.col("published_at"))).alias("held"))
-    change = F.when(F.col("held").isNull(), NEW).when(F.col("held") != F.col("row.published_at"), REVISED)
-    return latest.select(*[F.col(f"row.{c}").alias(c) for c in columns], change.alias("change"))
+    columns = [c for c in versions.columns if c != "published_at"]
+    latest = versions.groupBy("area_code", utc_month("published_at").alias("first")).agg(F.max(F.struct("published_at", *columns)).alias("row"))
+    code = Window.partitionBy("area_code").orderBy("first")
+    change = F.when(F.lag("first").over(code).isNull(), NEW).otherwise(REVISED)
+    return latest.select(*[F.col(f"row.{c}").alias(c) for c in versions.columns], "first", F.lead("first").over(code).alias("until"), change.alias("change"))
+
+
+def release_of(history: DataFrame, month: str) -> DataFrame:
+    """The rows of one release; ``change`` is NULL where the version is that of the release before."""
+    held = (F.col("first") <= month) & (F.col("until").isNull() | (F.col("until") > month))
+    return history.where(held).withColumn("change", F.when(F.col("first") == month, F.col("change"))).drop("first", "until")
 
 
 def _release_numbers(release: DataFrame) -> dict:
@@ -47,36 +50,33 @@ def _release_numbers(release: DataFrame) -> dict:
 def release_series(income: DataFrame, store: SnapshotStore) -> list[dict]:
     """Publish one release for each month in which ``income`` has publications, and return their numbers in order.
 
-    A release is made from the one before and the month's own publications.  Its mark covers all rows published until
-    then, so a rerun keeps every finished release whose rows are still the same, goes on behind the last of them, and
-    later publications leave earlier releases alone.
+    Every version is dealt to its area code once, for all releases, and each release is then a plain selection.  The mark
+    of a release covers all rows published until then, so a rerun keeps every finished release whose rows are still the
+    same, goes on behind the last of them, and later publications leave earlier releases alone.
     """
     spark, columns = income.sparkSession, income.columns
-    months = session.fresh_path(spark, "publications_by_month")
-    published = income.where(F.col("published_at").isNotNull() & F.col("area_code").isNotNull()).withColumn("__month", utc_month("published_at"))
+    folder = session.fresh_path(spark, "release_history")
+    published = income.where(F.col("published_at").isNotNull() & F.col("area_code").isNotNull())
     digests = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
     # One row per month.
-    marks = published.groupBy("__month").agg(F.concat_ws(":", F.count(F.lit(1)).cast("string"), *digests).alias("mark")).orderBy("__month").collect()
+    marks = published.groupBy(utc_month("published_at").alias("month")).agg(
+        F.concat_ws(":", F.count(F.lit(1)).cast("string"), *digests).alias("mark")).orderBy("month").collect()
+
+    history, mark, releases = None, "", []
 
-    def publications(month: str) -> DataFrame:
-        nonlocal staged
-        if staged is None:
-            published.write.partitionBy("__month").parquet(months)
-            staged = spark.read.schema(published.schema).parquet(months)
-        return staged.where(F.col("__month") == month).select(*columns)
+    def build(month: str) -> DataFrame:
+        nonlocal history
+        if history is None:
+            release_history(published).write.parquet(folder)
+            history = spark.read.parquet(folder)
+        return release_of(history, month)
 
-    staged, mark, before, releases = None, "", None, []
     for month, own in marks:
         mark = hashlib.sha256(f"{mark}/{month}:{own}".encode()).hexdigest()
-
-        def build() -> DataFrame:
-            return next_release(publications(month), None if before is None else spark.read.parquet(before))
-
-        entry = store.publish_once(month, build, mark, _release_numbers)
-        before = entry["rows"]
+        entry = store.publish_once(month, partial(build, month), mark, _release_numbers)
         releases.append({"month": month, **entry["notes"]})
-    if staged is not None:
-        session.remove_fresh(spark, months)
+    if history is not None:
+        session.remove_fresh(spark, folder)
     return releases
 
 

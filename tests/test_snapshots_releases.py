@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablemine import session
-from tablemine.plans.releases import release_series, utc_month
+from tablemine.plans.releases import release_history, release_of, release_series, utc_month
 from tablemine.sources.snapshots import SnapshotStore
 
 
@@ -59,6 +59,13 @@ def test_releases_hold_what_was_known_at_the_end_of_each_month(spark, store):
     assert release_series(publications(spark, []), SnapshotStore(spark, store.folder + uuid.uuid4().hex)) == []
 
 
+def test_a_release_is_selected_without_a_shuffle(spark):
+    history = session.cut_lineage(release_history(publications(spark, [r for r in EARLY if r[1]])))
+    release = release_of(history, "2022-03")
+    assert "Exchange" not in release._jdf.queryExecution().executedPlan().toString()
+    assert {(r["area_code"], r["change"]) for r in release.collect()} == {("a", "revised"), ("b", None), ("c", "new")}
+
+
 def test_a_rerun_goes_on_behind_the_last_finished_release(spark, store, monkeypatch):
     written, publish = [], SnapshotStore.publish
 
