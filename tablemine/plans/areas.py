@@ -321,22 +321,45 @@ def name_words(key: str | Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(key, F.lit(NAME_WORD), F.lit(0)))
 
 
+# A word that more than this share of all words in the names is can meet its areas in several tasks.
+COMMON_SHARE = 0.001
+COMMON_PARTS = 64
+
+
 def match_contained_names(names: DataFrame, known: DataFrame) -> DataFrame:
     """``(name, n_fitting, area_key)``: for each long name, the known areas whose words it holds, and the fullest of them.
 
-    ``names`` has different texts in ``name``, ``known`` different keys in ``area_key``.  A known area waits under its
-    rarest word only, so a name is compared with the few areas that it meets there and common words pair nothing.
+    ``names`` has different texts in ``name``, ``known`` different keys in ``area_key``.  Known areas with the same words
+    wait together under the one that the fewest names hold, so a name is compared with the few areas that it meets there.
+    Words that very many names hold are left out where nothing waits and else dealt out in parts.
     """
-    words = session.cut_lineage(known.select("area_key", name_words("area_key").alias("words")))
-    each = words.select("area_key", F.explode("words").alias("word"))
-    rarity = each.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rarest = each.join(rarity, "word").groupBy("area_key").agg(F.min(F.struct("n", "word"))["word"].alias("word"))
-    waiting = words.join(rarest, "area_key").select("area_key", F.col("words").alias("needed"), "word")
     # Python composes the accents, so the names are stored before they are used twice.
     long = session.cut_lineage(names.select("name", name_words(area_key("name")).alias("words")))
-    fitting = (long.select("name", "words", F.explode("words").alias("word")).join(waiting, "word")
-               .where(F.size(F.array_except("needed", "words")) == 0))
-    best = fitting.groupBy("name").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct(-F.size("needed"), "area_key"))["area_key"].alias("area_key"))
+    held = session.cut_lineage(long.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    total = held.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    # At most 1 / COMMON_SHARE words.
+    common = [r["word"] for r in held.where(F.col("n") > max(COMMON_SHARE * total, 1000)).collect()]
+
+    alike = known.select("area_key", F.sort_array(name_words("area_key")).alias("needed")).where(F.size("needed") > 0).groupBy("needed").agg(
+        F.count(F.lit(1)).alias("n_alike"), F.min("area_key").alias("area_key"))
+    each = alike.select("needed", "n_alike", "area_key", F.explode("needed").alias("word"))
+    is_common = F.col("word").isin(common) if common else F.lit(False)
+    # Common words are looked up apart from the others, so that none gathers its areas in one task.
+    counts = F.broadcast(held.where(is_common))
+    counted = each.where(is_common).join(counts, "word").unionByName(each.where(~is_common).join(held.where(~is_common), "word"))
+    fewest = counted.groupBy("needed").agg(F.min(F.struct("n", "word"))["word"].alias("word"), F.first("n_alike").alias("n_alike"),
+                                           F.first("area_key").alias("area_key"), F.count(F.lit(1)).alias("n_met"))
+    # An area with a word that no name holds fits none.
+    waiting = session.cut_lineage(fewest.where(F.col("n_met") == F.size("needed")).drop("n_met"))
+    met = [r["word"] for r in waiting.where(is_common).select("word").distinct().collect()]
+    idle = [word for word in common if word not in set(met)]
+
+    parts = F.when(F.col("word").isin(met), COMMON_PARTS).otherwise(1) if met else F.lit(1)
+    asked = F.array_except("words", F.array(*map(F.lit, idle)).cast("array<string>")) if idle else F.col("words")
+    asking = long.select("name", "words", F.explode(asked).alias("word")).withColumn("part", F.pmod(F.xxhash64("name"), parts).cast("int"))
+    offered = waiting.withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+    fitting = asking.join(offered, ["word", "part"]).where(F.size(F.array_except("needed", "words")) == 0)
+    best = fitting.groupBy("name").agg(F.sum("n_alike").alias("n"), F.min(F.struct(-F.size("needed"), "area_key"))["area_key"].alias("area_key"))
     return long.select("name").join(best, "name", "left").select("name", F.coalesce("n", F.lit(0).cast("long")).alias("n_fitting"), "area_key")
 
 

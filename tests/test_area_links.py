@@ -20,6 +20,16 @@ def test_names_fit_known_areas_by_their_words(spark):
         names[4]: (0, None), names[5]: (2, "korea south")}
 
 
+def test_words_of_very_many_names_are_met_in_parts(spark):
+    # "of" waits for nothing; the areas made of "region" and "upper" alone fit every second name or all of them.
+    names = spark.range(3000).selectExpr("concat('Place', id, if(id % 2 = 0, ' Upper', ''), ' (Region of)') AS name")
+    known = ["region", "upper region", "region-upper", "place7 region", "place8", "of nowhere"]
+    found = areas.match_contained_names(names, spark.createDataFrame([(k,) for k in known], "area_key string"))
+    got = {r["name"]: (r["n_fitting"], r["area_key"]) for r in found.collect()}
+    assert len(got) == 3000 and got["Place7 (Region of)"] == (2, "place7 region") and got["Place8 Upper (Region of)"] == (4, "region-upper")
+    assert got["Place9 (Region of)"] == (1, "region") and got["Place10 Upper (Region of)"] == (3, "region-upper")
+
+
 @pytest.mark.parametrize("year,expected", [(2005, (5, 2010, 1.0)), (2012, (2, 2010, 1.0)), (2013, (1, 2014, 3.0)), (2014, (0, 2014, 3.0)), (None, None)])
 def test_nearest_known_year(spark, year, expected):
     # Known are 2010 and 2014; 2012 lies between them, 2020 is not a number.
