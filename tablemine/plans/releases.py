@@ -67,7 +67,7 @@ def release_series(income: DataFrame, store: SnapshotStore) -> list[dict]:
     def build(month: str) -> DataFrame:
         nonlocal history
         if history is None:
-            release_history(published).write.parquet(folder)
+            release_history(published).write.parquet(folder, compression="zstd")
             history = spark.read.parquet(folder)
         return release_of(history, month)
 
