@@ -15,6 +15,21 @@ def test_parse_decimal(spark):
     assert got == [1.5, None, None, 2.0, None, None, -3.0, 4.25, None, None]
 
 
+def test_white_space_around_decimals(spark):
+    rows = [("\t2.5\r\n",), ("\x0b\f-3 \n",), ("1 2",), (" ",), ("\u00a04",), ("4\u0085",), ("4 \u2028",), ("7d",)]
+    got = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_decimal("t")).collect()]
+    assert got == [2.5, -3.0, None, None, None, None, None, None]
+
+
+def test_a_filter_on_filled_decimals_reads_each_text_few_times(spark):
+    df = spark.createDataFrame([("1.5", " 2"), ("..", "3"), ("4", "..")], "a string, b string")
+    filled = clean.impute_median(clean.cast_numeric(df, ["a", "b"]), ["a", "b"], medians={"a": 7.0, "b": 8.0})
+    kept = clean.drop_missing(filled, ["a", "b"], how="all")
+    plan = kept._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert "regexp_replace" not in plan and plan.count("rlike") <= 6
+    assert [tuple(r) for r in kept.collect()] == [(1.5, 2.0), (7.0, 3.0), (4.0, 8.0)]
+
+
 def test_parse_grouped(spark):
     rows = [("1,200",), ("1200",), ("1,20",), ("..",), ("17,116",), ("1,234,567",), ("12,3456",)]
     got = [r[0] for r in spark.createDataFrame(rows, "t string").select(parse_grouped("t")).collect()]
