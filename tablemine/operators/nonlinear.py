@@ -3,7 +3,8 @@ neural network.
 
 * Support-vector regression with a radial kernel is fitted in the span of landmark rows (Nystroem's method):
   with K the kernel among landmarks, z(x) = K^(-1/2) k(x) makes the model linear in z, and exact where every row is a
-  landmark.  The epsilon-insensitive loss is smoothed less and less, and the duality gap of the problem without any
+  landmark.  The epsilon-insensitive loss is smoothed less and less; each smoothed loss takes a few Newton steps, whose
+  second derivatives come from the rows near the edge of the tube alone.  The duality gap of the problem without any
   smoothing is measured at the end: the objective is at most that much above the best one.
 * The network has one ReLU layer, a squared loss with an L2 penalty and standardised inputs.  It is trained on all rows
   at a time by L-BFGS or in mini-batches by Adam, and can go on from an earlier network.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablemine.operators.blocks import Blocks
-from tablemine.operators.optimize import adam, lbfgs
+from tablemine.operators.optimize import adam, lbfgs, newton
 
 
 # ---------------------------------------------------------------- shared helpers
@@ -48,7 +49,7 @@ def _standardiser(train: DataFrame, features: str, p: int) -> tuple[np.ndarray,
 
 LANDMARKS = 256
 # Widths over which the loss is smoothed, one after the other, as shares of the labels' spread.
-SMOOTHING = (0.1, 0.01, 0.001)
+SMOOTHING = (1.0, 0.1, 0.01, 0.001)
 
 
 @dataclass
@@ -100,9 +101,14 @@ def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0,
 
     blocks = Blocks(train, features, label)
 
-    def ask(theta: np.ndarray, width: float, up: float = 1.0, down: float = 1.0) -> np.ndarray:
-        """The loss smoothed over ``width``, its gradient, and the terms of the dual, whose positive and negative variables are scaled."""
-        # The basis goes with the parameters and with the gradient, so no row is ever multiplied by a whole matrix.
+    upper = np.triu_indices(m + 1)
+
+    def ask(theta: np.ndarray, width: float, up: float = 1.0, down: float = 1.0, bends: bool = False) -> np.ndarray:
+        """The loss smoothed over ``width``, its gradient, and the terms of the dual, whose positive and negative variables are scaled.
+
+        With ``bends``, the upper half of the second derivatives follows.
+        """
+        # The basis goes with the parameters and with the gradient, so only rows where the loss bends meet a whole matrix.
         coef = basis @ theta[:m]
 
         def part(x, y):
@@ -112,8 +118,13 @@ def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0,
             dual = c * np.sign(error) * np.minimum(over / width, 1)
             dual *= np.where(dual > 0, up, down)
             loss = c * np.where(over < width, over * over / (2 * width), over - width / 2).sum()
+            second = []
+            if bends:
+                bent = near[(over > 0) & (over < width)]
+                bent = np.column_stack([bent @ basis, np.ones(len(bent))])
+                second = (c / width * (bent.T @ bent))[upper]
             return np.concatenate([[loss], -(dual @ near) @ basis, [-dual.sum(), c * over.sum(), dual @ y - epsilon * np.abs(dual).sum(),
-                                                       dual[dual > 0].sum(), -dual[dual < 0].sum()]])
+                                                       dual[dual > 0].sum(), -dual[dual < 0].sum()], second])
         return blocks.sums(part)
 
     found = np.append(np.zeros(m), middle or 0.0)
@@ -121,9 +132,12 @@ def fit_svr(train: DataFrame, features: str, label: str, p: int, c: float = 1.0,
         return KernelSVR(points + center, gamma, np.zeros(len(points)), 0.0, 0.0, 0.0)
     for width in (share * (spread or 1.0) for share in SMOOTHING):
         def smooth(theta):
-            sums = ask(theta, width)
-            return sums[0] + theta[:m] @ theta[:m] / 2, sums[1:m + 2] + np.append(theta[:m], 0)
-        found = lbfgs(smooth, found, max_iter=max_iter, tol=tol)[0]
+            sums = ask(theta, width, bends=True)
+            second = np.zeros((m + 1, m + 1))
+            second[upper] = sums[m + 6:]
+            second += np.triu(second, 1).T + np.diag(np.append(np.ones(m), 0))
+            return sums[0] + theta[:m] @ theta[:m] / 2, sums[1:m + 2] + np.append(theta[:m], 0), second
+        found = newton(smooth, found, max_iter=max_iter, tol=tol)[0]
     # The dual's variables must add up to zero.
     above, below = ask(found, width)[-2:]
     sums = ask(found, width, min(1.0, below / above) if above else 1.0, min(1.0, above / below) if below else 1.0)
@@ -165,13 +179,16 @@ class ReluNetwork:
 
 def network_loss(x: np.ndarray, y: np.ndarray, theta: np.ndarray, hidden: int) -> tuple[float, np.ndarray]:
     """Half the squared error of a network on standardised rows, and its gradient."""
-    p = x.shape[1]
-    w1, b1, w2 = theta[:p * hidden].reshape(p, hidden), theta[p * hidden:-hidden - 1], theta[-hidden - 1:-1]
-    active = x @ w1 + b1
-    h = np.maximum(active, 0.0)
+    x = np.column_stack([x, np.ones(len(x))])
+    # The weights of the first layer with its offsets as the last row.
+    inner, w2 = theta[:-hidden - 1].reshape(-1, hidden), theta[-hidden - 1:-1]
+    h = x @ inner
+    active = (h > 0).astype(float)
+    h *= active
     error = h @ w2 + theta[-1] - y
-    back = np.outer(error, w2) * (active > 0)
-    return 0.5 * float(error @ error), np.concatenate([(x.T @ back).ravel(), back.sum(axis=0), h.T @ error, [error.sum()]])
+    # Both layers' gradients follow from the sums of error times input over the rows that activate a unit.
+    back = (x * error[:, None]).T @ active
+    return 0.5 * float(error @ error), np.concatenate([(back * w2).ravel(), (inner * back).sum(axis=0), [error.sum()]])
 
 
 def fit_mlp(train: DataFrame, features: str, label: str, p: int, hidden: int = 100, alpha: float = 1e-4,

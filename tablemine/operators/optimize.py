@@ -1,5 +1,6 @@
 """Minimisers for models without a closed form: L-BFGS (Nocedal and Wright, 2006, algorithm 7.4) with a
-backtracking line search, and Adam (Kingma and Ba, 2015) for gradients of random batches."""
+backtracking line search, Newton's method for convex functions of few parameters, and Adam (Kingma and Ba, 2015) for
+gradients of random batches."""
 
 from __future__ import annotations
 
@@ -73,3 +74,31 @@ def lbfgs(fun: Callable[[np.ndarray], tuple[float, np.ndarray]], x0: np.ndarray,
         if done:
             break
     return x, f, it
+
+
+def newton(fun: Callable[[np.ndarray], tuple[float, np.ndarray, np.ndarray]], x0: np.ndarray, max_iter: int = 200,
+           tol: float = 1e-7) -> tuple[np.ndarray, float, int]:
+    """Minimise a convex ``fun`` (value, gradient and second derivatives) from ``x0``; returns (x, value, iterations).
+
+    It ends when a step promises less than the share ``tol`` of the value.
+    """
+    x, it = np.asarray(x0, dtype=float), 0
+    f, g, h = fun(x)
+    for it in range(1, max_iter + 1):
+        size, axes = np.linalg.eigh(h)
+        d = -axes @ ((axes.T @ g) / np.maximum(size, 1e-12 * max(size[-1], 1e-300)))
+        slope = float(g @ d)
+        if -slope / 2 <= tol * max(1.0, abs(f)):
+            break
+        step = 1.0
+        for _ in range(30):
+            fn, gn, hn = fun(x + step * d)
+            if np.isfinite(fn) and fn <= f + 1e-4 * step * slope:
+                break
+            # Back to where the slopes at both ends suggest the lowest point.
+            rise = float(gn @ d)
+            step *= min(0.5, max(0.05, slope / (slope - rise))) if rise > 0 else 0.5
+        else:
+            break
+        x, f, g, h = x + step * d, fn, gn, hn
+    return x, f, it

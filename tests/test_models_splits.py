@@ -226,6 +226,17 @@ def test_svr_agrees_with_the_exact_solution(spark):
     assert np.abs(got - kernel @ beta - shift).max() < 0.05 * y.std()
 
 
+def test_svr_takes_few_passes_over_the_rows(spark, monkeypatch):
+    from tablemine.operators.blocks import Blocks
+    passes, sums = [], Blocks.sums
+    monkeypatch.setattr(Blocks, "sums", lambda self, part: passes.append(1) or sums(self, part))
+    draw = np.random.default_rng(9)
+    x = draw.uniform(-2, 2, size=(2000, 2))
+    y = np.sin(2 * x[:, 0]) * 3 + x[:, 1] ** 2 + draw.normal(0, 0.3, 2000)
+    model = fit_svr(spark.createDataFrame([(a.tolist(), float(b)) for a, b in zip(x, y)], "f array<double>, y double"), "f", "y", 2)
+    assert len(passes) < 100 and 0 <= model.gap < 0.01 * model.objective
+
+
 def test_network_matches_one_trained_in_numpy(spark):
     from tablemine.operators.nonlinear import network_loss
     from tablemine.operators.optimize import lbfgs
