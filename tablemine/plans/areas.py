area_master: count spellings and codes without copying every name

Symptom: the job spilled to disk and shuffled over four times its input when counting the spellings and codes of each area.
Evidence: two distinct counts in one grouping made Spark copy every (table, area, code) row three times and sort the copies in each task; on 1.6 GB of input (six local cores, 4 GB) that stage alone spilled 1940 of 3566 MB.
Fix: rows are first counted per area and code over all tables; distinct spellings and distinct codes are then made by two narrow hash groupings, and only their results are sorted by area key.
Effect: at 1 GB of input CPU 1210 -> 668 s, shuffle 5.74 -> 1.80 GB, spill 1.73 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 36 -> 12 s, peak JVM execution memory of a task 906 -> 235 MB; at 6 GB of input CPU 6264 -> 2360 s, shuffle 37.09 -> 10.81 GB, spill 13.72 -> 0.00 GB, read 2.71 -> 2.71 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 1141 -> 638 MB; with hot keys, at 1 GB of input CPU 1275 -> 652 s, shuffle 5.74 -> 1.80 GB, spill 1.73 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 36 -> 14 s, peak JVM execution memory of a task 906 -> 235 MB.

@@ -52,16 +52,19 @@ def area_master(spark: SparkSession, data_dir: str) -> DataFrame:
         tb.load(spark, data_dir, name).select(
             F.lit(place).alias("place"), "area", (F.col("area_code") if name in coded else F.lit(None).cast("string")).alias("area_code"))
         for place, name in enumerate(SPELLING_ORDER)])
-    names = names.groupBy("place", "area", "area_code").agg(F.count(F.lit(1)).alias("n"))
-    names = session.cut_lineage(names.withColumn("area_key", area_key("area")))
-    stage_table(names.select("area", "area_key").distinct(), session.job_path(spark, "area_master", data_dir) + "/spellings",
-                mode="overwrite")
-    rows = {short: F.coalesce(F.sum(F.when(F.col("place") == place, F.col("n"))), F.lit(0)).alias(f"n_{short}")
-            for place, short in enumerate(SPELLING_ORDER.values())}
-    return names.groupBy("area_key").agg(
-        F.min(F.struct("place", "area"))["area"].alias("area"), F.count_distinct("area").alias("n_spellings"),
-        F.min("area_code").alias("area_code"), F.count_distinct("area_code").alias("n_codes"),
-        *[rows[short] for short in ("income", "education", "gender", "poverty", "development")])
+    held = [f"n_{short}" for short in SPELLING_ORDER.values()]
+    names = session.cut_lineage(names.groupBy("area", "area_code").agg(
+        *[F.count_if(F.col("place") == place).alias(n) for place, n in enumerate(held)]))
+    spellings = names.groupBy("area").agg(*[F.sum(n).alias(n) for n in held])
+    spellings = session.cut_lineage(spellings.withColumn("area_key", area_key("area")))
+    stage_table(spellings.select("area", "area_key"), session.job_path(spark, "area_master", data_dir) + "/spellings", mode="overwrite")
+    # Spellings and codes are each made distinct on their own; counting both in one grouping would copy every name for each count.
+    codes = names.where(F.col("area_code").isNotNull()).select(area_key("area").alias("area_key"), "area_code").distinct()
+    place = F.coalesce(*[F.when(F.col(n) > 0, F.lit(place)) for place, n in enumerate(held)])
+    return _union([spellings.withColumn("place", place), codes]).groupBy("area_key").agg(
+        F.min(F.when(F.col("place").isNotNull(), F.struct("place", "area")))["area"].alias("area"), F.count("area").alias("n_spellings"),
+        F.min("area_code").alias("area_code"), F.count("area_code").alias("n_codes"),
+        *[F.sum(f"n_{short}").alias(f"n_{short}") for short in ("income", "education", "gender", "poverty", "development")])
 
 
 def _key_sql(area: str = "area") -> str:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tablemine import session
 from tablemine.plans import areas, study
 from tablemine.plans.modeling import CHOSEN_ALPHA
 
@@ -60,3 +61,20 @@ def test_feature_study_covers_every_set(spark, small_dir):
     rows = study.feature_study(spark, small_dir).collect()
     assert [r["feature_set"] for r in rows] == list(study.feature_sets()) and len(rows) == 12
     assert {r["feature_set"]: r["n_terms"] for r in rows}["study"] == 35 and rows[0]["ratio"] == 1
+
+
+def test_master_list_counts_each_spelling_and_code_once(spark, tmp_path):
+    # Made-up areas: spelled in several ways, with several codes, repeated, empty or missing.
+    rows = {"income_inequality": [("Oslo  Bay", "o1"), ("Oslo  Bay", "o1"), ("OSLO bay", "o2"), ("Oslo Bay", None), (None, "x"), (None, None)],
+            "education_inequality": [("oslo bay", "o1"), ("Lima", None), ("", "e")], "human_development": [("lima", None), (" ", None)],
+            "gender_inequality": [("Lima", None), ("ANT", None), (None, None)], "poverty_index": [("Ant", None), ("Ant", None)]}
+    for name, cells in rows.items():
+        spark.createDataFrame(cells, "area string, area_code string").write.parquet(f"{tmp_path}/{name}.parquet")
+    master = areas.area_master(spark, str(tmp_path))
+    assert {r[0]: tuple(r[1:]) for r in master.collect()} == {
+        "oslo bay": ("OSLO bay", 4, "o1", 2, 4, 1, 0, 0, 0), "lima": ("Lima", 2, None, 0, 0, 1, 1, 0, 1), "ant": ("ANT", 2, None, 0, 0, 0, 1, 2, 0),
+        "": ("", 2, "e", 1, 0, 1, 0, 0, 1), None: (None, 0, "x", 1, 2, 0, 1, 0, 0)}
+    spellings = spark.read.parquet(f"{session.job_path(spark, 'area_master', str(tmp_path))}/spellings")
+    assert sorted(spellings.collect(), key=str) == sorted(spellings.distinct().collect(), key=str) and spellings.count() == 11
+    # No copy of every name for each thing that is counted.
+    assert "Expand" not in master._jdf.queryExecution().executedPlan().toString()
