@@ -34,17 +34,25 @@ def release_history(versions: DataFrame) -> DataFrame:
     return latest.select(*[F.col(f"row.{c}").alias(c) for c in versions.columns], "first", F.lead("first").over(code).alias("until"), change.alias("change"))
 
 
+def _held(month: str | Column) -> Column:
+    return (F.col("first") <= month) & (F.col("until").isNull() | (F.col("until") > month))
+
+
 def release_of(history: DataFrame, month: str) -> DataFrame:
     """The rows of one release; ``change`` is NULL where the version is that of the release before."""
-    held = (F.col("first") <= month) & (F.col("until").isNull() | (F.col("until") > month))
-    return history.where(held).withColumn("change", F.when(F.col("first") == month, F.col("change"))).drop("first", "until")
+    return history.where(_held(month)).withColumn("change", F.when(F.col("first") == month, F.col("change"))).drop("first", "until")
 
 
-def _release_numbers(release: DataFrame) -> dict:
-    value = F.col("income_ineq_2021")
-    return release.agg(
-        F.count(F.lit(1)).alias("n_areas"), F.count_if(F.col("change") == NEW).alias("n_new"),
-        F.count_if(F.col("change") == REVISED).alias("n_revised"), F.avg(F.when(~F.isnan(value), value)).alias("mean_2021")).first().asDict()
+def _release_numbers(history: DataFrame, months: list[str]) -> dict[str, dict]:
+    """What the release of each month holds, from one pass over the history."""
+    value, month = F.col("income_ineq_2021"), F.col("month")
+    held = history.select("first", "until", "change", value, F.explode(F.array(*map(F.lit, months))).alias("month")).where(_held(month))
+    changed = F.col("first") == month
+    numbers = held.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_areas"), F.count_if(changed & (F.col("change") == NEW)).alias("n_new"),
+        F.count_if(changed & (F.col("change") == REVISED)).alias("n_revised"), F.avg(F.when(~F.isnan(value), value)).alias("mean_2021"))
+    # One row per month.
+    return {row.pop("month"): row for row in (r.asDict() for r in numbers.collect())}
 
 
 def release_series(income: DataFrame, store: SnapshotStore) -> list[dict]:
@@ -59,21 +67,22 @@ def release_series(income: DataFrame, store: SnapshotStore) -> list[dict]:
     published = income.where(F.col("published_at").isNotNull() & F.col("area_code").isNotNull())
     digests = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(20,0)")).cast("string") for seed in (1, 2)]
     # One row per month.
-    marks = published.groupBy(utc_month("published_at").alias("month")).agg(
-        F.concat_ws(":", F.count(F.lit(1)).cast("string"), *digests).alias("mark")).orderBy("month").collect()
+    marks = sorted(published.groupBy(utc_month("published_at").alias("month")).agg(
+        F.concat_ws(":", F.count(F.lit(1)).cast("string"), *digests).alias("mark")).collect())
 
-    history, mark, releases = None, "", []
+    history, numbers, mark, releases = None, {}, "", []
 
     def build(month: str) -> DataFrame:
-        nonlocal history
+        nonlocal history, numbers
         if history is None:
             release_history(published).write.parquet(folder, compression="zstd")
             history = spark.read.parquet(folder)
+            numbers = _release_numbers(history, [m for m, _ in marks if m >= month])
         return release_of(history, month)
 
     for month, own in marks:
         mark = hashlib.sha256(f"{mark}/{month}:{own}".encode()).hexdigest()
-        entry = store.publish_once(month, partial(build, month), mark, _release_numbers)
+        entry = store.publish_once(month, partial(build, month), mark, lambda _: numbers[month])
         releases.append({"month": month, **entry["notes"]})
     if history is not None:
         session.remove_fresh(spark, folder)

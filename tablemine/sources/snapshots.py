@@ -51,7 +51,7 @@ class SnapshotStore:
         """Write ``df`` and make it the snapshot ``name``; ``notes`` gets the written rows and returns what to keep beside them."""
         rows = f"{self.folder}/rows/{name}-{uuid.uuid4().hex}"
         df.write.parquet(rows, compression="zstd")
-        entry = {"rows": rows, "made_from": made_from, "notes": notes(self.spark.read.parquet(rows)) if notes else {}}
+        entry = {"rows": rows, "made_from": made_from, "notes": notes(self.spark.read.schema(df.schema).parquet(rows)) if notes else {}}
         self._switch(name, json.dumps(entry))
         return entry
 

@@ -59,6 +59,18 @@ def test_releases_hold_what_was_known_at_the_end_of_each_month(spark, store):
     assert release_series(publications(spark, []), SnapshotStore(spark, store.folder + uuid.uuid4().hex)) == []
 
 
+def test_release_numbers_need_no_look_at_the_written_rows(spark, store, monkeypatch):
+    publish = SnapshotStore.publish
+    monkeypatch.setattr(SnapshotStore, "publish", lambda self, name, df, mark, notes: publish(self, name, df, mark, lambda rows: notes(None)))
+    rows = [*EARLY, (None, "2022-02-01T00:00:00", 7.0), ("b", "2022-06-01T00:00:00", None), ("a", "2022-06-02T00:00:00", None)]
+    for numbers in release_series(publications(spark, rows), store):
+        held = store.read(numbers["month"]).collect()
+        values = [r["income_ineq_2021"] for r in held if r["income_ineq_2021"] is not None and r["income_ineq_2021"] == r["income_ineq_2021"]]
+        assert numbers["mean_2021"] == (sum(values) / len(values) if values else None) and numbers["n_areas"] == len(held)
+        assert [numbers["n_new"], numbers["n_revised"]] == [sum(r["change"] == change for r in held) for change in ("new", "revised")]
+    assert store.entry("2022-06")["notes"] == {"n_areas": 3, "n_new": 0, "n_revised": 2, "mean_2021": None} and store.entry("2022-02") is None
+
+
 def test_a_release_is_selected_without_a_shuffle(spark):
     history = session.cut_lineage(release_history(publications(spark, [r for r in EARLY if r[1]])))
     release = release_of(history, "2022-03")
