profile_indicator_tables: find smallest and largest texts without sorting every cell

Symptom: the job spilled to disk while it computed statistics for each column.
Evidence: it makes one row per cell, and because these rows also carried texts for their minimum and maximum, Spark sorted all of them in each task; on 1.6 GB of input (six local cores, 4 GB) these sorts spilled all of the 2786 MB.
Fix: the texts' minimum and maximum now come from the distinct rows that the duplicate count makes anyway, in an aggregate without a sort; the rows per cell hold only flags and numbers and are summed up in a small hash table.
Effect: at 1 GB of input CPU 820 -> 569 s, shuffle 2.99 -> 2.99 GB, spill 1.31 -> 0.00 GB, read 2.63 -> 2.63 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 772 -> 235 MB; at 6 GB of input CPU 4153 -> 2180 s, shuffle 18.13 -> 18.13 GB, spill 17.93 -> 0.00 GB, read 15.94 -> 15.94 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 805 -> 470 MB; with hot keys, at 1 GB of input CPU 869 -> 642 s, shuffle 2.97 -> 2.97 GB, spill 1.31 -> 0.00 GB, read 2.62 -> 2.62 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 772 -> 235 MB.

@@ -114,13 +114,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def duplicate_count(df: DataFrame, name: str) -> DataFrame:
-    """Rows, distinct rows and their difference; one grouped pass with map-side combining."""
+def duplicate_count(df: DataFrame, name: str, extremes=()) -> DataFrame:
+    """Rows, distinct rows and their difference; one grouped pass with map-side combining.
+
+    Each aggregate of ``extremes`` (a minimum or maximum, which repeats do not change) adds a column of its own.
+    """
     per = df.groupBy(*[q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("__c"))
-    return per.agg(F.sum("__c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")).select(
-        F.lit(name).alias("table_name"), F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-        F.col("n_distinct").cast("long").alias("n_distinct"),
-        (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).cast("long").alias("n_duplicates"))
+    every = per.agg(F.sum("__c").alias("__rows"), F.count(F.lit(1)).alias("__distinct"), *extremes)
+    n_rows = F.coalesce("__rows", F.lit(0))
+    return every.select(
+        F.lit(name).alias("table_name"), n_rows.cast("long").alias("n_rows"), F.col("__distinct").cast("long").alias("n_distinct"),
+        (n_rows - F.col("__distinct")).cast("long").alias("n_duplicates"), *every.columns[2:])
 
 
 # Levels ranked by one window task at most; more levels are ranked by range partitioning.
@@ -168,14 +172,15 @@ def preview(df: DataFrame, order_by, n: int = 20) -> DataFrame:
     return df.orderBy(*order_by).limit(n)
 
 
-def column_stats(df: DataFrame, cols=None) -> DataFrame:
+def column_stats(df: DataFrame, cols=None, texts: bool = True) -> DataFrame:
     """Per column: ``column_name, data_type, n_rows, non_null, missing, mean, stddev, min, max,
     min_text, max_text`` (numbers ignore NaN; text min/max in code point order).
 
     Every row emits one small row per column into a narrow grouped aggregate,
     so the generated code stays small however wide the table is (a single
     aggregate with a buffer per column and statistic stops being compiled
-    beyond about a hundred fields).
+    beyond about a hundred fields).  Spark sorts all these rows to find the smallest
+    and largest text; without ``texts`` both are left out and nothing is sorted.
     """
     types = dict(df.dtypes)
     fields = [f for f in df.schema.fields if cols is None or f.name in cols]
@@ -184,33 +189,33 @@ def column_stats(df: DataFrame, cols=None) -> DataFrame:
         c = q(f.name)
         num = _clean_num(f.name, f.dataType) if isinstance(f.dataType, T.NumericType) else F.lit(None).cast("double")
         text = c if isinstance(f.dataType, T.StringType) else F.lit(None).cast("string")
-        cells.append(F.struct(F.lit(i).alias("i"), c.isNotNull().alias("nn"),
-                              is_missing(c, types[f.name]).alias("miss"), num.alias("v"), text.alias("t")))
+        cells.append(F.struct(F.lit(i).alias("i"), c.isNotNull().alias("nn"), is_missing(c, types[f.name]).alias("miss"),
+                              num.alias("v"), *([text.alias("t")] if texts else [])))
     # One row without values per column, so each has a result even if the table is empty.
     every = df.sparkSession.range(len(fields)).select(F.col("id").cast("int").alias("i"))
     long = spread(df).select(F.inline(F.array(*cells))).unionByName(every, allowMissingColumns=True)
     per = long.groupBy("i").agg(
         F.count("nn").alias("n_rows"), F.count_if("nn").alias("non_null"), F.count_if("miss").alias("missing"),
         F.avg("v").alias("mean"), F.stddev_samp("v").alias("stddev"), F.min("v").alias("min"),
-        F.max("v").alias("max"), F.min("t").alias("min_text"), F.max("t").alias("max_text"))
+        F.max("v").alias("max"), *([F.min("t").alias("min_text"), F.max("t").alias("max_text")] if texts else []))
     names = F.array(*[F.lit(f.name) for f in fields])
     kinds = F.array(*[F.lit(f.dataType.simpleString()) for f in fields])
     return per.select(F.element_at(names, F.col("i") + 1).alias("column_name"),
                       F.element_at(kinds, F.col("i") + 1).alias("data_type"), "n_rows", "non_null", "missing",
-                      "mean", "stddev", "min", "max", "min_text", "max_text")
+                      "mean", "stddev", "min", "max", *(["min_text", "max_text"] if texts else []))
 
 
 def profile_table(df: DataFrame, name: str) -> DataFrame:
     """Shape, type, non-NULL, missing and duplicate counts and statistics per column (see
     ``column_stats``), plus the table's row, column and surplus-duplicate counts."""
-    stats = column_stats(df).select(F.lit(name).alias("table_name"), "column_name", "data_type", "n_rows",
-                                    F.lit(len(df.columns)).alias("n_columns"), "non_null", "missing", "mean",
-                                    "stddev", "min", "max", "min_text", "max_text")
-    # The duplicate count is one more row; a window over the table's few result rows
-    # copies it onto every column row (no action, no join).
-    cols = ["table_name", "column_name", "data_type", "n_rows", "n_columns", "dup_rows", "non_null",
-            "missing", "mean", "stddev", "min", "max", "min_text", "max_text"]
-    dups = duplicate_count(df, name).select("table_name", F.col("n_duplicates").alias("dup_rows"))
-    both = stats.withColumn("dup_rows", F.lit(None).cast("long")).unionByName(dups, allowMissingColumns=True)
-    both = both.withColumn("dup_rows", F.max("dup_rows").over(Window.partitionBy("table_name")))
-    return both.where(F.col("column_name").isNotNull()).select(*cols)
+    stats = column_stats(df, texts=False).select(F.lit(name).alias("table_name"), "*", F.lit(len(df.columns)).alias("n_columns"))
+    # The distinct rows that count the duplicates also have the smallest and largest texts.
+    texts = {f.name: i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.StringType)}
+    distinct = duplicate_count(df, name, [pick(q(c)).alias(f"__{k}{i}") for c, i in texts.items() for k, pick in (("min", F.min), ("max", F.max))])
+    rest = distinct.select("table_name", F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col("n_duplicates").alias("dup_rows"),
+                 *[(F.col(f"__{k}{texts[c]}") if c in texts else F.lit(None).cast("string")).alias(f"{k}_text") for k in ("min", "max")])
+        for c in df.columns])))
+    # Both have one row per column, and each value stands in only one of them.
+    cols = ["data_type", "n_rows", "n_columns", "dup_rows", "non_null", "missing", "mean", "stddev", "min", "max", "min_text", "max_text"]
+    return stats.unionByName(rest, allowMissingColumns=True).groupBy("table_name", "column_name").agg(*[F.max(c).alias(c) for c in cols])

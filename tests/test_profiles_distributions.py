@@ -110,6 +110,18 @@ def test_violin_facet_and_binned_error_boxes(spark):
     assert len(boxes) == 4 and sum(r.n for r in boxes) == 200
 
 
+def test_profile_finds_texts_without_sorting_cells(spark):
+    nan = float("nan")
+    rows = [("b", None, 1, nan), ("b", None, 1, nan), ("", None, None, 2.0), (None, None, 3, None), (None, None, 3, None), ("É", None, 3, 4.0)]
+    profile = pr.profile_table(spark.createDataFrame(rows, "s string, `no.text` string, k int, x double"), "odd")
+    got = {r.column_name: (r.n_rows, r.dup_rows, r.non_null, r.missing, r.mean, r.min, r.max, r.min_text, r.max_text) for r in profile.collect()}
+    assert got == {"s": (6, 2, 4, 2, None, None, None, "", "É"), "no.text": (6, 2, 0, 6, None, None, None, None, None),
+                   "k": (6, 2, 5, 1, 2.2, 1.0, 3.0, None, None), "x": (6, 2, 4, 4, 3.0, 2.0, 4.0, None, None)}
+    # Every row has a cell for each column, with the column's number i.
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[i#" in plan and "Sort [i#" not in plan
+
+
 def test_wide_table_profile_matches_pandas(spark):
     rng = np.random.default_rng(9)
     n, k = 300, 30
